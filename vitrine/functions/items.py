@@ -16,6 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vitrine.functions.numbers import MONEY, parse_decimal_comma, parse_whole_text, whole_number
+from vitrine.functions.text import strip_ws
 
 
 def _call(name: str, *cols: Column | str) -> Column:
@@ -98,3 +99,11 @@ def price_field(v: Column, kind: Column | None = None) -> Column:
         .when(_is_number_kind(kind), _call("try_variant_get", v, "$", MONEY))
         .otherwise(F.lit(None).cast(MONEY))
     )
+
+
+def present_text(v: Column) -> Column:
+    """Source text of a field: a string as is, a number as its text; null when absent, JSON null or
+    blank text."""
+    txt = _call("try_variant_get", v, "$", "string")
+    return F.when(v.isNotNull() & ~F.coalesce(_call("is_variant_null", v), F.lit(False)) & (
+        strip_ws(txt) != ""), txt)

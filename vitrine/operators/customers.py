@@ -40,12 +40,13 @@ def dedup_customers_latest(customers: DataFrame) -> DataFrame:
     return latest_by(customers, ["tax_id"], "created_at")
 
 
-def build_dim_customer(raw_customers: DataFrame, keep: str = "first") -> DataFrame:
+def build_dim_customer(raw_customers: DataFrame, keep: str = "first", keep_source_text: bool = False) -> DataFrame:
     """The customer dimension.
 
     ``keep="first"`` keeps the first record per tax id in export order (what the store's cleaning
     job does); ``keep="latest"`` keeps the most recent record (what its documentation asks for).
     Dates are parsed after deduplication when the rule allows it, so each row is parsed once.
+    ``keep_source_text`` also keeps ``birth_text`` and ``created_text`` for type checks.
     """
     customers = customer_columns(raw_customers)
     if keep == "first":
@@ -54,4 +55,5 @@ def build_dim_customer(raw_customers: DataFrame, keep: str = "first") -> DataFra
         dim = dedup_customers_latest(parse_customer_dates(customers))
     else:
         raise ValueError(f"keep must be 'first' or 'latest', not {keep!r}")
-    return dim.select(*DIM_CUSTOMER_COLUMNS)
+    extra = ["birth_text", "created_text"] if keep_source_text else []
+    return dim.select(*DIM_CUSTOMER_COLUMNS, *extra)

@@ -81,13 +81,15 @@ def stock_quantity(c: F.Column) -> F.Column:
     return parse_whole_text(F.translate(strip_ws(c), ",", "."), "int")
 
 
-def build_dim_product(raw_products: DataFrame) -> DataFrame:
-    """The product dimension: one row per distinct source row; row count equals the distinct source rows."""
+def build_dim_product(raw_products: DataFrame, keep_source_text: bool = False) -> DataFrame:
+    """The product dimension: one row per distinct source row; row count equals the distinct source rows.
+    ``keep_source_text`` also keeps ``stock_text`` for type checks."""
     products = blank_names_to_null(product_columns(raw_products))
     filled = fill_product_defaults(inherit_from_parent(products))
     return filled.select(
         "product_id", "parent_sku", "sku", "name", "category",
         stock_quantity(F.col("stock_text")).alias("stock_qty"), "src_file", "src_row",
+        *(["stock_text"] if keep_source_text else []),
     )
 
 

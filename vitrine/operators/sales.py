@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.dates import with_order_timestamp
 from vitrine.functions.items import (
     count_leading_objects, field, items_array, leading_objects, parse_wrapped, price_field, quantity_field,
-    text_field, value_kind, whole_field,
+    present_text, text_field, value_kind, whole_field,
 )
 from vitrine.functions.numbers import parse_decimal_comma
 from vitrine.schema import FACT_SALES_SCHEMA, ITEM_KEYS, ITEM_PRICES, ORDER_AMOUNTS, ORDER_HEADERS
@@ -51,9 +51,12 @@ def parse_items(orders: DataFrame) -> DataFrame:
     )
 
 
-def type_order_header(orders: DataFrame) -> DataFrame:
-    """Parse amounts (decimal comma rule) and the creation time; keep the raw date text's verdict."""
+def type_order_header(orders: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """Parse amounts (decimal comma rule) and the creation time; keep the raw date text's verdict.
+    With ``keep_raw`` the amounts' source text is kept as ``raw_<column>``."""
     typed = orders
+    if keep_raw:
+        typed = typed.select("*", *[F.col(c).alias(f"raw_{c}") for c in ORDER_AMOUNTS])
     for c in ORDER_AMOUNTS:
         typed = typed.withColumn(c, parse_decimal_comma(F.col(c)))
     typed = with_order_timestamp(typed, "created_at", "__created", ok_col="date_ok")
@@ -69,10 +72,10 @@ def reject_reason() -> F.Column:
     )
 
 
-def prepared_orders(raw_orders: DataFrame) -> DataFrame:
+def prepared_orders(raw_orders: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Distinct order rows with parsed items, typed header and a reject reason. Parsing happens
     once per order row, before the items are exploded."""
-    orders = parse_items(type_order_header(order_header_columns(raw_orders)))
+    orders = parse_items(type_order_header(order_header_columns(raw_orders), keep_raw))
     return orders.withColumn("reason", reject_reason())
 
 
@@ -89,11 +92,12 @@ def explode_items(orders: DataFrame) -> DataFrame:
     ).withColumn("item_pos", F.col("item_pos").cast("int"))
 
 
-def item_fields(lines: DataFrame) -> DataFrame:
+def item_fields(lines: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Extract the seven item fields; absent quantity is 1, absent prices are 0, explicit nulls stay.
 
     Each key's VARIANT and its JSON kind are projected once as columns of their own, so the typed
-    values below reuse them instead of re-reading the item.
+    values below reuse them instead of re-reading the item. With ``keep_raw`` the source text of
+    quantity and prices is kept as ``raw_<column>`` (null when absent, JSON null or blank text).
     """
     item = F.col("item")
     staged = lines.select("*", *[field(item, key).alias(f"__v_{c}") for c, key in ITEM_KEYS.items()])
@@ -113,6 +117,7 @@ def item_fields(lines: DataFrame) -> DataFrame:
         text_field(v("product_sku")).alias("product_sku"),
         quantity_field(v("quantity"), k("quantity")).alias("quantity"),
         *[price_field(v(c), k(c)).alias(c) for c in ITEM_PRICES],
+        *([present_text(v(c)).alias(f"raw_{c}") for c in ("quantity", *ITEM_PRICES)] if keep_raw else []),
     )
     return out
 
@@ -149,6 +154,17 @@ def order_rejects(prepared: DataFrame) -> DataFrame:
         "src_file", "src_row", "order_id", "reason", F.col("items_json").alias("payload"))
 
 
+RAW_CHECKED = [*ORDER_AMOUNTS, "quantity", *ITEM_PRICES]
+
+
+def lines_with_source_text(raw_orders: DataFrame, product_ids: DataFrame) -> DataFrame:
+    """Fact lines (known products) with ``raw_<column>`` source text for every parsed number."""
+    prepared = prepared_orders(raw_orders, keep_raw=True)
+    lines = item_fields(explode_items(prepared), keep_raw=True)
+    lines = lines.select(*FACT_COLUMNS, *[f"raw_{c}" for c in RAW_CHECKED])
+    return known_product_filter(lines, product_ids)
+
+
 def build_fact_sales(raw_orders: DataFrame, product_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The sales fact and its reject table. ``product_ids`` holds the dimension's product ids."""
     prepared = prepared_orders(raw_orders)
