@@ -46,7 +46,8 @@ def parent_lookup(products: DataFrame) -> DataFrame:
     return last_in_source_order(parents, ["sku"])
 
 
-def inherit_from_parent(products: DataFrame, columns: tuple[str, ...] = ("name", "category")) -> DataFrame:
+def inherit_from_parent(products: DataFrame, columns: tuple[str, ...] = ("name", "category"),
+                        lookup: DataFrame | None = None) -> DataFrame:
     """Fill each of ``columns`` that is null from the lookup entry of the row's parent SKU.
 
     Each column is filled independently and only one level deep (a variant of a variant uses its
@@ -54,9 +55,10 @@ def inherit_from_parent(products: DataFrame, columns: tuple[str, ...] = ("name",
 
     Only rows that miss a value and name a parent look anything up. Every other row gets a join key
     that cannot match (flag false plus its own source position), which spreads parent rows evenly
-    over the join instead of sending all of them to the partition of the null key.
+    over the join instead of sending all of them to the partition of the null key. ``lookup``
+    defaults to ``parent_lookup(products)``.
     """
-    lookup = parent_lookup(products).select(
+    lookup = (parent_lookup(products) if lookup is None else lookup).select(
         F.lit(True).alias("__lk_flag"), F.col("sku").alias("__lk_key"),
         *[F.col(c).alias(f"__parent_{c}") for c in columns],
     )
@@ -81,11 +83,10 @@ def stock_quantity(c: F.Column) -> F.Column:
     return parse_whole_text(F.translate(strip_ws(c), ",", "."), "int")
 
 
-def build_dim_product(raw_products: DataFrame, keep_source_text: bool = False) -> DataFrame:
-    """The product dimension: one row per distinct source row; row count equals the distinct source rows.
-    ``keep_source_text`` also keeps ``stock_text`` for type checks."""
-    products = blank_names_to_null(product_columns(raw_products))
-    filled = fill_product_defaults(inherit_from_parent(products))
+def finish_dim_product(products: DataFrame, lookup: DataFrame | None = None,
+                       keep_source_text: bool = False) -> DataFrame:
+    """Inherit, fill placeholders and type the stock of product rows (names already blank-to-null)."""
+    filled = fill_product_defaults(inherit_from_parent(products, lookup=lookup))
     return filled.select(
         "product_id", "parent_sku", "sku", "name", "category",
         stock_quantity(F.col("stock_text")).alias("stock_qty"), "src_file", "src_row",
@@ -93,6 +94,12 @@ def build_dim_product(raw_products: DataFrame, keep_source_text: bool = False) -
     )
 
 
+def build_dim_product(raw_products: DataFrame, keep_source_text: bool = False) -> DataFrame:
+    """The product dimension: one row per distinct source row; row count equals the distinct source rows.
+    ``keep_source_text`` also keeps ``stock_text`` for type checks."""
+    return finish_dim_product(blank_names_to_null(product_columns(raw_products)), None, keep_source_text)
+
+
 def product_ids(raw_products: DataFrame) -> DataFrame:
     """Distinct product ids of the dimension, computed straight from the export (no lookup needed)."""
     return raw_products.select(F.col(PRODUCT_HEADERS["product_id"]).alias("product_id")).where(

@@ -26,10 +26,15 @@ def read_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def distinct_rows(df: DataFrame) -> DataFrame:
     """One row per source position. Repeats of a position are copies, so any one of them will do.
 
-    Spark plans this as a hash aggregate on (src_file, src_row) with a map-side partial step, so a
-    file delivered twice is collapsed before the shuffle where possible.
+    This is a hash aggregate on (src_file, src_row) with a map-side partial step, so a file
+    delivered twice is collapsed before the shuffle where possible. It is written as an explicit
+    aggregation rather than ``dropDuplicates``, whose plan some later operators (``exceptAll``)
+    fail to resolve in this Spark version.
     """
-    return df.dropDuplicates(list(SOURCE_POSITION))
+    keys = list(SOURCE_POSITION)
+    others = [c for c in df.columns if c not in keys]
+    grouped = df.groupBy(*keys).agg(*[F.any_value(c).alias(c) for c in others])
+    return grouped.select(*df.columns)
 
 
 def select_mapped(df: DataFrame, mapping: Mapping[str, str], keep: Sequence[str] = SOURCE_POSITION) -> DataFrame:
