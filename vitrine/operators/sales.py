@@ -84,11 +84,16 @@ def is_loadable() -> F.Column:
 
 
 def explode_items(orders: DataFrame) -> DataFrame:
-    """One row per leading object element of each loadable order row, with ``item_pos`` and ``item``."""
-    loadable = orders.where(is_loadable())
-    return loadable.select(
-        *[c for c in loadable.columns if c not in ("items",)],
-        F.posexplode(leading_objects(F.col("items"), F.col("n_objects"))).alias("item_pos", "item"),
+    """One row per leading object element of each loadable order row, with ``item_pos`` and ``item``.
+
+    Rows that do not load get a null array, which explodes to nothing. This keeps the test out of a
+    ``Filter``: the optimizer would move a filter on ``is_array``/``date_ok`` below the projection
+    that computes them and parse every order twice.
+    """
+    items = F.when(is_loadable(), leading_objects(F.col("items"), F.col("n_objects")))
+    return orders.select(
+        *[c for c in orders.columns if c not in ("items",)],
+        F.posexplode(items).alias("item_pos", "item"),
     ).withColumn("item_pos", F.col("item_pos").cast("int"))
 
 
@@ -150,8 +155,19 @@ def missing_product_ids(lines: DataFrame, product_ids: DataFrame) -> DataFrame:
 
 def order_rejects(prepared: DataFrame) -> DataFrame:
     """Order rows that cannot be fully loaded: src_file, src_row, order_id, reason, payload."""
-    return prepared.where(F.col("reason").isNotNull()).select(
-        "src_file", "src_row", "order_id", "reason", F.col("items_json").alias("payload"))
+    row = F.struct("src_file", "src_row", "order_id", "reason", F.col("items_json").alias("payload"))
+    return where_computed(prepared, F.col("reason").isNotNull(), row)
+
+
+def where_computed(df: DataFrame, condition: F.Column, row: F.Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, shaped as the struct ``row``.
+
+    For conditions on columns computed by costly expressions (JSON and date parsing): a plain
+    filter would be moved below the projection that computes them and evaluate them twice, while
+    exploding a one-element array (or null) reads the computed columns once.
+    """
+    kept = df.select(F.explode(F.when(condition, F.array(row))).alias("__row"))
+    return kept.select("__row.*")
 
 
 RAW_CHECKED = [*ORDER_AMOUNTS, "quantity", *ITEM_PRICES]

@@ -26,12 +26,16 @@ def read_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def distinct_rows(df: DataFrame) -> DataFrame:
     """One row per source position. Repeats of a position are copies, so any one of them will do.
 
-    This is a hash aggregate on (src_file, src_row) with a map-side partial step, so a file
-    delivered twice is collapsed before the shuffle where possible. It is written as an explicit
-    aggregation rather than ``dropDuplicates``, whose plan some later operators (``exceptAll``)
-    fail to resolve in this Spark version.
+    Written as ``groupBy(src_file, src_row).agg(any_value(...))`` with a map-side partial step, so
+    a file delivered twice collapses before the shuffle where possible. Two alternatives were
+    measured and rejected: ``dropDuplicates`` yields a plan that ``exceptAll`` cannot resolve in
+    this Spark version, and ``distinct`` over all columns lets the optimizer copy later filters
+    (which hold the JSON and date parsing) below the shuffle, parsing every row twice.
     """
     keys = list(SOURCE_POSITION)
+    missing = [c for c in keys if c not in df.columns]
+    if missing:
+        raise ValueError(f"rows lack their source position columns {missing}")
     others = [c for c in df.columns if c not in keys]
     grouped = df.groupBy(*keys).agg(*[F.any_value(c).alias(c) for c in others])
     return grouped.select(*df.columns)
