@@ -53,7 +53,9 @@ def test_reporting_orders_cutoff_and_first_line(orders):
 
 
 def test_kpi_cards(orders, fact):
-    k = R.kpi_cards(orders, fact, AS_OF).first()
+    assert R.kpi_cards(orders, R.units_by_month(R.line_rollup(fact)), AS_OF).collect() == \
+        R.kpi_cards_from_fact(fact, AS_OF).collect()
+    k = R.kpi_cards_from_fact(fact, AS_OF).first()
     assert (k.revenue_current, k.revenue_previous, k.revenue_change_pct) == (Decimal("300"), Decimal("150"), 100.0)
     assert (k.orders_current, k.orders_previous, k.orders_change_pct) == (3, 1, 200.0)
     assert (k.ticket_current, k.ticket_previous) == (100.0, 150.0)
@@ -94,7 +96,7 @@ def test_sales_goal(orders):
 
 def test_empty_month_gives_zeros(orders, fact):
     later = dt.datetime(2030, 1, 15, 12)
-    k = R.kpi_cards(orders, fact, later).first()
+    k = R.kpi_cards_from_fact(fact, later).first()
     assert (k.revenue_current, k.orders_current, k.ticket_current, k.units_current) == (Decimal("0"), 0, 0.0, 0)
     assert k.revenue_change_pct == 0.0
 

@@ -87,11 +87,15 @@ def _present(raw: Column) -> Column:
 TYPE_VIOLATION_COLUMNS = ["table", "column", "src_file", "src_row", "item_pos", "raw_value"]
 
 
-def _violations(df: DataFrame, table: str, column: str, bad: Column, raw: Column, has_item: bool) -> DataFrame:
-    return df.where(bad).select(
-        F.lit(table).alias("table"), F.lit(column).alias("column"), "src_file", "src_row",
-        (F.col("item_pos") if has_item else F.lit(None).cast("int")).alias("item_pos"),
-        raw.cast("string").alias("raw_value"))
+def _violations(df: DataFrame, table: str, checks: list[tuple[str, Column, Column]], has_item: bool) -> DataFrame:
+    """One pass over ``df``: each row carries the array of its failed checks, which is exploded."""
+    found = F.array_compact(F.array(*[
+        F.when(bad, F.struct(F.lit(column).alias("column"), raw.cast("string").alias("raw_value")))
+        for column, bad, raw in checks]))
+    rows = df.select("src_file", "src_row", (F.col("item_pos") if has_item else F.lit(None).cast("int")).alias(
+        "item_pos"), F.explode(found).alias("v"))
+    return rows.select(F.lit(table).alias("table"), F.col("v.column").alias("column"), "src_file", "src_row",
+                       "item_pos", F.col("v.raw_value").alias("raw_value"))
 
 
 def check_types(dim_customer_raw: DataFrame, dim_product_raw: DataFrame, fact_raw: DataFrame) -> DataFrame:
@@ -102,22 +106,19 @@ def check_types(dim_customer_raw: DataFrame, dim_product_raw: DataFrame, fact_ra
 
     ``dim_customer_raw`` is the customer dimension with ``birth_text`` and ``created_text``;
     ``dim_product_raw`` the product dimension with ``stock_text``; ``fact_raw`` the fact with
-    ``raw_<column>`` source text of every parsed number.
+    ``raw_<column>`` source text of every parsed number. Each table is read once.
     """
-    tables = {"dim_customer": dim_customer_raw, "fact_sales": fact_raw}
-    parts = []
+    checks: dict[str, list[tuple[str, Column, Column]]] = {"dim_customer": [], "dim_product": [], "fact_sales": []}
     for table, column, width in FIXED_WIDTH:
-        df = tables[table]
-        parts.append(_violations(df, table, column, F.length(column) > width, F.col(column), table == "fact_sales"))
+        checks[table].append((column, F.length(column) > width, F.col(column)))
     for c in (*ORDER_AMOUNTS, "quantity", *ITEM_PRICES):
         raw = F.col(f"raw_{c}")
-        parts.append(_violations(fact_raw, "fact_sales", c, _present(raw) & F.col(c).isNull(), raw, True))
-    parts.append(_violations(dim_product_raw, "dim_product", "stock_qty",
-                             _present(F.col("stock_text")) & F.col("stock_qty").isNull(), F.col("stock_text"), False))
+        checks["fact_sales"].append((c, _present(raw) & F.col(c).isNull(), raw))
+    checks["dim_product"].append(("stock_qty", _present(F.col("stock_text")) & F.col("stock_qty").isNull(),
+                                  F.col("stock_text")))
     for c, raw in (("birth_date", "birth_text"), ("created_at", "created_text")):
-        parts.append(_violations(dim_customer_raw, "dim_customer", c,
-                                 _present(F.col(raw)) & F.col(c).isNull(), F.col(raw), False))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        checks["dim_customer"].append((c, _present(F.col(raw)) & F.col(c).isNull(), F.col(raw)))
+    tables = {"dim_customer": dim_customer_raw, "dim_product": dim_product_raw, "fact_sales": fact_raw}
+    parts = [_violations(tables[t], t, checks[t], t == "fact_sales") for t in ("dim_customer", "dim_product",
+                                                                              "fact_sales")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import (
-    DEFAULT_AGE_BANDS, UNKNOWN_AGE_BAND, add_months, age_band, age_years, day_label, in_month, month_label, to_utc,
+    DEFAULT_AGE_BANDS, UNKNOWN_AGE_BAND, add_months, age_band, age_years, day_label, in_month, month_label,
+    month_start, to_utc,
 )
 from vitrine.functions.formatting import format_brl
 from vitrine.functions.numbers import net_revenue, pct_change, share_pct_rounded
@@ -145,25 +146,58 @@ def month_units(fact: DataFrame, as_of: datetime = DEFAULT_AS_OF,
     return lines.agg(*_month_sums(lines, as_of, F.col("quantity"), "units", "count"))
 
 
-def kpi_cards(orders: DataFrame, fact: DataFrame, as_of: datetime = DEFAULT_AS_OF,
-              statuses: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
+def line_rollup(fact: DataFrame, statuses: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
+    """Non-excluded lines rolled up per (order number, UTC month of the line): the group's first
+    line in source order (as struct ``first_line``) and its units.
+
+    Both the order-level base (first line per order = smallest of its groups' first lines) and
+    units per month follow from this one aggregation, so a report needing both reads the fact
+    once; Spark reuses the rollup's shuffle for the two branches.
+    """
+    cols = [c for c in REPORTING_ORDER_COLUMNS if c not in ("order_id", "net_revenue", "month", *LINE_ORDER)]
+    first = F.min(F.struct(*[F.col(c) for c in LINE_ORDER], *[F.col(c) for c in cols]))
+    return exclude_statuses(fact, statuses).groupBy(
+        "order_id", month_label(F.col("created_at")).alias("line_month")).agg(
+        first.alias("first_line"), F.sum("quantity").alias("units"))
+
+
+def orders_from_rollup(rollup: DataFrame) -> DataFrame:
+    """The order-level base (without the 12-month cut) from ``line_rollup``."""
+    kept = rollup.groupBy("order_id").agg(F.min("first_line").alias("__l"))
+    cols = [c for c in REPORTING_ORDER_COLUMNS if c not in ("order_id", "net_revenue", "month")]
+    return with_net_revenue(kept.select("order_id", *[F.col(f"__l.{c}").alias(c) for c in cols]))
+
+
+def units_by_month(rollup: DataFrame) -> DataFrame:
+    """Units per UTC month label over all non-excluded lines (nulls skipped; lines without a date left out)."""
+    return rollup.where(F.col("line_month").isNotNull()).groupBy(F.col("line_month").alias("month")).agg(
+        _count_sum(F.col("units")).alias("units"))
+
+
+def _label(ts: datetime) -> str:
+    return f"{ts.year:04d}/{ts.month:02d}"
+
+
+def kpi_cards(orders: DataFrame, units: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Revenue, orders, average ticket and units: this month, last month and the change (one row).
 
-    Orders and lines are tagged and aggregated in one pass, so the card needs a single global
-    aggregation (partial sums per task, then one small merge).
+    ``orders`` is the reporting base; ``units`` holds (month, units) as ``units_by_month`` gives.
+    Both are tagged and aggregated in a single global aggregation (partial sums per task, one
+    small merge), so no join is needed to put the two halves on one row.
     """
     as_of = to_utc(as_of)
+    cur_label, prev_label = _label(as_of), _label(month_start(as_of, -1))
     o = orders.select(F.lit(True).alias("__is_order"), "created_at", "net_revenue",
-                      F.lit(None).cast("int").alias("quantity"))
-    ln = exclude_statuses(fact, statuses).select(
-        F.lit(False).alias("__is_order"), "created_at", F.lit(None).cast("decimal(19,4)").alias("net_revenue"),
-        "quantity")
-    both = o.unionByName(ln)
+                      F.lit(None).cast("string").alias("month"), F.lit(None).cast("long").alias("units"))
+    u = units.select(F.lit(False).alias("__is_order"), F.lit(None).cast("timestamp").alias("created_at"),
+                     F.lit(None).cast("decimal(19,4)").alias("net_revenue"), "month", F.col("units").cast("long"))
+    both = o.unionByName(u)
     is_order = F.col("__is_order")
     sums = both.agg(
         *_month_sums(both, as_of, F.when(is_order, F.col("net_revenue")), "revenue", "money"),
         *_month_sums(both, as_of, F.when(is_order, F.lit(1)), "orders", "count"),
-        *_month_sums(both, as_of, F.when(~is_order, F.col("quantity")), "units", "count"),
+        _count_sum(F.when(~is_order & (F.col("month") == cur_label), F.col("units"))).alias("units_current"),
+        _count_sum(F.when(~is_order & (F.col("month") == prev_label), F.col("units"))).alias("units_previous"),
     )
     cols = []
     for name in ("revenue", "orders", "ticket", "units"):
@@ -177,6 +211,14 @@ def kpi_cards(orders: DataFrame, fact: DataFrame, as_of: datetime = DEFAULT_AS_O
     return sums.select(*cols)
 
 
+def kpi_cards_from_fact(fact: DataFrame, as_of: datetime = DEFAULT_AS_OF, months: int = TRAILING_MONTHS,
+                        statuses: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
+    """The KPI cards straight from the fact, reading it once (through ``line_rollup``)."""
+    rollup = line_rollup(fact, statuses)
+    orders = trailing_months(orders_from_rollup(rollup), as_of, months)
+    return kpi_cards(orders, units_by_month(rollup), as_of)
+
+
 def sales_goal(orders: DataFrame, as_of: datetime = DEFAULT_AS_OF, goal: float = DEFAULT_SALES_GOAL) -> DataFrame:
     """This month's net revenue as a percentage of the goal (uncapped), the gap to 100 and the
     gauge band floor (0 below 50, 50 below 75, else 75)."""
@@ -389,18 +431,17 @@ def age_band_share(counts: DataFrame) -> DataFrame:
 
 def kpi_history(fact: DataFrame, statuses: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
     """The four monthly measures for every month in the data, each with its change against the
-    preceding calendar month (0 when that month has no row)."""
-    orders = order_base(fact, statuses).where(F.col("created_at").isNotNull())
-    lines = exclude_statuses(fact, statuses).where(F.col("created_at").isNotNull())
+    preceding calendar month (0 when that month has no row). Reads the fact once."""
+    rollup = line_rollup(fact, statuses)
+    orders = orders_from_rollup(rollup).where(F.col("created_at").isNotNull())
     o = orders.select(month_label(F.col("created_at")).alias("month"), F.col("net_revenue"),
-                      F.lit(1).alias("__order"), F.lit(None).cast("int").alias("quantity"))
-    ln = lines.select(month_label(F.col("created_at")).alias("month"),
-                      F.lit(None).cast("decimal(19,4)").alias("net_revenue"),
-                      F.lit(None).cast("int").alias("__order"), "quantity")
-    monthly = o.unionByName(ln).groupBy("month").agg(
+                      F.lit(1).alias("__order"), F.lit(None).cast("long").alias("units"))
+    u = units_by_month(rollup).select("month", F.lit(None).cast("decimal(19,4)").alias("net_revenue"),
+                                      F.lit(None).cast("int").alias("__order"), "units")
+    monthly = o.unionByName(u).groupBy("month").agg(
         _zero_sum(F.col("net_revenue")).alias("revenue"),
         _count_sum(F.col("__order")).alias("orders"),
-        _count_sum(F.col("quantity")).alias("units"),
+        _count_sum(F.col("units")).alias("units"),
     ).withColumn("ticket", _ticket(F.col("revenue"), F.col("orders")))
     hist = with_previous_month(monthly, ["revenue", "orders", "ticket", "units"])
     return hist.select(

@@ -40,7 +40,7 @@ def sales_dashboard(spark: SparkSession, fact: DataFrame, customers: DataFrame,
     R.reporting_orders(fact, as_of).write.mode("overwrite").parquet(orders_path)
     orders = spark.read.parquet(orders_path)
 
-    kpi = R.kpi_cards(orders, fact, as_of)
+    kpi = R.kpi_cards(orders, R.units_by_month(R.line_rollup(fact)), as_of)
     kpi_rows = None
     for m in ("revenue", "orders", "ticket", "units"):
         part = kpi.select(

@@ -458,8 +458,8 @@ def normalize_payment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
-    fact = _fact(spark, folder)
-    return R.kpi_cards(R.reporting_orders(fact, AS_OF), fact, AS_OF)
+    """This month's revenue, orders, average ticket and units against last month's, with changes."""
+    return R.kpi_cards_from_fact(_fact(spark, folder), AS_OF)
 
 
 def kpi_history(spark: SparkSession, folder: str) -> DataFrame:
