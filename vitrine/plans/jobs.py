@@ -208,6 +208,11 @@ def build_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     return _dim_customer(spark, folder)
 
 
+def build_dim_customer_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension keeping each tax id's most recent record (the documented rule)."""
+    return _dim_customer(spark, folder, keep="latest")
+
+
 def product_columns(spark: SparkSession, folder: str) -> DataFrame:
     return P.product_columns(_raw(spark, folder, RAW_PRODUCTS))
 

@@ -312,3 +312,221 @@ ORACLE_SQL: dict[str, str] = {
     "sales_goal": SALES_GOAL_SQL,
     "age_band_counts": AGE_BAND_COUNTS_SQL,
 }
+
+
+# --- more statements --------------------------------------------------------------------------
+
+_LATEST_CUSTOMERS = f"""
+c_latest AS (
+  SELECT *, {timestamp_sql('data_criacao', True)} AS created_ts FROM raw_c
+  QUALIFY row_number() OVER (PARTITION BY cpf ORDER BY created_ts DESC NULLS LAST, src_file DESC, src_row DESC) = 1)"""
+
+BUILD_DIM_CUSTOMER_LATEST_SQL = _with(CUSTOMERS_CTE, _LATEST_CUSTOMERS) + f"""
+SELECT cpf AS tax_id, email, nome AS name, CAST({timestamp_sql('data_nascimento', True)} AS DATE) AS birth_date,
+       telefone_celular AS phone, endereco AS street, bairro AS district, cidade AS city, estado AS state,
+       cep AS postal_code, created_ts AS created_at, src_file, src_row
+FROM c_latest"""
+PRODUCT_COLUMNS_SQL = _with(PRODUCTS_CTE) + (
+    "SELECT id AS product_id, sku_pai AS parent_sku, sku, nome AS name, categoria_nome_nivel_1 AS category, "
+    "estoque_quantidade AS stock_text, src_file, src_row FROM raw_p")
+CUSTOMER_COLUMNS_SQL = _with(CUSTOMERS_CTE) + (
+    "SELECT cpf AS tax_id, email, nome AS name, data_nascimento AS birth_text, telefone_celular AS phone, "
+    "endereco AS street, bairro AS district, cidade AS city, estado AS state, cep AS postal_code, "
+    "data_criacao AS created_text, src_file, src_row FROM raw_c")
+ORDER_HEADER_COLUMNS_SQL = _with(ORDERS_CTE) + """
+SELECT pedido_numero AS order_id, endereco_entrega_cpf AS customer_tax_id, cliente_email AS customer_email,
+       pedido_situacao AS status, pagamento_nome AS payment_method, envio_nome AS shipping_method,
+       pedido_valor_subtotal AS subtotal, pedido_valor_envio AS shipping_fee, pedido_valor_desconto AS discount,
+       pedido_valor_total AS total, pedido_peso_real AS weight, pedido_data_criacao AS created_at,
+       endereco_entrega_nome AS ship_name, cliente_telefone_celular AS ship_phone,
+       endereco_entrega_endereco AS ship_street, endereco_entrega_numero AS ship_number,
+       endereco_entrega_bairro AS ship_district, endereco_entrega_cidade AS ship_city,
+       endereco_entrega_cep AS ship_postal_code, items_json, src_file, src_row
+FROM raw_o"""
+BLANK_TO_NULL_SQL = _with(PRODUCTS_CTE) + "SELECT src_file, src_row, name, category FROM pc"
+PARENT_PRODUCT_FILTER_SQL = _with(PRODUCTS_CTE) + (
+    "SELECT id AS product_id, sku, nome AS name, categoria_nome_nivel_1 AS category, src_file, src_row "
+    "FROM raw_p WHERE sku_pai IS NULL OR sku_pai = ''")
+PARENT_LOOKUP_SQL = _with(PRODUCTS_CTE) + "SELECT sku, name, category, src_file, src_row FROM lk"
+INHERIT_PARENT_NAME_SQL = _with(PRODUCTS_CTE) + (
+    "SELECT p.product_id, p.sku, p.parent_sku, COALESCE(p.name, lk.name) AS name, p.src_file, p.src_row "
+    "FROM pc p LEFT JOIN lk ON p.parent_sku = lk.sku")
+INHERIT_PARENT_CATEGORY_SQL = _with(PRODUCTS_CTE) + (
+    "SELECT p.product_id, p.sku, p.parent_sku, COALESCE(p.category, lk.category) AS category, p.src_file, "
+    "p.src_row FROM pc p LEFT JOIN lk ON p.parent_sku = lk.sku")
+FILL_DEFAULTS_SQL = _with(PRODUCTS_CTE) + "SELECT src_file, src_row, name, category FROM dim_product"
+DEDUP_CUSTOMERS_FIRST_SQL = _with(CUSTOMERS_CTE) + "SELECT cpf AS tax_id, nome AS name, src_file, src_row FROM c_first"
+DEDUP_KEEP_LATEST_SQL = _with(CUSTOMERS_CTE, _LATEST_CUSTOMERS, PRODUCTS_CTE) + """
+SELECT 'customer' AS kind, cpf AS key_value, src_file, src_row FROM c_latest
+UNION ALL
+SELECT 'product', sku, src_file, src_row FROM raw_p
+QUALIFY row_number() OVER (PARTITION BY sku ORDER BY src_file DESC, src_row DESC) = 1"""
+
+_AGE = ("CAST(2024 - year(birth_date) - CASE WHEN month(birth_date) > 11 OR (month(birth_date) = 11 AND "
+        "day(birth_date) > 15) THEN 1 ELSE 0 END AS INTEGER)")
+_BAND = ("CASE WHEN age BETWEEN 0 AND 17 THEN '0 a 17 anos' WHEN age BETWEEN 18 AND 23 THEN '18 a 23 anos' "
+         "WHEN age BETWEEN 24 AND 29 THEN '24 a 29 anos' WHEN age BETWEEN 30 AND 35 THEN '30 a 35 anos' "
+         "ELSE 'Desconhecido' END")
+AGE_YEARS_SQL = _with(CUSTOMERS_CTE) + f"SELECT src_file, src_row, birth_date, {_AGE} AS age FROM dim_customer"
+AGE_BAND_SQL = _with(CUSTOMERS_CTE) + (
+    f"SELECT src_file, src_row, age, {_BAND} AS age_band FROM (SELECT *, {_AGE} AS age FROM dim_customer)")
+AGE_BAND_SHARE_SQL = _with(CUSTOMERS_CTE) + f"""
+, b AS (SELECT {_BAND} AS age_band, count(*) AS n FROM (SELECT {_AGE} AS age FROM dim_customer) GROUP BY 1)
+SELECT age_band, n AS n_customers,
+       CAST(round_even(CAST(n AS DECIMAL(38,10)) * 100 / (SELECT sum(n) FROM b), 2) AS DOUBLE) AS pct FROM b"""
+EXPLODE_ITEMS_SQL = _with(ORDERS_CTE) + """
+SELECT pedido_numero AS order_id, src_file, src_row, CAST(unnest(range(n_objects)) AS INTEGER) AS item_pos
+FROM o_rows WHERE is_array"""
+ITEM_FIELDS_SQL = _with(ORDERS_CTE) + (
+    "SELECT src_file, src_row, item_pos, product_id, product_name, product_sku, quantity, sale_price, "
+    "promo_price, cost_price FROM all_lines")
+KNOWN_PRODUCT_FILTER_SQL = _with(ORDERS_CTE) + "SELECT order_id, product_id, src_file, src_row, item_pos FROM fact"
+COERCE_STORED_TIMESTAMPS_SQL = _with(ORDERS_CTE) + "SELECT src_file, src_row, item_pos, created_at FROM fact"
+NET_REVENUE_SQL = _with(ORDERS_CTE) + (
+    "SELECT order_id, total, shipping_fee, total - shipping_fee AS net_revenue, src_file, src_row, item_pos FROM fact")
+EXCLUDE_STATUSES_SQL = _with(ORDERS_CTE, REPORTING_CTE) + (
+    "SELECT order_id, status, product_id, quantity, created_at, src_file, src_row, item_pos FROM kept_lines")
+ORDERS_FROM_LINES_SQL = _with(ORDERS_CTE, REPORTING_CTE) + (
+    "SELECT order_id, product_id, created_at, src_file, src_row, item_pos FROM order_base")
+SURROGATE_KEY_SQL = _with(ORDERS_CTE) + (
+    "SELECT src_file, src_row, item_pos, row_number() OVER (ORDER BY src_file, src_row, item_pos) AS sale_id FROM fact")
+TRAILING_MONTHS_SQL = _with(ORDERS_CTE, REPORTING_CTE) + f"SELECT order_id, created_at FROM order_base WHERE created_at >= {CUTOFF}"
+CALENDAR_MONTH_FILTER_SQL = _with(ORDERS_CTE, REPORTING_CTE) + f"SELECT order_id, created_at FROM rep WHERE {CUR}"
+MONTH_LABEL_SQL = _with(ORDERS_CTE, REPORTING_CTE) + "SELECT order_id, month FROM rep"
+DAY_LABEL_SQL = _with(ORDERS_CTE, REPORTING_CTE) + "SELECT order_id, strftime(created_at, '%d/%m/%Y') AS day FROM rep"
+NORMALIZE_PAYMENT_SQL = _with(ORDERS_CTE, REPORTING_CTE) + (
+    "SELECT order_id, CASE WHEN payment_method = 'MercadoPago V1' THEN 'Mercado Pago' ELSE payment_method END "
+    "AS payment_method FROM rep")
+MONTH_REVENUE_SQL = _with(ORDERS_CTE, REPORTING_CTE) + f"""
+SELECT CAST(coalesce(sum(net_revenue) FILTER (WHERE {CUR}), 0) AS DECIMAL(38,4)) AS revenue_current,
+       CAST(coalesce(sum(net_revenue) FILTER (WHERE {PREV}), 0) AS DECIMAL(38,4)) AS revenue_previous FROM rep"""
+MONTH_ORDER_COUNT_SQL = _with(ORDERS_CTE, REPORTING_CTE) + f"""
+SELECT count(DISTINCT order_id) FILTER (WHERE {CUR}) AS orders_current,
+       count(DISTINCT order_id) FILTER (WHERE {PREV}) AS orders_previous FROM rep"""
+MONTH_AVG_TICKET_SQL = _with(ORDERS_CTE, REPORTING_CTE) + f"""
+, m AS (SELECT coalesce(sum(net_revenue) FILTER (WHERE {CUR}), 0) AS rc, count(*) FILTER (WHERE {CUR}) AS oc,
+               coalesce(sum(net_revenue) FILTER (WHERE {PREV}), 0) AS rp, count(*) FILTER (WHERE {PREV}) AS op FROM rep)
+SELECT CASE WHEN oc = 0 THEN 0.0 ELSE CAST(rc AS DOUBLE) / oc END AS ticket_current,
+       CASE WHEN op = 0 THEN 0.0 ELSE CAST(rp AS DOUBLE) / op END AS ticket_previous FROM m"""
+MONTH_UNITS_SQL = _with(ORDERS_CTE, REPORTING_CTE) + f"""
+SELECT CAST(coalesce(sum(quantity) FILTER (WHERE {CUR}), 0) AS BIGINT) AS units_current,
+       CAST(coalesce(sum(quantity) FILTER (WHERE {PREV}), 0) AS BIGINT) AS units_previous FROM kept_lines"""
+PCT_CHANGE_SQL = _with(ORDERS_CTE, REPORTING_CTE) + """
+, m AS (SELECT month, CAST(coalesce(sum(net_revenue), 0) AS DECIMAL(38,4)) AS revenue FROM rep GROUP BY month)
+SELECT a.month, a.revenue, CAST(coalesce(b.revenue, 0) AS DECIMAL(38,4)) AS previous_revenue,
+       CASE WHEN coalesce(b.revenue, 0) = 0 THEN 0.0
+            ELSE (CAST(a.revenue AS DOUBLE) - CAST(b.revenue AS DOUBLE)) / CAST(b.revenue AS DOUBLE) * 100 END AS change_pct
+FROM m a LEFT JOIN m b ON b.month = strftime(strptime(a.month || '/01', '%Y/%m/%d') - INTERVAL 1 MONTH, '%Y/%m')"""
+KPI_HISTORY_SQL = _with(ORDERS_CTE, REPORTING_CTE) + """
+, o AS (SELECT strftime(created_at, '%Y/%m') AS month, CAST(coalesce(sum(net_revenue), 0) AS DECIMAL(38,4)) AS revenue,
+               count(*) AS orders FROM order_base WHERE created_at IS NOT NULL GROUP BY 1),
+u AS (SELECT strftime(created_at, '%Y/%m') AS month, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units
+      FROM kept_lines WHERE created_at IS NOT NULL GROUP BY 1),
+m AS (SELECT coalesce(o.month, u.month) AS month, coalesce(o.revenue, 0) AS revenue, coalesce(o.orders, 0) AS orders,
+             coalesce(u.units, 0) AS units FROM o FULL OUTER JOIN u ON o.month = u.month),
+t AS (SELECT *, CASE WHEN orders = 0 THEN 0.0 ELSE CAST(revenue AS DOUBLE) / orders END AS ticket FROM m),
+j AS (SELECT a.*, coalesce(b.revenue, 0) AS p_revenue, coalesce(b.orders, 0) AS p_orders,
+             coalesce(b.ticket, 0) AS p_ticket, coalesce(b.units, 0) AS p_units
+      FROM t a LEFT JOIN t b ON b.month = strftime(strptime(a.month || '/01', '%Y/%m/%d') - INTERVAL 1 MONTH, '%Y/%m'))
+SELECT month, CAST(revenue AS DECIMAL(38,4)) AS revenue, orders, ticket, units,
+  CASE WHEN p_revenue = 0 THEN 0.0 ELSE (CAST(revenue AS DOUBLE) - CAST(p_revenue AS DOUBLE)) / CAST(p_revenue AS DOUBLE) * 100 END AS revenue_change_pct,
+  CASE WHEN p_orders = 0 THEN 0.0 ELSE (CAST(orders AS DOUBLE) - p_orders) / p_orders * 100 END AS orders_change_pct,
+  CASE WHEN p_ticket = 0 THEN 0.0 ELSE (ticket - p_ticket) / p_ticket * 100 END AS ticket_change_pct,
+  CASE WHEN p_units = 0 THEN 0.0 ELSE (CAST(units AS DOUBLE) - p_units) / p_units * 100 END AS units_change_pct
+FROM j"""
+CUSTOMER_LAST_PURCHASE_LATEST_SQL = CUSTOMER_SUMMARY_SQL.replace(
+    "strftime(arg_min(created_at, (src_file, src_row, item_pos)), '%d/%m/%Y')", "strftime(max(created_at), '%d/%m/%Y')")
+TOP_PRODUCTS_BY_UNITS_SQL = _with(ORDERS_CTE, REPORTING_CTE) + f"""
+, u AS (SELECT product_name, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units FROM kept_lines
+        WHERE {CUR} AND product_name IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY units DESC, product_name) AS INTEGER) AS rank, product_name, units
+FROM u QUALIFY rank <= 5"""
+SORT_BY_COUNT_SQL = _with(CUSTOMERS_CTE, ORDERS_CTE, REPORTING_CTE) + f"""
+, rows AS (
+  SELECT 'age_band' AS kind, {_BAND} AS value, count(*) AS n FROM (SELECT {_AGE} AS age FROM dim_customer) GROUP BY 2
+  UNION ALL
+  SELECT 'shipping', shipping_method, count(*) FROM rep WHERE {CUR} AND shipping_method IS NOT NULL GROUP BY 2)
+SELECT kind, value, n, CAST(row_number() OVER (PARTITION BY kind ORDER BY n DESC, value) AS INTEGER) AS rank FROM rows"""
+CATEGORY_SHARE_SQL = _with(ORDERS_CTE, REPORTING_CTE) + f"""
+, rows AS (
+  SELECT 'payment' AS kind,
+         CASE WHEN payment_method = 'MercadoPago V1' THEN 'Mercado Pago' ELSE payment_method END AS value,
+         CAST(coalesce(sum(net_revenue), 0) AS DECIMAL(38,4)) AS amount
+  FROM rep WHERE {CUR} AND payment_method IS NOT NULL GROUP BY 2
+  UNION ALL
+  SELECT 'shipping', shipping_method, CAST(count(*) AS DECIMAL(38,4)) FROM rep
+  WHERE {CUR} AND shipping_method IS NOT NULL GROUP BY 2)
+SELECT kind, value, amount,
+       CASE WHEN sum(amount) OVER (PARTITION BY kind) <> 0
+            THEN CAST(amount AS DOUBLE) * 100 / CAST(sum(amount) OVER (PARTITION BY kind) AS DOUBLE) END AS pct
+FROM rows"""
+CHECK_PRIMARY_KEY_SQL = _with(CUSTOMERS_CTE, PRODUCTS_CTE, ORDERS_CTE) + """
+SELECT 'dim_customer' AS "table", tax_id AS key_value, count(*) AS n_rows FROM dim_customer GROUP BY tax_id
+HAVING tax_id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'dim_product', CAST(product_id AS VARCHAR), count(*) FROM dim_product GROUP BY product_id
+HAVING product_id IS NULL OR count(*) > 1"""
+CHECK_UNIQUE_SQL = _with(PRODUCTS_CTE, ORDERS_CTE) + """
+SELECT 'dim_product' AS "table", sku AS key_value, count(*) AS n_rows FROM dim_product WHERE sku IS NOT NULL
+GROUP BY sku HAVING count(*) > 1
+UNION ALL
+SELECT 'fact_sales', CAST(order_id AS VARCHAR) || '|' || CAST(product_id AS VARCHAR), count(*) FROM fact
+WHERE order_id IS NOT NULL AND product_id IS NOT NULL GROUP BY order_id, product_id HAVING count(*) > 1"""
+CHECK_NOT_NULL_SQL = _with(CUSTOMERS_CTE, PRODUCTS_CTE, ORDERS_CTE) + """
+SELECT 'dim_customer' AS "table", 'name' AS "column", count(*) FILTER (WHERE name IS NULL) AS n_null FROM dim_customer
+UNION ALL SELECT 'dim_product', 'sku', count(*) FILTER (WHERE sku IS NULL) FROM dim_product
+UNION ALL SELECT 'dim_product', 'name', count(*) FILTER (WHERE name IS NULL) FROM dim_product
+UNION ALL SELECT 'fact_sales', 'order_id', count(*) FILTER (WHERE order_id IS NULL) FROM fact
+UNION ALL SELECT 'fact_sales', 'customer_tax_id', count(*) FILTER (WHERE customer_tax_id IS NULL) FROM fact
+UNION ALL SELECT 'fact_sales', 'product_id', count(*) FILTER (WHERE product_id IS NULL) FROM fact"""
+CHECK_FOREIGN_KEYS_SQL = _with(CUSTOMERS_CTE, PRODUCTS_CTE, ORDERS_CTE) + """
+SELECT src_file, src_row, item_pos, 'customer' AS fk, customer_tax_id AS value FROM fact
+WHERE customer_tax_id IS NOT NULL AND customer_tax_id NOT IN (SELECT tax_id FROM dim_customer WHERE tax_id IS NOT NULL)
+UNION ALL
+SELECT src_file, src_row, item_pos, 'product', CAST(product_id AS VARCHAR) FROM fact
+WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM dim_product WHERE product_id IS NOT NULL)"""
+
+ORACLE_SQL.update({
+    "build_dim_customer_latest": BUILD_DIM_CUSTOMER_LATEST_SQL,
+    "product_columns": PRODUCT_COLUMNS_SQL,
+    "customer_columns": CUSTOMER_COLUMNS_SQL,
+    "order_header_columns": ORDER_HEADER_COLUMNS_SQL,
+    "blank_to_null": BLANK_TO_NULL_SQL,
+    "parent_product_filter": PARENT_PRODUCT_FILTER_SQL,
+    "parent_lookup": PARENT_LOOKUP_SQL,
+    "inherit_parent_name": INHERIT_PARENT_NAME_SQL,
+    "inherit_parent_category": INHERIT_PARENT_CATEGORY_SQL,
+    "fill_defaults": FILL_DEFAULTS_SQL,
+    "dedup_customers_first": DEDUP_CUSTOMERS_FIRST_SQL,
+    "dedup_keep_latest": DEDUP_KEEP_LATEST_SQL,
+    "age_years": AGE_YEARS_SQL,
+    "age_band": AGE_BAND_SQL,
+    "age_band_share": AGE_BAND_SHARE_SQL,
+    "explode_items": EXPLODE_ITEMS_SQL,
+    "item_fields": ITEM_FIELDS_SQL,
+    "known_product_filter": KNOWN_PRODUCT_FILTER_SQL,
+    "coerce_stored_timestamps": COERCE_STORED_TIMESTAMPS_SQL,
+    "net_revenue": NET_REVENUE_SQL,
+    "exclude_statuses": EXCLUDE_STATUSES_SQL,
+    "orders_from_lines": ORDERS_FROM_LINES_SQL,
+    "surrogate_key": SURROGATE_KEY_SQL,
+    "trailing_months": TRAILING_MONTHS_SQL,
+    "calendar_month_filter": CALENDAR_MONTH_FILTER_SQL,
+    "month_label": MONTH_LABEL_SQL,
+    "day_label": DAY_LABEL_SQL,
+    "normalize_payment": NORMALIZE_PAYMENT_SQL,
+    "month_revenue": MONTH_REVENUE_SQL,
+    "month_order_count": MONTH_ORDER_COUNT_SQL,
+    "month_avg_ticket": MONTH_AVG_TICKET_SQL,
+    "month_units": MONTH_UNITS_SQL,
+    "pct_change": PCT_CHANGE_SQL,
+    "kpi_history": KPI_HISTORY_SQL,
+    "customer_last_purchase_latest": CUSTOMER_LAST_PURCHASE_LATEST_SQL,
+    "top_products_by_units": TOP_PRODUCTS_BY_UNITS_SQL,
+    "sort_by_count": SORT_BY_COUNT_SQL,
+    "category_share": CATEGORY_SHARE_SQL,
+    "check_primary_key": CHECK_PRIMARY_KEY_SQL,
+    "check_unique": CHECK_UNIQUE_SQL,
+    "check_not_null": CHECK_NOT_NULL_SQL,
+    "check_foreign_keys": CHECK_FOREIGN_KEYS_SQL,
+})
