@@ -530,3 +530,124 @@ ORACLE_SQL.update({
     "check_not_null": CHECK_NOT_NULL_SQL,
     "check_foreign_keys": CHECK_FOREIGN_KEYS_SQL,
 })
+
+
+# --- formatted reports, writes and checks ------------------------------------------------------
+
+
+def brl_sql(x: str, exact: bool = True) -> str:
+    v = f"round_even({x}, 2)" if exact else x
+    return f"(CASE WHEN {x} IS NOT NULL THEN 'R$ ' || translate(format('{{:,.2f}}', {v}), ',.', '.,') END)"
+
+
+FORMAT_BRL_SQL = f"SELECT customer_tax_id, {brl_sql('total_spent')} AS total_spent_brl, " \
+                 f"{brl_sql('avg_ticket', False)} AS avg_ticket_brl FROM ({CUSTOMER_SUMMARY_SQL})"
+CUSTOMER_REPORT_COLUMNS_SQL = (
+    f"SELECT name, {brl_sql('total_spent')} AS total_spent_brl, n_orders, {brl_sql('avg_ticket', False)} "
+    f"AS avg_ticket_brl, last_purchase FROM ({CUSTOMER_SUMMARY_SQL})")
+TOP_CUSTOMERS_SQL = (
+    f"SELECT CAST(row_number() OVER (ORDER BY total_spent DESC, customer_tax_id) AS INTEGER) AS rank, name, "
+    f"{brl_sql('total_spent')} AS total_spent_brl, n_orders, {brl_sql('avg_ticket', False)} AS avg_ticket_brl, "
+    f"last_purchase FROM ({CUSTOMER_SUMMARY_SQL}) QUALIFY rank <= 10")
+FORMAT_PERCENT_SQL = f"""
+WITH k AS ({KPI_CARDS_SQL}), s AS ({AGE_BAND_SHARE_SQL})
+SELECT 'kpi' AS kind, 'revenue' AS label, format('{{:.2f}}', revenue_change_pct) || '%' AS text FROM k
+UNION ALL SELECT 'kpi', 'orders', format('{{:.2f}}', orders_change_pct) || '%' FROM k
+UNION ALL SELECT 'kpi', 'ticket', format('{{:.2f}}', ticket_change_pct) || '%' FROM k
+UNION ALL SELECT 'kpi', 'units', format('{{:.2f}}', units_change_pct) || '%' FROM k
+UNION ALL SELECT 'age_band', age_band, CAST(pct AS VARCHAR) || '%' FROM s"""
+
+_DISTINCT_COUNTS = """
+SELECT 'raw_products' AS "table", count(*) AS n_rows FROM (SELECT DISTINCT src_file, src_row FROM raw_products)
+UNION ALL SELECT 'raw_customers', count(*) FROM (SELECT DISTINCT src_file, src_row FROM raw_customers)
+UNION ALL SELECT 'raw_orders', count(*) FROM (SELECT DISTINCT src_file, src_row FROM raw_orders)"""
+STAGE_EXPORTS_SQL = _DISTINCT_COUNTS
+STAGING_CSV_WRITE_SQL = f'SELECT "table", n_rows, CAST(0 AS BIGINT) AS n_mismatched FROM ({_DISTINCT_COUNTS})'
+CSV_SCAN_SQL = """
+SELECT cpf, email, nome, data_nascimento, telefone_celular, endereco, bairro, cidade, estado, cep, data_criacao,
+       newsletter, src_file, src_row
+FROM (SELECT DISTINCT ON (src_file, src_row) * FROM raw_customers)"""
+TRANSFORM_EXPORTS_SQL = _with(PRODUCTS_CTE, CUSTOMERS_CTE, ORDERS_CTE) + """
+SELECT 'dim_product' AS "table", count(*) AS n_rows FROM dim_product
+UNION ALL SELECT 'dim_customer', count(*) FROM dim_customer
+UNION ALL SELECT 'fact_sales', count(*) FROM fact
+UNION ALL SELECT 'order_rejects', count(*) FROM o_rows WHERE reason IS NOT NULL"""
+_WAREHOUSE_COUNTS = _with(PRODUCTS_CTE, CUSTOMERS_CTE, ORDERS_CTE) + """
+SELECT 'dim_customer' AS "table", count(*) AS n_rows FROM dim_customer
+UNION ALL SELECT 'dim_product', count(*) FROM dim_product
+UNION ALL SELECT 'fact_sales', count(*) FROM fact"""
+LOAD_WAREHOUSE_SQL = _WAREHOUSE_COUNTS
+PROCESSED_WRITE_SQL = f'SELECT "table", n_rows, CAST(0 AS BIGINT) AS n_mismatched FROM ({_WAREHOUSE_COUNTS})'
+WAREHOUSE_REPLACE_LOAD_SQL = PROCESSED_WRITE_SQL
+WAREHOUSE_SCAN_SQL = (f'SELECT "table", n_rows, CAST(0 AS BIGINT) AS n_mismatched FROM ({_WAREHOUSE_COUNTS}) '
+                      "WHERE \"table\" IN ('fact_sales', 'dim_customer')")
+
+
+def _present_sql(raw: str) -> str:
+    return f"({raw} IS NOT NULL AND {strip_sql(raw)} <> '')"
+
+
+def _json_raw_sql(key: str) -> str:
+    v = f"(item -> '$.{key}')"
+    txt = f"(CASE WHEN {_json_kind(v)} = 'VARCHAR' THEN {v} ->> '$' ELSE CAST({v} AS VARCHAR) END)"
+    return f"(CASE WHEN {v} IS NULL OR {_json_kind(v)} = 'NULL' THEN NULL ELSE {txt} END)"
+
+
+_RAW_ITEM_KEYS = {"quantity": "quantidade", "sale_price": "preco_venda", "promo_price": "preco_promocional",
+                  "cost_price": "preco_custo"}
+CHECK_TYPES_SQL = _with(PRODUCTS_CTE, CUSTOMERS_CTE, ORDERS_CTE) + """
+, fact_raw AS (
+  SELECT f.*, """ + ", ".join(
+    [f"o.{src} AS raw_{name}" for name, src in _AMOUNTS.items()]
+    + [f"{_json_raw_sql(key)} AS raw_{name}" for name, key in _RAW_ITEM_KEYS.items()]) + """
+  FROM fact f JOIN o_items_json o USING (src_file, src_row, item_pos)),
+cust_raw AS (SELECT d.*, c.data_nascimento AS birth_text, c.data_criacao AS created_text
+             FROM dim_customer d JOIN c_first c USING (src_file, src_row)),
+v AS (
+  SELECT 'dim_customer' AS "table", 'tax_id' AS "column", src_file, src_row, CAST(NULL AS INTEGER) AS item_pos,
+         tax_id AS raw_value FROM cust_raw WHERE length(tax_id) > 11
+  UNION ALL SELECT 'dim_customer', 'state', src_file, src_row, NULL, state FROM cust_raw WHERE length(state) > 2
+  UNION ALL SELECT 'dim_customer', 'postal_code', src_file, src_row, NULL, postal_code FROM cust_raw
+            WHERE length(postal_code) > 8
+  UNION ALL SELECT 'fact_sales', 'customer_tax_id', src_file, src_row, item_pos, customer_tax_id FROM fact_raw
+            WHERE length(customer_tax_id) > 11
+  UNION ALL SELECT 'fact_sales', 'ship_postal_code', src_file, src_row, item_pos, ship_postal_code FROM fact_raw
+            WHERE length(ship_postal_code) > 8
+""" + "".join(
+    f"  UNION ALL SELECT 'fact_sales', '{c}', src_file, src_row, item_pos, raw_{c} FROM fact_raw "
+    f"WHERE {_present_sql(f'raw_{c}')} AND {c} IS NULL\n"
+    for c in [*_AMOUNTS, *_RAW_ITEM_KEYS]) + f"""
+  UNION ALL SELECT 'dim_product', 'stock_qty', src_file, src_row, NULL, stock_text FROM dim_product
+            JOIN pc USING (src_file, src_row) WHERE {_present_sql('stock_text')} AND stock_qty IS NULL
+  UNION ALL SELECT 'dim_customer', 'birth_date', src_file, src_row, NULL, birth_text FROM cust_raw
+            WHERE {_present_sql('birth_text')} AND birth_date IS NULL
+  UNION ALL SELECT 'dim_customer', 'created_at', src_file, src_row, NULL, created_text FROM cust_raw
+            WHERE {_present_sql('created_text')} AND created_at IS NULL)
+SELECT * FROM v"""
+
+DATA_QUALITY_REPORT_SQL = f"""
+SELECT 'order_rejects' AS "check", (SELECT count(*) FROM ({ORDER_REJECTS_SQL})) AS n_violations
+UNION ALL SELECT 'orphan_lines', (SELECT count(*) FROM ({ORPHAN_LINES_SQL}))
+UNION ALL SELECT 'missing_product_ids', (SELECT count(*) FROM ({MISSING_PRODUCT_IDS_SQL}))
+UNION ALL SELECT 'primary_key', (SELECT CAST(coalesce(sum(n_rows), 0) AS BIGINT) FROM ({CHECK_PRIMARY_KEY_SQL}))
+UNION ALL SELECT 'unique', (SELECT CAST(coalesce(sum(n_rows), 0) AS BIGINT) FROM ({CHECK_UNIQUE_SQL}))
+UNION ALL SELECT 'not_null', (SELECT CAST(coalesce(sum(n_null), 0) AS BIGINT) FROM ({CHECK_NOT_NULL_SQL}))
+UNION ALL SELECT 'foreign_keys', (SELECT count(*) FROM ({CHECK_FOREIGN_KEYS_SQL}))
+UNION ALL SELECT 'types', (SELECT count(*) FROM ({CHECK_TYPES_SQL}))"""
+
+ORACLE_SQL.update({
+    "format_brl": FORMAT_BRL_SQL,
+    "customer_report_columns": CUSTOMER_REPORT_COLUMNS_SQL,
+    "top_customers": TOP_CUSTOMERS_SQL,
+    "format_percent": FORMAT_PERCENT_SQL,
+    "stage_exports": STAGE_EXPORTS_SQL,
+    "staging_csv_write": STAGING_CSV_WRITE_SQL,
+    "csv_scan": CSV_SCAN_SQL,
+    "transform_exports": TRANSFORM_EXPORTS_SQL,
+    "load_warehouse": LOAD_WAREHOUSE_SQL,
+    "processed_write": PROCESSED_WRITE_SQL,
+    "warehouse_replace_load": WAREHOUSE_REPLACE_LOAD_SQL,
+    "warehouse_scan": WAREHOUSE_SCAN_SQL,
+    "check_types": CHECK_TYPES_SQL,
+    "data_quality_report": DATA_QUALITY_REPORT_SQL,
+})

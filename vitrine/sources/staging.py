@@ -3,7 +3,7 @@
 CSV needs care to round-trip text exactly: values are quoted when they hold separators, quotes or
 line breaks (``escape='"'`` doubles embedded quotes), leading and trailing spaces are kept (Spark
 trims them on write by default), and null is written as an empty field while the empty string is
-written as ``""`` so the two stay distinct. Reading uses ``multiLine`` so quoted line breaks
+written as ``""`` so the two stay distinct (the reader maps a quoted empty field back to ``""``). Reading uses ``multiLine`` so quoted line breaks
 survive; such a file cannot be split, so CSV scales by the number of files written.
 """
 
@@ -36,10 +36,13 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": "\u0000",
     "inferSchema": "false",
     "encoding": "UTF-8",
 }
+# The reader turns an empty *quoted* field into this marker (an unquoted empty field is null) and
+# ``read_csv`` maps it back to the empty string: Spark otherwise reads both as null.
+EMPTY_MARKER = "\u0000"
 
 
 def as_text(df: DataFrame) -> DataFrame:
@@ -56,7 +59,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     """Read a CSV export by header name. Every value is read as text (nothing is inferred); with a
     ``schema``, its columns are selected by name and cast to its types, and a missing header is an
     error."""
-    df = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    df = raw.select(*[F.when(F.col(c) == EMPTY_MARKER, F.lit("")).otherwise(F.col(c)).alias(c) for c in raw.columns])
     if schema is None:
         return df
     missing = [f.name for f in schema.fields if f.name not in df.columns]
