@@ -26,9 +26,14 @@ def count_differences(expected: DataFrame, actual: DataFrame) -> int:
 
 def write_fact(fact: DataFrame, path: str) -> None:
     """Write the fact split by UTC month of ``created_at`` (``yyyy-MM``); null dates get a folder of
-    their own. Reports that filter on a month read only its folder."""
+    their own. Reports that filter on a month read only its folder.
+
+    Rows are shuffled on (month, export file) rather than month alone, so one busy month is
+    written by many tasks instead of one, while each task still writes few month folders.
+    """
+    spread = [c for c in ("src_file",) if c in fact.columns]
     (fact.withColumn(FACT_PARTITION, F.date_format("created_at", "yyyy-MM"))
-     .repartition(FACT_PARTITION, "src_file")
+     .repartition(FACT_PARTITION, *spread)
      .write.mode("overwrite").partitionBy(FACT_PARTITION).parquet(path))
 
 
