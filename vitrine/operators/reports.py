@@ -211,12 +211,50 @@ def kpi_cards(orders: DataFrame, units: DataFrame, as_of: datetime = DEFAULT_AS_
     return sums.select(*cols)
 
 
+def flag_order_rows(rollup: DataFrame) -> DataFrame:
+    """Mark, per order number, the rollup group that holds the order's first line (``is_order_row``).
+
+    A window over each order's few (order, month) groups: the rows stay in one chain, so a report
+    can add up revenue from order rows and units from every row in a single aggregation, and the
+    fact is computed once (two branches over the rollup would be pruned to different columns and
+    could not share its shuffle).
+    """
+    first = F.min("first_line").over(Window.partitionBy("order_id"))
+    return rollup.withColumn("is_order_row", F.col("first_line") == first)
+
+
 def kpi_cards_from_fact(fact: DataFrame, as_of: datetime = DEFAULT_AS_OF, months: int = TRAILING_MONTHS,
                         statuses: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
-    """The KPI cards straight from the fact, reading it once (through ``line_rollup``)."""
-    rollup = line_rollup(fact, statuses)
-    orders = trailing_months(orders_from_rollup(rollup), as_of, months)
-    return kpi_cards(orders, units_by_month(rollup), as_of)
+    """The KPI cards straight from the fact in one chain: rollup, order-row flag, one aggregation."""
+    as_of = to_utc(as_of)
+    rows = flag_order_rows(line_rollup(fact, statuses))
+    created = F.col("first_line.created_at")
+    order_row = F.col("is_order_row") & (created >= F.lit(trailing_cutoff(as_of, months)))
+    revenue = net_revenue(F.col("first_line.total"), F.col("first_line.shipping_fee"))
+    cur, prev = in_month(created, as_of, 0), in_month(created, as_of, -1)
+    sums = rows.agg(
+        _zero_sum(F.when(order_row & cur, revenue)).alias("revenue_current"),
+        _zero_sum(F.when(order_row & prev, revenue)).alias("revenue_previous"),
+        _count_sum(F.when(order_row & cur, F.lit(1))).alias("orders_current"),
+        _count_sum(F.when(order_row & prev, F.lit(1))).alias("orders_previous"),
+        _count_sum(F.when(F.col("line_month") == _label(as_of), F.col("units"))).alias("units_current"),
+        _count_sum(F.when(F.col("line_month") == _label(month_start(as_of, -1)), F.col("units"))).alias(
+            "units_previous"),
+    )
+    return _cards(sums)
+
+
+def _cards(sums: DataFrame) -> DataFrame:
+    cols = []
+    for name in ("revenue", "orders", "ticket", "units"):
+        if name == "ticket":
+            cur = _ticket(F.col("revenue_current"), F.col("orders_current"))
+            prev = _ticket(F.col("revenue_previous"), F.col("orders_previous"))
+        else:
+            cur, prev = F.col(f"{name}_current"), F.col(f"{name}_previous")
+        cols += [cur.alias(f"{name}_current"), prev.alias(f"{name}_previous"),
+                 pct_change(cur, prev).alias(f"{name}_change_pct")]
+    return sums.select(*cols)
 
 
 def sales_goal(orders: DataFrame, as_of: datetime = DEFAULT_AS_OF, goal: float = DEFAULT_SALES_GOAL) -> DataFrame:
@@ -239,21 +277,20 @@ def revenue_by_month(orders: DataFrame) -> DataFrame:
     return orders.groupBy("month").agg(_zero_sum(F.col("net_revenue")).alias("revenue"))
 
 
-def _previous_month_label(label: Column) -> Column:
-    first = F.to_date(F.concat(F.regexp_replace(label, "/", "-"), F.lit("-01")))
-    return F.date_format(F.add_months(first, -1), "yyyy/MM")
-
-
 def with_previous_month(df: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Add ``previous_<m>`` for each measure: its value in the preceding calendar month's row, 0
-    when that month has no row. A join on the computed label (not a lag) so gaps are respected;
-    the input has one row per month, so it is small."""
-    prev = df.select(F.col("month").alias("__prev_month"), *[F.col(m).alias(f"previous_{m}") for m in measures])
-    joined = df.withColumn("__prev_month", _previous_month_label(F.col("month"))).join(prev, "__prev_month", "left")
+    """Add ``previous_<m>`` for each measure: its value in the row of the preceding calendar month,
+    0 when that month has no row (a gap is not bridged).
+
+    A range window one month back over a month index. The input is an aggregate with one row per
+    month, so the unpartitioned window sorts a handful of rows; a self-join would instead be a
+    second branch over the whole plan below.
+    """
+    idx = F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int")
+    w = Window.orderBy("__month_idx").rangeBetween(-1, -1)
+    out = df.withColumn("__month_idx", idx)
     for m in measures:
-        joined = joined.withColumn(f"previous_{m}", F.coalesce(F.col(f"previous_{m}"), F.lit(0).cast(
-            df.schema[m].dataType)))
-    return joined.drop("__prev_month")
+        out = out.withColumn(f"previous_{m}", F.coalesce(F.first(m).over(w), F.lit(0).cast(df.schema[m].dataType)))
+    return out.drop("__month_idx")
 
 
 def monthly_revenue_change(orders: DataFrame) -> DataFrame:
@@ -374,13 +411,6 @@ def top_customers(summary: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def rank_by_count(df: DataFrame, kind: str, value: str, n: str) -> DataFrame:
-    """Rows of a small count table as (kind, value, n, rank): rank by n descending, ties by value."""
-    w = Window.partitionBy("kind").orderBy(F.desc("n"), F.asc("value"))
-    rows = df.select(F.lit(kind).alias("kind"), F.col(value).alias("value"), F.col(n).cast("long").alias("n"))
-    return rows.withColumn("rank", F.row_number().over(w).cast("int"))
-
-
 def sort_by_count(age_counts: DataFrame, shipping: DataFrame) -> DataFrame:
     """Age bands by customer count and shipping methods by order count, largest first."""
     rows = age_counts.select(F.lit("age_band").alias("kind"), F.col("age_band").alias("value"),
@@ -431,16 +461,14 @@ def age_band_share(counts: DataFrame) -> DataFrame:
 
 def kpi_history(fact: DataFrame, statuses: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
     """The four monthly measures for every month in the data, each with its change against the
-    preceding calendar month (0 when that month has no row). Reads the fact once."""
-    rollup = line_rollup(fact, statuses)
-    orders = orders_from_rollup(rollup).where(F.col("created_at").isNotNull())
-    o = orders.select(month_label(F.col("created_at")).alias("month"), F.col("net_revenue"),
-                      F.lit(1).alias("__order"), F.lit(None).cast("long").alias("units"))
-    u = units_by_month(rollup).select("month", F.lit(None).cast("decimal(19,4)").alias("net_revenue"),
-                                      F.lit(None).cast("int").alias("__order"), "units")
-    monthly = o.unionByName(u).groupBy("month").agg(
-        _zero_sum(F.col("net_revenue")).alias("revenue"),
-        _count_sum(F.col("__order")).alias("orders"),
+    preceding calendar month (0 when that month has no row). One chain over the fact: rollup,
+    order-row flag, one aggregation per month."""
+    rows = flag_order_rows(line_rollup(fact, statuses)).where(F.col("line_month").isNotNull())
+    order_row = F.col("is_order_row")
+    revenue = net_revenue(F.col("first_line.total"), F.col("first_line.shipping_fee"))
+    monthly = rows.groupBy(F.col("line_month").alias("month")).agg(
+        _zero_sum(F.when(order_row, revenue)).alias("revenue"),
+        _count_sum(F.when(order_row, F.lit(1))).alias("orders"),
         _count_sum(F.col("units")).alias("units"),
     ).withColumn("ticket", _ticket(F.col("revenue"), F.col("orders")))
     hist = with_previous_month(monthly, ["revenue", "orders", "ticket", "units"])
