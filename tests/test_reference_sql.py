@@ -13,8 +13,8 @@ from vitrine.plans.reference_sql import ORACLE_SQL
 
 def folders():
     out = ["sf0.01"]
-    if os.path.isdir(os.path.join(data_dir(), "..", "odd")):
-        out.append("../odd")
+    if os.path.isdir(os.path.join(data_dir(), "odd")):
+        out.append("odd")
     return out
 
 

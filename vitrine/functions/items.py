@@ -5,9 +5,9 @@
 in one more array before parsing so that trailing text after the array (``[...]xyz``) also fails:
 the wrapper must then hold exactly one element, itself an array.
 
-VARIANT keeps what the cleaning rules need: an absent key (SQL null) differs from an explicit JSON
-null (``is_variant_null``), numbers keep their exact decimal value, and the kind of each element
-(object or not) can be tested without re-parsing.
+VARIANT keeps what the cleaning rules need: each element's kind (object or not) can be tested
+without re-parsing, an item object reads into a map whose keys say which fields are present, and a
+number's text is its exact value.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vitrine.functions.numbers import MONEY, parse_decimal_comma, parse_whole_text, whole_number
-from vitrine.functions.text import strip_ws
 
 
 def _call(name: str, *cols: Column | str) -> Column:
@@ -52,58 +50,11 @@ def leading_objects(arr: Column, n_objects: Column) -> Column:
     return F.slice(arr, 1, n_objects)
 
 
-def _kind(v: Column) -> Column:
-    return _call("schema_of_variant", v)
+def item_map(item: Column) -> Column:
+    """An item object as ``map<string,variant>``: one read of the object for all its fields."""
+    return _call("try_variant_get", item, "$", "map<string,variant>")
 
 
-def _is_number_kind(kind: Column) -> Column:
-    return (kind == "BIGINT") | (kind == "DOUBLE") | (kind == "FLOAT") | kind.startswith("DECIMAL") | (
-        kind == "INT") | (kind == "SMALLINT") | (kind == "TINYINT")
-
-
-def field(item: Column, key: str) -> Column:
-    """The VARIANT under ``key`` of an item object: SQL null when absent, VARIANT null for JSON null."""
-    return _call("try_variant_get", item, f"$['{key}']")
-
-
-def text_field(v: Column) -> Column:
-    """A field as text; null when absent or JSON null."""
-    return _call("try_variant_get", v, "$", "string")
-
-
-def value_kind(v: Column) -> Column:
-    """The JSON kind of a VARIANT value: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, VOID, OBJECT..."""
-    return _kind(v)
-
-
-def whole_field(v: Column, to_type: str = "bigint", kind: Column | None = None) -> Column:
-    """A whole JSON number, or text that reads as a whole number ('123', '123.0'); otherwise null."""
-    kind = _kind(v) if kind is None else kind
-    as_text = parse_whole_text(_call("try_variant_get", v, "$", "string"), to_type)
-    as_number = whole_number(_call("try_variant_get", v, "$", "decimal(38,10)"), to_type)
-    return F.when(kind == "STRING", as_text).when(_is_number_kind(kind), as_number)
-
-
-def quantity_field(v: Column, kind: Column | None = None) -> Column:
-    """Item quantity: absent gives 1, explicit null stays null, a whole number (or its text) gives it."""
-    return F.when(v.isNull(), F.lit(1)).otherwise(whole_field(v, "int", kind))
-
-
-def price_field(v: Column, kind: Column | None = None) -> Column:
-    """Item price: absent gives 0, explicit null stays null, a JSON number keeps its exact value,
-    text goes through the decimal-comma rule."""
-    kind = _kind(v) if kind is None else kind
-    return (
-        F.when(v.isNull(), F.lit(0).cast(MONEY))
-        .when(kind == "STRING", parse_decimal_comma(_call("try_variant_get", v, "$", "string")))
-        .when(_is_number_kind(kind), _call("try_variant_get", v, "$", MONEY))
-        .otherwise(F.lit(None).cast(MONEY))
-    )
-
-
-def present_text(v: Column) -> Column:
-    """Source text of a field: a string as is, a number as its text; null when absent, JSON null or
-    blank text."""
-    txt = _call("try_variant_get", v, "$", "string")
-    return F.when(v.isNotNull() & ~F.coalesce(_call("is_variant_null", v), F.lit(False)) & (
-        strip_ws(txt) != ""), txt)
+def map_text(m: Column, key: str) -> Column:
+    """Text of ``m[key]``: a JSON string as is, a number as its text; null when absent or JSON null."""
+    return _call("try_variant_get", F.try_element_at(m, F.lit(key)), "$", "string")

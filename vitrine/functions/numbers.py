@@ -30,9 +30,17 @@ def whole_number(d: Column, to_type: str = "bigint") -> Column:
     return F.when(d == F.floor(d), d.try_cast(to_type))
 
 
+PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]{1,18}$"
+
+
 def parse_whole_text(c: Column, to_type: str = "bigint") -> Column:
-    """Text such as '123' or '123.0' as a whole number; other text gives null."""
-    return whole_number(F.when(c.rlike(DECIMAL_TEXT_PATTERN), c.try_cast("decimal(38,10)")), to_type)
+    """Text such as '123' or '123.0' as a whole number; other text gives null.
+
+    Plain digit strings (the usual case) are cast directly; only other forms ('123.0', '1.2e3')
+    go through an exact decimal and a whole-value test.
+    """
+    return (F.when(c.rlike(PLAIN_INTEGER_PATTERN), c.try_cast(to_type))
+            .otherwise(whole_number(F.when(c.rlike(DECIMAL_TEXT_PATTERN), c.try_cast("decimal(38,10)")), to_type)))
 
 
 def net_revenue(total: Column, shipping_fee: Column) -> Column:

@@ -15,11 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import with_order_timestamp
-from vitrine.functions.items import (
-    count_leading_objects, field, items_array, leading_objects, parse_wrapped, price_field, quantity_field,
-    present_text, text_field, value_kind, whole_field,
-)
-from vitrine.functions.numbers import parse_decimal_comma
+from vitrine.functions.items import count_leading_objects, item_map, items_array, leading_objects, map_text, parse_wrapped
+from vitrine.functions.numbers import MONEY, parse_decimal_comma, parse_whole_text
+from vitrine.functions.text import is_blank
 from vitrine.schema import FACT_SALES_SCHEMA, ITEM_KEYS, ITEM_PRICES, ORDER_AMOUNTS, ORDER_HEADERS
 from vitrine.sources.exports import distinct_rows, select_mapped
 
@@ -100,29 +98,33 @@ def explode_items(orders: DataFrame) -> DataFrame:
 def item_fields(lines: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Extract the seven item fields; absent quantity is 1, absent prices are 0, explicit nulls stay.
 
-    Each key's VARIANT and its JSON kind are projected once as columns of their own, so the typed
-    values below reuse them instead of re-reading the item. With ``keep_raw`` the source text of
-    quantity and prices is kept as ``raw_<column>`` (null when absent, JSON null or blank text).
+    The item object is read once into a ``map<string,variant>``; each field's value is then taken
+    as text (a JSON string as is, a number as its exact text) and parsed by the same rules -- a
+    number and its text give the same value, so no per-field type test is needed. Key presence
+    alone decides the defaults. With ``keep_raw`` the source text of quantity and prices is kept
+    as ``raw_<column>`` (null when absent, JSON null or blank text).
     """
-    item = F.col("item")
-    staged = lines.select("*", *[field(item, key).alias(f"__v_{c}") for c, key in ITEM_KEYS.items()])
-    typed_keys = ["product_id", "quantity", *ITEM_PRICES]
-    staged = staged.select("*", *[value_kind(F.col(f"__v_{c}")).alias(f"__k_{c}") for c in typed_keys])
+    staged = lines.select(*[c for c in lines.columns if c != "item"], item_map(F.col("item")).alias("__m"))
+    m = F.col("__m")
+    staged = staged.select(
+        "*", *[map_text(m, key).alias(f"__t_{c}") for c, key in ITEM_KEYS.items()],
+        *[F.map_contains_key(m, ITEM_KEYS[c]).alias(f"__p_{c}") for c in ("quantity", *ITEM_PRICES)],
+    )
 
-    def v(c: str) -> F.Column:
-        return F.col(f"__v_{c}")
+    def t(c: str) -> F.Column:
+        return F.col(f"__t_{c}")
 
-    def k(c: str) -> F.Column:
-        return F.col(f"__k_{c}")
+    def present(c: str) -> F.Column:
+        return F.col(f"__p_{c}")
 
     out = staged.select(
         *[c for c in lines.columns if c != "item"],
-        whole_field(v("product_id"), "bigint", k("product_id")).alias("product_id"),
-        text_field(v("product_name")).alias("product_name"),
-        text_field(v("product_sku")).alias("product_sku"),
-        quantity_field(v("quantity"), k("quantity")).alias("quantity"),
-        *[price_field(v(c), k(c)).alias(c) for c in ITEM_PRICES],
-        *([present_text(v(c)).alias(f"raw_{c}") for c in ("quantity", *ITEM_PRICES)] if keep_raw else []),
+        parse_whole_text(t("product_id")).alias("product_id"),
+        t("product_name").alias("product_name"),
+        t("product_sku").alias("product_sku"),
+        F.when(~present("quantity"), F.lit(1)).otherwise(parse_whole_text(t("quantity"), "int")).alias("quantity"),
+        *[F.when(~present(c), F.lit(0).cast(MONEY)).otherwise(parse_decimal_comma(t(c))).alias(c) for c in ITEM_PRICES],
+        *([F.when(~is_blank(t(c)), t(c)).alias(f"raw_{c}") for c in ("quantity", *ITEM_PRICES)] if keep_raw else []),
     )
     return out
 
