@@ -131,11 +131,11 @@ def item_fields(lines: DataFrame, keep_raw: bool = False) -> DataFrame:
 
 def item_lines(raw_orders: DataFrame) -> DataFrame:
     """All item lines of loadable rows, typed, before the known-product filter (fact columns)."""
-    return item_fields(explode_items(prepared_orders(raw_orders))).select(*FACT_COLUMNS)
+    return item_lines_from(prepared_orders(raw_orders))
 
 
 def item_lines_from(prepared: DataFrame) -> DataFrame:
-    return item_fields(explode_items(prepared)).select(*FACT_COLUMNS)
+    return computed_once(item_fields(explode_items(prepared)).select(*FACT_COLUMNS))
 
 
 def known_product_filter(lines: DataFrame, product_ids: DataFrame) -> DataFrame:
@@ -172,6 +172,14 @@ def where_computed(df: DataFrame, condition: F.Column, row: F.Column) -> DataFra
     return kept.select("__row.*")
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` with its columns passed through a generator, so that filters placed on it later --
+    including the not-null conditions Spark infers for join keys -- are evaluated on the computed
+    values instead of being copied into the expressions that compute them (which would parse the
+    item JSON and dates a second time)."""
+    return where_computed(df, F.lit(True), F.struct(*[F.col(c) for c in df.columns]))
+
+
 RAW_CHECKED = [*ORDER_AMOUNTS, "quantity", *ITEM_PRICES]
 
 
@@ -179,7 +187,7 @@ def lines_with_source_text(raw_orders: DataFrame, product_ids: DataFrame) -> Dat
     """Fact lines (known products) with ``raw_<column>`` source text for every parsed number."""
     prepared = prepared_orders(raw_orders, keep_raw=True)
     lines = item_fields(explode_items(prepared), keep_raw=True)
-    lines = lines.select(*FACT_COLUMNS, *[f"raw_{c}" for c in RAW_CHECKED])
+    lines = computed_once(lines.select(*FACT_COLUMNS, *[f"raw_{c}" for c in RAW_CHECKED]))
     return known_product_filter(lines, product_ids)
 
 
