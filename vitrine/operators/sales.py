@@ -135,12 +135,16 @@ def item_lines(raw_orders: DataFrame) -> DataFrame:
 
 
 def item_lines_from(prepared: DataFrame) -> DataFrame:
-    return computed_once(item_fields(explode_items(prepared)).select(*FACT_COLUMNS))
+    return item_fields(explode_items(prepared)).select(*FACT_COLUMNS)
 
 
 def known_product_filter(lines: DataFrame, product_ids: DataFrame) -> DataFrame:
     """Lines whose product id is in ``product_ids``; a semi join never multiplies lines, and a null
-    id never matches."""
+    id never matches.
+
+    Spark infers ``product_id IS NOT NULL`` for the join key and evaluates it below the projection,
+    which re-derives the id from the item; passing the lines through a generator would avoid that
+    but also stop column pruning, which costs more for the many reports that read few columns."""
     return lines.join(product_ids.select("product_id"), "product_id", "left_semi").select(*lines.columns)
 
 
@@ -172,14 +176,7 @@ def where_computed(df: DataFrame, condition: F.Column, row: F.Column) -> DataFra
     return kept.select("__row.*")
 
 
-def computed_once(df: DataFrame) -> DataFrame:
-    """``df`` with its columns passed through a generator, so that filters placed on it later --
-    including the not-null conditions Spark infers for join keys -- are evaluated on the computed
-    values instead of being copied into the expressions that compute them (which would parse the
-    item JSON and dates a second time)."""
-    return where_computed(df, F.lit(True), F.struct(*[F.col(c) for c in df.columns]))
-
-
+# Parsed numbers whose source text is kept for type checks.
 RAW_CHECKED = [*ORDER_AMOUNTS, "quantity", *ITEM_PRICES]
 
 
@@ -187,7 +184,7 @@ def lines_with_source_text(raw_orders: DataFrame, product_ids: DataFrame) -> Dat
     """Fact lines (known products) with ``raw_<column>`` source text for every parsed number."""
     prepared = prepared_orders(raw_orders, keep_raw=True)
     lines = item_fields(explode_items(prepared), keep_raw=True)
-    lines = computed_once(lines.select(*FACT_COLUMNS, *[f"raw_{c}" for c in RAW_CHECKED]))
+    lines = lines.select(*FACT_COLUMNS, *[f"raw_{c}" for c in RAW_CHECKED])
     return known_product_filter(lines, product_ids)
 
 
