@@ -88,3 +88,13 @@ def test_warehouse_replace(spark, tmp_path):
     replace_tables({"dim_customer": first.limit(1)}, target)
     assert target.read(spark, "dim_customer").count() == 1
     assert target.read(spark, "fact_sales").count() == 2
+
+
+def test_create_star_schema(spark, tmp_path):
+    from vitrine.schema import DIM_CUSTOMER_SCHEMA
+    from vitrine.sources.warehouse import create_star_schema
+    target = WarehouseTarget(format="parquet", root=str(tmp_path))
+    create_star_schema(spark, target)
+    cust = target.read(spark, "dim_customer")
+    assert cust.count() == 0 and [f.dataType for f in cust.schema] == [f.dataType for f in DIM_CUSTOMER_SCHEMA]
+    assert target.read(spark, "fact_sales").columns[0] == "sale_id"

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vitrine.functions.dates import with_customer_date, with_customer_timestamp
 from vitrine.operators.dedup import first_in_source_order, latest_by

@@ -37,7 +37,7 @@ from vitrine.session import use_utc, work_path
 from vitrine.sources import processed as PW
 from vitrine.sources import staging as ST
 from vitrine.sources.exports import distinct_rows, read_export
-from vitrine.sources.warehouse import LOAD_ORDER, WarehouseTarget
+from vitrine.sources.warehouse import LOAD_ORDER, WarehouseTarget, replace_tables
 
 AS_OF = R.DEFAULT_AS_OF
 
@@ -154,7 +154,6 @@ def warehouse_replace_load(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the warehouse tables with the processed ones and compare what the target holds."""
     processed = _processed(spark, folder)
     target = _warehouse(spark, folder)
-    from vitrine.sources.warehouse import replace_tables
     replace_tables(processed, target)
     rows = []
     for name in LOAD_ORDER:
@@ -167,7 +166,6 @@ def warehouse_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Read the sales fact and the customer table back from the warehouse and compare them."""
     processed = _processed(spark, folder)
     target = _warehouse(spark, folder)
-    from vitrine.sources.warehouse import replace_tables
     replace_tables(processed, target)
     rows = []
     for name in ("fact_sales", "dim_customer"):

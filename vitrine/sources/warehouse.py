@@ -57,3 +57,26 @@ def replace_tables(tables: Mapping[str, DataFrame], target: WarehouseTarget) ->
     for name in LOAD_ORDER:
         if name in tables:
             target.write(tables[name], name)
+
+
+def create_star_schema(spark: SparkSession, target: WarehouseTarget, replace: bool = False) -> None:
+    """Create the three warehouse tables, empty, with the star schema's column types (sales with
+    their generated ``sale_id``), so a database target holds the declared types before any load.
+    Existing tables are left alone unless ``replace`` is set."""
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    from vitrine.schema import DIM_CUSTOMER_SCHEMA, DIM_PRODUCT_SCHEMA, FACT_SALES_SCHEMA
+
+    schemas = {
+        "dim_customer": DIM_CUSTOMER_SCHEMA,
+        "dim_product": DIM_PRODUCT_SCHEMA,
+        "fact_sales": StructType([StructField("sale_id", LongType(), False), *FACT_SALES_SCHEMA.fields]),
+    }
+    for name in LOAD_ORDER:
+        empty = spark.createDataFrame([], schemas[name])
+        writer = empty.write.format(target.format).options(**target.options).mode(
+            "overwrite" if replace else "ignore")
+        if target.format == "jdbc":
+            writer.option("dbtable", name).save()
+        else:
+            writer.save(f"{target.root}/{name}")
