@@ -199,10 +199,12 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    """The product dimension: one row per export row, variants filled from their parent, placeholders for what stays missing."""
     return _dim_product(spark, folder)
 
 
 def build_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension: the first record per tax id in export order, dates parsed day first."""
     return _dim_customer(spark, folder)
 
 
@@ -212,44 +214,53 @@ def build_dim_customer_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The six product columns the dimension needs, under their dimension names, values unchanged."""
     return P.product_columns(_raw(spark, folder, RAW_PRODUCTS))
 
 
 def customer_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The eleven customer columns the dimension needs, under their dimension names, values unparsed."""
     return C.customer_columns(_raw(spark, folder, RAW_CUSTOMERS))
 
 
 def blank_to_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Product names and categories with exactly-empty text turned into null (white space kept)."""
     raw = distinct_rows(_raw(spark, folder, RAW_PRODUCTS))
     return raw.select("src_file", "src_row", blank_to_null_of(F.col("nome")).alias("name"),
                       blank_to_null_of(F.col("categoria_nome_nivel_1")).alias("category"))
 
 
 def parent_product_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """The parent products: rows whose parent SKU is null or exactly empty."""
     return P.parent_products(P.product_columns(_raw(spark, folder, RAW_PRODUCTS))).select(
         "product_id", "sku", "name", "category", "src_file", "src_row")
 
 
 def parent_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per parent SKU, the name and category of its last parent row in export order (even if null)."""
     return P.parent_lookup(_product_columns(spark, folder))
 
 
 def inherit_parent_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Product names filled from the parent's lookup entry, one level deep, no placeholder."""
     filled = P.inherit_from_parent(_product_columns(spark, folder), ("name",))
     return filled.select("product_id", "sku", "parent_sku", "name", "src_file", "src_row")
 
 
 def inherit_parent_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Product categories filled from the parent's lookup entry, independently of the name."""
     filled = P.inherit_from_parent(_product_columns(spark, folder), ("category",))
     return filled.select("product_id", "sku", "parent_sku", "category", "src_file", "src_row")
 
 
 def fill_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    """Names and categories after inheritance, with placeholders where still missing."""
     filled = P.fill_product_defaults(P.inherit_from_parent(_product_columns(spark, folder)))
     return filled.select("src_file", "src_row", "name", "category")
 
 
 def parse_customer_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Birth and sign-up dates of every customer row, each parsed on its own (day first)."""
     rows = distinct_rows(_raw(spark, folder, RAW_CUSTOMERS).select("data_nascimento", "data_criacao",
                                                                      *SOURCE_POSITION))
     rows = with_customer_timestamp(with_customer_date(rows, "data_nascimento", "birth_date"), "data_criacao",
@@ -258,6 +269,7 @@ def parse_customer_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_customers_first(spark: SparkSession, folder: str) -> DataFrame:
+    """The first customer record per tax id text in export order."""
     cust = C.customer_columns(_raw(spark, folder, RAW_CUSTOMERS)).select("tax_id", "name", *SOURCE_POSITION)
     return first_in_source_order(cust, ["tax_id"])
 
@@ -275,18 +287,22 @@ def dedup_keep_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def age_years(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each customer's age in completed years at the report date."""
     return R.customer_ages(_dim_customer(spark, folder), as_of).select("src_file", "src_row", "birth_date", "age")
 
 
 def age_band(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each customer's age band (unknown for missing, negative or over-35 ages)."""
     return R.customer_ages(_dim_customer(spark, folder), as_of).select("src_file", "src_row", "age", "age_band")
 
 
 def age_band_counts(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Customers per age band over the whole customer dimension."""
     return R.age_band_counts(_dim_customer(spark, folder), as_of)
 
 
 def age_band_share(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each age band's share of all customers, in percent rounded half to even."""
     return R.age_band_share(R.age_band_counts(_dim_customer(spark, folder), as_of))
 
 
@@ -294,18 +310,22 @@ def age_band_share(spark: SparkSession, folder: str, as_of: datetime = AS_OF) ->
 
 
 def build_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales fact: one typed row per item of each loadable order row whose product is known."""
     return _fact(spark, folder)
 
 
 def order_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Order rows that cannot be fully loaded, with the first reason that applies and the raw payload."""
     return S.order_rejects(S.prepared_orders(_raw(spark, folder, RAW_ORDERS)))
 
 
 def order_header_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The order header fields and item array under the fact's names, values unparsed."""
     return S.order_header_columns(_raw(spark, folder, RAW_ORDERS))
 
 
 def parse_items_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order row: whether its items are a JSON array, its length, and how many leading elements are objects."""
     orders = S.parse_items(S.order_header_columns(_raw(spark, folder, RAW_ORDERS)))
     return orders.select("order_id", "src_file", "src_row", "is_array", "n_elements", "n_objects")
 
@@ -320,33 +340,39 @@ def explode_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def item_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven typed item fields of every item line, defaults applied to absent keys."""
     return _all_lines(spark, folder).select(
         "src_file", "src_row", "item_pos", "product_id", "product_name", "product_sku", "quantity",
         "sale_price", "promo_price", "cost_price")
 
 
 def parse_decimal_comma(spark: SparkSession, folder: str) -> DataFrame:
+    """Order amounts and weight parsed from decimal-comma text into exact decimals."""
     rows = S.order_header_columns(_raw(spark, folder, RAW_ORDERS))
     return rows.select("src_file", "src_row", *[parse_decimal_comma_of(F.col(c)).alias(c) for c in ORDER_AMOUNTS])
 
 
 def parse_order_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Order creation times parsed day first into UTC, with a flag for unparsable text."""
     rows = distinct_rows(_raw(spark, folder, RAW_ORDERS).select("pedido_data_criacao", *SOURCE_POSITION))
     rows = with_order_timestamp(rows, "pedido_data_criacao", "created_at", ok_col="parse_ok")
     return rows.select("src_file", "src_row", "created_at", "parse_ok")
 
 
 def known_product_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Item lines whose product id is in the product dimension."""
     return S.known_product_filter(_all_lines(spark, folder), _product_ids(spark, folder)).select(
         "order_id", "product_id", "src_file", "src_row", "item_pos")
 
 
 def orphan_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Item lines dropped because their product id is null or not in the product dimension."""
     return S.orphan_lines(_all_lines(spark, folder), _product_ids(spark, folder)).select(
         "order_id", "product_id", "src_file", "src_row", "item_pos")
 
 
 def missing_product_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct product ids sold but absent from the product dimension."""
     return S.missing_product_ids(_all_lines(spark, folder), _product_ids(spark, folder))
 
 
@@ -357,23 +383,27 @@ def coerce_stored_timestamps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def net_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fact line: total minus shipping fee, exact in decimals."""
     fact = _fact(spark, folder)
     return fact.select("order_id", "total", "shipping_fee", net_revenue_of(F.col("total"), F.col("shipping_fee"))
                        .alias("net_revenue"), "src_file", "src_row", "item_pos")
 
 
 def exclude_statuses(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact lines without the cancelled and refunded statuses (null status kept)."""
     return R.exclude_statuses(_fact(spark, folder)).select(
         "order_id", "status", "product_id", "quantity", "created_at", "src_file", "src_row", "item_pos")
 
 
 def orders_from_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per order number: its first remaining line in source order."""
     lines = R.exclude_statuses(_fact(spark, folder)).select(
         "order_id", "product_id", "created_at", "src_file", "src_row", "item_pos")
     return R.orders_from_lines(lines)
 
 
 def surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse's generated sale id: 1-based position of each line in source order."""
     keys = _fact(spark, folder).select("src_file", "src_row", "item_pos")
     return number_rows(keys, ["src_file", "src_row", "item_pos"], "sale_id")
 
@@ -386,23 +416,28 @@ def _fact_with_ids(spark, folder) -> DataFrame:
 
 
 def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Primary-key violations: null or repeated tax id, product id or sale id."""
     return Q.check_primary_key(_dim_customer(spark, folder), _dim_product(spark, folder),
                                _fact_with_ids(spark, folder))
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Unique-key violations: repeated SKU, repeated (order number, product id)."""
     return Q.check_unique(_dim_product(spark, folder), _fact(spark, folder))
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Null counts of the six required columns."""
     return Q.check_not_null(_dim_customer(spark, folder), _dim_product(spark, folder), _fact(spark, folder))
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales lines whose customer tax id or product id has no dimension row."""
     return Q.check_foreign_keys(_fact(spark, folder), _dim_customer(spark, folder), _dim_product(spark, folder))
 
 
 def check_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Values that do not fit the declared types: over-long codes and unparsable present values."""
     return Q.check_types(**_checked_inputs(spark, folder))
 
 
@@ -436,27 +471,33 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reporting_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The order-level base of the reports: first non-cancelled line per order, trailing twelve months."""
     return _orders(spark, folder)
 
 
 def trailing_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders created at or after the report date minus twelve calendar months."""
     lines = R.exclude_statuses(_fact(spark, folder)).select("order_id", "created_at", *S.LINE_KEY)
     return R.trailing_months(R.orders_from_lines(lines), AS_OF).select("order_id", "created_at")
 
 
 def calendar_month_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Reporting orders created in the report date's calendar month."""
     return R.calendar_month_filter(_orders(spark, folder), AS_OF.year, AS_OF.month).select("order_id", "created_at")
 
 
 def month_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reporting order's creation month as yyyy/MM."""
     return _orders(spark, folder).select("order_id", month_label_of(F.col("created_at")).alias("month"))
 
 
 def day_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reporting order's creation day as dd/MM/yyyy."""
     return _orders(spark, folder).select("order_id", day_label_of(F.col("created_at")).alias("day"))
 
 
 def normalize_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reporting order's payment method with the legacy name merged into its current name."""
     return R.normalize_payment(_orders(spark, folder)).select("order_id", "payment_method")
 
 
@@ -466,83 +507,103 @@ def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, orders, average ticket and units for every month, with changes against the month before."""
     return R.kpi_history(_fact(spark, folder))
 
 
 def month_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Net revenue of this month and last month."""
     return R.month_revenue(_orders(spark, folder), AS_OF)
 
 
 def month_order_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders of this month and last month."""
     return R.month_order_count(_orders(spark, folder), AS_OF)
 
 
 def month_avg_ticket(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per order of this month and last month."""
     return R.month_avg_ticket(_orders(spark, folder), AS_OF)
 
 
 def month_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Units sold this month and last month over every non-cancelled line."""
     return R.month_units(_fact(spark, folder), AS_OF)
 
 
 def revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Net revenue per month over the trailing twelve months."""
     return R.revenue_by_month(_orders(spark, folder))
 
 
 def pct_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue with the preceding calendar month's revenue and the percentage change."""
     return R.monthly_revenue_change(_orders(spark, folder))
 
 
 def revenue_by_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """This month's net revenue per payment method."""
     return R.revenue_by_payment(_orders(spark, folder), AS_OF)
 
 
 def product_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """This month's orders per product name of each order's first line."""
     return R.product_frequency(_orders(spark, folder), AS_OF)
 
 
 def shipping_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """This month's orders per shipping method."""
     return R.shipping_mix(_orders(spark, folder), AS_OF)
 
 
 def customer_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer over twelve months: name, phone, total spent, orders, average ticket, shown last purchase."""
     return R.customer_summary(_orders(spark, folder))
 
 
 def customer_last_purchase_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer summary with the latest order day as last purchase."""
     return R.customer_summary(_orders(spark, folder), last_purchase="latest")
 
 
 def format_brl(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers' total spent and average ticket as Brazilian reais text."""
     return R.format_customer_money(R.customer_summary(_orders(spark, folder)))
 
 
 def customer_report_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The displayed customer table: formatted money, no tax id or phone."""
     return R.customer_report_columns(R.customer_summary(_orders(spark, folder)))
 
 
 def sales_goal(spark: SparkSession, folder: str) -> DataFrame:
+    """This month's revenue as a percentage of the monthly goal, the gap and the gauge band."""
     return R.sales_goal(_orders(spark, folder), AS_OF)
 
 
 def category_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment revenue shares and shipping order shares of this month, in percent."""
     orders = _orders(spark, folder)
     return R.category_share(R.revenue_by_payment(orders, AS_OF), R.shipping_mix(orders, AS_OF))
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five product names with the most orders this month."""
     return R.top_products(R.product_frequency(_orders(spark, folder), AS_OF))
 
 
 def top_products_by_units(spark: SparkSession, folder: str) -> DataFrame:
+    """The five product names with the most units sold this month."""
     return R.top_products_by_units(_fact(spark, folder), AS_OF)
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten customers who spent the most over twelve months, money formatted."""
     return R.top_customers(R.customer_summary(_orders(spark, folder)))
 
 
 def sort_by_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Age bands and shipping methods ranked by their counts, largest first."""
     return R.sort_by_count(R.age_band_counts(_dim_customer(spark, folder), AS_OF),
                            R.shipping_mix(_orders(spark, folder), AS_OF))
 
