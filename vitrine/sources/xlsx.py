@@ -140,8 +140,8 @@ def read_workbooks(spark: SparkSession, path: str, columns: Sequence[str], glob:
                     chunk["src_row"] = chunk["src_row"].astype("int32")
                     yield chunk
 
+    # The binaryFile source packs files into partitions of at most spark.sql.files.maxPartitionBytes
+    # (a larger workbook gets a partition of its own), which bounds the archives one task holds.
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    # One workbook per Arrow batch keeps a task's memory to a single archive.
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
     return files.mapInPandas(decode, schema)
