@@ -1,8 +1,8 @@
 """Incremental ingest of order export files into the sales fact.
 
 Every source row (src_file, src_row) is applied at most once: a ledger of applied rows, partitioned
-by file name, is anti-joined with each batch (the join on the partition column lets Spark prune the
-ledger to the batch's files), so a file delivered twice or a row already loaded adds nothing. Rows
+by file name, is anti-joined with each batch after pruning it to the batch's export files, so a
+file delivered twice or a row already loaded adds nothing, and a batch never reads the whole ledger. Rows
 with old creation dates are applied like any other. Lines go to the fact, rows that cannot be
 fully loaded to the reject table, exactly as the batch cleaning job builds them.
 """
@@ -36,7 +36,10 @@ def apply_order_batch(batch: DataFrame, batch_id: int, product_ids: DataFrame, o
     rows = distinct_rows(batch)
     ledger = _existing(spark, f"{out_dir}/applied")
     if ledger is not None:
-        earlier = ledger.where(F.col(BATCH) < batch_id).select(*SOURCE_POSITION)
+        # Only the ledger folders of this batch's export files can hold its rows: listing the
+        # batch's file names (one per export file) prunes the read to those folders.
+        files = [r[0] for r in rows.select("src_file").distinct().collect()]
+        earlier = ledger.where((F.col(BATCH) < batch_id) & F.col("src_file").isin(files)).select(*SOURCE_POSITION)
         rows = rows.join(earlier, list(SOURCE_POSITION), "left_anti")
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
