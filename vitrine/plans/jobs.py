@@ -331,11 +331,11 @@ def parse_items_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def explode_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Items of every row whose payload is a JSON array (the date is not considered here)."""
+    """Items of every row whose payload is a JSON array (the date is not considered here): one row
+    per leading object element, with its zero-based position."""
     orders = S.parse_items(S.order_header_columns(_raw(spark, folder, RAW_ORDERS)))
-    arrays = orders.where("is_array")
-    return arrays.select("order_id", "src_file", "src_row", F.posexplode(
-        F.slice("items", 1, F.col("n_objects"))).alias("item_pos", "item")).select(
+    items = F.when(F.col("is_array"), F.slice("items", 1, F.col("n_objects")))
+    return orders.select("order_id", "src_file", "src_row", F.posexplode(items).alias("item_pos", "item")).select(
         "order_id", "src_file", "src_row", F.col("item_pos").cast("int"))
 
 
