@@ -58,7 +58,9 @@ def number_rows(df: DataFrame, order: Sequence[str], column: str = "row_id") ->
     Rows are range-partitioned and sorted on ``order``; ``monotonically_increasing_id`` then holds
     (partition, index in partition). Per-partition counts are small (one row per partition), so the
     running offsets are computed on them and broadcast back. The range shuffle is planned once and
-    reused by both branches, so numbering does not depend on how the input was split.
+    reused by both branches, so numbering does not depend on how the input was split. Range
+    partitioning samples its input in a separate pass, so an input that is costly to compute
+    should be saved first (``vitrine.session.materialize``).
     """
     # An explicit partition count keeps adaptive execution from coalescing the range partitions
     # differently for the two readers of the shuffle.

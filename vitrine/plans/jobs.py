@@ -33,7 +33,7 @@ from vitrine.plans import transform as T
 from vitrine.schema import (
     ORDER_AMOUNTS, RAW_COLUMNS, RAW_CUSTOMERS, RAW_ORDERS, RAW_PRODUCTS, SOURCE_POSITION, raw_schema, raw_text_schema,
 )
-from vitrine.session import use_utc, work_path
+from vitrine.session import materialize, use_utc, work_path
 from vitrine.sources import processed as PW
 from vitrine.sources import staging as ST
 from vitrine.sources.exports import distinct_rows, read_export
@@ -403,16 +403,20 @@ def orders_from_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
-    """The warehouse's generated sale id: 1-based position of each line in source order."""
-    keys = _fact(spark, folder).select("src_file", "src_row", "item_pos")
-    return number_rows(keys, ["src_file", "src_row", "item_pos"], "sale_id")
+    """The warehouse's generated sale id: 1-based position of each line in source order.
+
+    The line keys are saved first, so the numbering's sampling pass does not parse the export again.
+    """
+    keys = materialize(_fact(spark, folder).select(*S.LINE_KEY), work_path(spark, "surrogate_key", folder, "keys"))
+    return number_rows(keys, S.LINE_KEY, "sale_id")
 
 
 # --- checks ------------------------------------------------------------------------------------
 
 
 def _fact_with_ids(spark, folder) -> DataFrame:
-    return L.number_sales(_fact(spark, folder))
+    fact = materialize(_fact(spark, folder), work_path(spark, "numbered_fact", folder, "fact"))
+    return L.number_sales(fact)
 
 
 def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:

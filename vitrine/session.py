@@ -51,3 +51,14 @@ def build_session(master: str = "local[8]", app: str = "vitrine", **conf: str) -
     for k, v in conf.items():
         builder = builder.config(k.replace("__", "."), v)
     return builder.getOrCreate()
+
+
+def materialize(df, path: str):
+    """Write ``df`` to ``path`` (Parquet, replacing what was there) and return it read back.
+
+    Cuts the lineage at a table in the shared work folder: later jobs over it (several actions, a
+    range partitioner's sampling pass) read the saved rows instead of recomputing them, and a lost
+    executor costs a re-read instead of a recomputation.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
