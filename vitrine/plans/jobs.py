@@ -446,19 +446,33 @@ def check_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per check with its violation count; each check's rows are saved beside the summary."""
+    """One row per check with its violation count; each check's rows are saved beside the summary.
+
+    The order export is parsed once: the parsed order rows and all typed item lines (with the
+    source text of every parsed number) are saved to the work folder, and every check reads them.
+    """
     out = work_path(spark, "data_quality", folder)
     ro, ids = _raw(spark, folder, RAW_ORDERS), _product_ids(spark, folder)
-    lines = S.item_lines(ro)
+    prepared = materialize(S.prepared_orders(ro, keep_raw=True), f"{out}/_prepared")
+    lines = S.item_fields(S.explode_items(prepared), keep_raw=True).select(
+        *S.FACT_COLUMNS, *[f"raw_{c}" for c in S.RAW_CHECKED])
+    lines = materialize(lines, f"{out}/_lines")
+    fact_raw = S.known_product_filter(lines, ids)
+    fact = fact_raw.select(*S.FACT_COLUMNS)
+    dim_customer = _dim_customer(spark, folder, keep_source_text=True)
+    dim_product = _dim_product(spark, folder, keep_source_text=True)
+    dims = {"dim_customer": dim_customer.drop("birth_text", "created_text"),
+            "dim_product": dim_product.drop("stock_text")}
     details = {
-        "order_rejects": (order_rejects(spark, folder), None),
-        "orphan_lines": (S.orphan_lines(lines, ids), None),
+        "order_rejects": (S.order_rejects(prepared), None),
+        "orphan_lines": (S.orphan_lines(lines.select(*S.FACT_COLUMNS), ids), None),
         "missing_product_ids": (S.missing_product_ids(lines, ids), None),
-        "primary_key": (check_primary_key(spark, folder), "n_rows"),
-        "unique": (check_unique(spark, folder), "n_rows"),
-        "not_null": (check_not_null(spark, folder), "n_null"),
-        "foreign_keys": (check_foreign_keys(spark, folder), None),
-        "types": (check_types(spark, folder), None),
+        "primary_key": (Q.check_primary_key(dims["dim_customer"], dims["dim_product"], L.number_sales(fact)),
+                        "n_rows"),
+        "unique": (Q.check_unique(dims["dim_product"], fact), "n_rows"),
+        "not_null": (Q.check_not_null(dims["dim_customer"], dims["dim_product"], fact), "n_null"),
+        "foreign_keys": (Q.check_foreign_keys(fact, dims["dim_customer"], dims["dim_product"]), None),
+        "types": (Q.check_types(dim_customer, dim_product, fact_raw), None),
     }
     rows = []
     for name, (df, measure) in details.items():
