@@ -184,13 +184,22 @@ def _checked_inputs(spark, folder):
 
 
 def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the declared checks (reports saved), number the sales and replace the warehouse tables."""
-    processed = _processed(spark, folder)
-    facts = L.number_sales(processed["fact_sales"])
-    counts = L.run_checks(processed["dim_customer"], processed["dim_product"], facts,
-                          report_folder=work_path(spark, "load_checks", folder), **_checked_inputs(spark, folder))
+    """Write the processed tables, run the declared checks (reports saved), number the sales and
+    replace the warehouse tables. The order export is parsed once for all of it."""
+    out = work_path(spark, "load_warehouse", folder)
+    t = _parsed_once(spark, folder, out)
+    processed = work_path(spark, "processed", folder)
+    PW.write_table(t["dim_product"], f"{processed}/dim_product")
+    PW.write_table(t["dim_customer"], f"{processed}/dim_customer")
+    PW.write_fact(t["fact"], f"{processed}/fact_sales")
+    PW.write_table(S.order_rejects(t["prepared"]), f"{processed}/order_rejects")
+    tables = {name: T.read_processed(spark, processed, name) for name in ("dim_customer", "dim_product", "fact_sales")}
+    numbered = L.number_sales(tables["fact_sales"])
+    counts = L.run_checks(tables["dim_customer"], tables["dim_product"], numbered,
+                          t["dim_customer_raw"], t["dim_product_raw"], t["fact_raw"],
+                          report_folder=f"{out}/checks")
     target = _warehouse(spark, folder)
-    L.load_warehouse(processed["dim_customer"], processed["dim_product"], processed["fact_sales"], target, counts)
+    L.load_warehouse(tables["dim_customer"], tables["dim_product"], tables["fact_sales"], target, counts)
     rows = [(name, target.read(spark, name).count()) for name in LOAD_ORDER]
     return spark.createDataFrame(rows, "table string, n_rows long")
 
@@ -445,42 +454,55 @@ def check_types(spark: SparkSession, folder: str) -> DataFrame:
     return Q.check_types(**_checked_inputs(spark, folder))
 
 
-def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per check with its violation count; each check's rows are saved beside the summary.
-
-    The order export is parsed once: the parsed order rows and all typed item lines (with the
-    source text of every parsed number) are saved to the work folder, and every check reads them.
-    """
-    out = work_path(spark, "data_quality", folder)
+def _parsed_once(spark: SparkSession, folder: str, out: str) -> dict[str, DataFrame]:
+    """The export parsed once and saved under ``out``: parsed order rows and all typed item lines
+    with the source text of every parsed number. Everything else derives from these tables."""
     ro, ids = _raw(spark, folder, RAW_ORDERS), _product_ids(spark, folder)
     prepared = materialize(S.prepared_orders(ro, keep_raw=True), f"{out}/_prepared")
     lines = S.item_fields(S.explode_items(prepared), keep_raw=True).select(
         *S.FACT_COLUMNS, *[f"raw_{c}" for c in S.RAW_CHECKED])
     lines = materialize(lines, f"{out}/_lines")
     fact_raw = S.known_product_filter(lines, ids)
-    fact = fact_raw.select(*S.FACT_COLUMNS)
     dim_customer = _dim_customer(spark, folder, keep_source_text=True)
     dim_product = _dim_product(spark, folder, keep_source_text=True)
-    dims = {"dim_customer": dim_customer.drop("birth_text", "created_text"),
-            "dim_product": dim_product.drop("stock_text")}
-    details = {
-        "order_rejects": (S.order_rejects(prepared), None),
-        "orphan_lines": (S.orphan_lines(lines.select(*S.FACT_COLUMNS), ids), None),
-        "missing_product_ids": (S.missing_product_ids(lines, ids), None),
-        "primary_key": (Q.check_primary_key(dims["dim_customer"], dims["dim_product"], L.number_sales(fact)),
-                        "n_rows"),
-        "unique": (Q.check_unique(dims["dim_product"], fact), "n_rows"),
-        "not_null": (Q.check_not_null(dims["dim_customer"], dims["dim_product"], fact), "n_null"),
-        "foreign_keys": (Q.check_foreign_keys(fact, dims["dim_customer"], dims["dim_product"]), None),
-        "types": (Q.check_types(dim_customer, dim_product, fact_raw), None),
+    return {
+        "ids": ids, "prepared": prepared, "lines": lines, "fact_raw": fact_raw,
+        "fact": fact_raw.select(*S.FACT_COLUMNS),
+        "dim_customer_raw": dim_customer, "dim_product_raw": dim_product,
+        "dim_customer": dim_customer.drop("birth_text", "created_text"),
+        "dim_product": dim_product.drop("stock_text"),
     }
+
+
+def _save_counts(spark: SparkSession, details: dict, out: str) -> list[tuple[str, int]]:
     rows = []
     for name, (df, measure) in details.items():
         df.write.mode("overwrite").parquet(f"{out}/{name}")
         saved = spark.read.parquet(f"{out}/{name}")
         n = saved.agg(F.coalesce(F.sum(measure), F.lit(0))).first()[0] if measure else saved.count()
         rows.append((name, int(n)))
-    summary = spark.createDataFrame(rows, "check string, n_violations long")
+    return rows
+
+
+def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per check with its violation count; each check's rows are saved beside the summary.
+
+    The order export is parsed once (``_parsed_once``) and every check reads the saved tables.
+    """
+    out = work_path(spark, "data_quality", folder)
+    t = _parsed_once(spark, folder, out)
+    details = {
+        "order_rejects": (S.order_rejects(t["prepared"]), None),
+        "orphan_lines": (S.orphan_lines(t["lines"].select(*S.FACT_COLUMNS), t["ids"]), None),
+        "missing_product_ids": (S.missing_product_ids(t["lines"], t["ids"]), None),
+        "primary_key": (Q.check_primary_key(t["dim_customer"], t["dim_product"], L.number_sales(t["fact"])),
+                        "n_rows"),
+        "unique": (Q.check_unique(t["dim_product"], t["fact"]), "n_rows"),
+        "not_null": (Q.check_not_null(t["dim_customer"], t["dim_product"], t["fact"]), "n_null"),
+        "foreign_keys": (Q.check_foreign_keys(t["fact"], t["dim_customer"], t["dim_product"]), None),
+        "types": (Q.check_types(t["dim_customer_raw"], t["dim_product_raw"], t["fact_raw"]), None),
+    }
+    summary = spark.createDataFrame(_save_counts(spark, details, out), "check string, n_violations long")
     summary.write.mode("overwrite").parquet(f"{out}/summary")
     return spark.read.parquet(f"{out}/summary")
 
