@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,6 +130,8 @@ def processed_write(spark: SparkSession, folder: str) -> DataFrame:
               "fact_sales": _fact(spark, folder)}
     rows = []
     for name, df in tables.items():
+        # Kept for the comparison after the write, so the export is not parsed a second time.
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
         path = f"{out}/{name}"
         if name == "fact_sales":
             PW.write_fact(df, path)
@@ -137,6 +140,7 @@ def processed_write(spark: SparkSession, folder: str) -> DataFrame:
             PW.write_table(df, path)
             back = spark.read.parquet(path)
         rows.append((name, back.count(), PW.count_differences(df, back)))
+        df.unpersist()
     return spark.createDataFrame(rows, "table string, n_rows long, n_mismatched long")
 
 
