@@ -70,14 +70,25 @@ def check_not_null(dim_customer: DataFrame, dim_product: DataFrame, fact: DataFr
 
 def check_foreign_keys(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Sales lines whose customer tax id or product id has no row in its dimension (null keys are
-    not checked). Anti joins on the key; adaptive execution splits a hot key (a reseller)."""
+    not checked); such lines stay in the fact.
+
+    One pass over the fact: left joins to the distinct keys of each dimension (so no line is
+    multiplied) mark the missing references, and each line emits one row per missing reference.
+    Adaptive execution splits a hot key (a reseller's tax id) in the joins.
+    """
     key = ["src_file", "src_row", "item_pos"]
-    cust = fact.where(F.col("customer_tax_id").isNotNull()).join(
-        dim_customer.select(F.col("tax_id").alias("customer_tax_id")).distinct(), "customer_tax_id", "left_anti")
-    prod = fact.where(F.col("product_id").isNotNull()).join(
-        dim_product.select("product_id").distinct(), "product_id", "left_anti")
-    return cust.select(*key, F.lit("customer").alias("fk"), F.col("customer_tax_id").alias("value")).unionByName(
-        prod.select(*key, F.lit("product").alias("fk"), _as_text(F.col("product_id")).alias("value")))
+    customers = dim_customer.select(F.col("tax_id").alias("customer_tax_id"), F.lit(True).alias("__c")).distinct()
+    products = dim_product.select("product_id", F.lit(True).alias("__p")).distinct()
+    marked = (fact.select(*key, "customer_tax_id", "product_id")
+              .join(customers, "customer_tax_id", "left").join(products, "product_id", "left"))
+    missing = F.array_compact(F.array(
+        F.when(F.col("customer_tax_id").isNotNull() & F.col("__c").isNull(),
+               F.struct(F.lit("customer").alias("fk"), F.col("customer_tax_id").alias("value"))),
+        F.when(F.col("product_id").isNotNull() & F.col("__p").isNull(),
+               F.struct(F.lit("product").alias("fk"), _as_text(F.col("product_id")).alias("value"))),
+    ))
+    rows = marked.select(*key, F.explode(missing).alias("m"))
+    return rows.select(*key, F.col("m.fk").alias("fk"), F.col("m.value").alias("value"))
 
 
 def _present(raw: Column) -> Column:
