@@ -117,6 +117,8 @@ def test_shares_and_ranks(spark, orders):
     shares = {(r.kind, r.value): r.pct for r in R.category_share(pay, ship).collect()}
     assert shares[("payment", "Mercado Pago")] == 100.0 and shares[("payment", "Pix")] == 0.0
     assert shares[("shipping", "Expresso")] == 100.0
+    one_pass = {(r.kind, r.value): (r.amount, r.pct) for r in R.category_share_from_orders(orders, AS_OF).collect()}
+    assert one_pass == {(r.kind, r.value): (r.amount, r.pct) for r in R.category_share(pay, ship).collect()}
     counts = spark.createDataFrame([("a", 3), ("b", 5), ("c", 3)], "age_band string, n_customers long")
     ranked = R.sort_by_count(counts, ship).where("kind = 'age_band'").orderBy("rank").collect()
     assert [(r.value, r.rank) for r in ranked] == [("b", 1), ("a", 2), ("c", 3)]

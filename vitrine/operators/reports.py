@@ -433,6 +433,24 @@ def category_share(payment: DataFrame, shipping: DataFrame) -> DataFrame:
         "pct", F.when(total != 0, F.col("amount").cast("double") * 100.0 / total.cast("double")))
 
 
+def category_share_from_orders(orders: DataFrame, as_of: datetime = DEFAULT_AS_OF,
+                               aliases: Mapping[str, str] = PAYMENT_ALIASES) -> DataFrame:
+    """``category_share`` in one pass over the orders: each order of the month emits a payment row
+    (its net revenue) and a shipping row (one order), and a single aggregation sums both kinds."""
+    month = normalize_payment(this_month(orders, as_of), aliases)
+    pay = F.when(F.col("payment_method").isNotNull(), F.struct(
+        F.lit("payment").alias("kind"), F.col("payment_method").alias("value"),
+        F.col("net_revenue").cast(REVENUE).alias("amount")))
+    ship = F.when(F.col("shipping_method").isNotNull(), F.struct(
+        F.lit("shipping").alias("kind"), F.col("shipping_method").alias("value"),
+        F.lit(1).cast(REVENUE).alias("amount")))
+    rows = month.select(F.explode(F.array_compact(F.array(pay, ship))).alias("r")).select("r.*")
+    sums = rows.groupBy("kind", "value").agg(_zero_sum(F.col("amount")).alias("amount"))
+    total = F.sum("amount").over(Window.partitionBy("kind"))
+    return sums.withColumn(
+        "pct", F.when(total != 0, F.col("amount").cast("double") * 100.0 / total.cast("double")))
+
+
 # --- customers by age -------------------------------------------------------------------------
 
 

@@ -627,8 +627,7 @@ def sales_goal(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_share(spark: SparkSession, folder: str) -> DataFrame:
     """Payment revenue shares and shipping order shares of this month, in percent."""
-    orders = _orders(spark, folder)
-    return R.category_share(R.revenue_by_payment(orders, AS_OF), R.shipping_mix(orders, AS_OF))
+    return R.category_share_from_orders(_orders(spark, folder), AS_OF)
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
