@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.tables import map_batches, saved, text_id
+from vitrine.llm.tables import map_texts, saved, text_id
 from vitrine.llm.words import PUNCTUATION, Words, chunks, lower_ascii, row_grams
 
 #: Words in a fingerprinted gram.
@@ -45,13 +45,13 @@ def winnow(grams: np.ndarray, row: np.ndarray, span: int) -> np.ndarray:
     return chosen
 
 
-def _prints(batch: pa.RecordBatch, window: int, lengths: list[int], slots: np.ndarray | None) -> pa.RecordBatch:
-    """(id, text_id, n_words, prints) per text; of the prints only those whose slot is taken."""
+def _prints(texts: pa.Array, window: int, lengths: list[int], slots: np.ndarray | None) -> list[pa.Array]:
+    """(n_words, prints) per text; of the prints only those whose slot is taken."""
     n_words, counts, columns = [], [], {k: [] for k in ("print", "gram", "at")}
     around: dict[str, list[np.ndarray]] = {"before": [], "after": []}
     sizes: dict[str, list[np.ndarray]] = {"before": [], "after": []}
     reach = window - GRAM
-    for _, data, offsets in chunks(batch.column(2)):
+    for _, data, offsets in chunks(texts):
         words = Words(lower_ascii(data), offsets, PUNCTUATION)
         hashes, rows = words.hashes(), len(offsets) - 1
         length = np.diff(words.first)
@@ -91,21 +91,18 @@ def _prints(batch: pa.RecordBatch, window: int, lengths: list[int], slots: np.nd
               pa.array(np.concatenate(columns["at"]).astype(np.int32)),
               *(lists(sizes[s], pa.array(np.concatenate(around[s]))) for s in ("before", "after"))]
     prints = lists(counts, pa.StructArray.from_arrays(fields, ["print", "gram", "at", "before", "after"]))
-    return pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.concatenate(n_words)), prints],
-                                      ["id", "text_id", "n_words", "prints"])
+    return [pa.array(np.concatenate(n_words)), prints]
 
 
 def _fingerprints(df: DataFrame, id_column: str, text_column: str, window: int, lengths: list[int],
                   slots: np.ndarray | None) -> DataFrame:
-    source = df.select(F.col(id_column).alias("id"), text_id(F.col(text_column)).alias("text_id"),
-                       F.col(text_column).cast("string").alias("text"))
     packed = None if slots is None else np.packbits(slots)
 
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return _prints(batch, window, lengths, None if packed is None else np.unpackbits(packed).view(np.bool_))
+    def run(texts: pa.Array) -> list[pa.Array]:
+        return _prints(texts, window, lengths, None if packed is None else np.unpackbits(packed).view(np.bool_))
 
-    kind = df.schema[id_column].dataType.simpleString()
-    return map_batches(source, run, f"id {kind}, text_id long, n_words long, prints {PRINTS}")
+    keep = {"id": F.col(id_column), "text_id": text_id(F.col(text_column))}
+    return map_texts(df, keep, F.col(text_column), run, f"n_words long, prints {PRINTS}")
 
 
 def _same_run(a: str, b: str) -> Column:

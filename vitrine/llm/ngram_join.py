@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
-from vitrine.llm.tables import map_batches, saved
+from vitrine.llm.tables import map_texts, saved, text_id
 from vitrine.llm.words import Words, chunks, lower_ascii, mix, shingle_sets
 
 #: Shingles verified in one task; a set counts for at least ``LEAST_WEIGHT`` of them.
@@ -43,10 +43,10 @@ def _lists(counts: np.ndarray, values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
-def _sets(batch: pa.RecordBatch, words: int, percent: int, whole: bool) -> pa.RecordBatch:
+def _sets(texts: pa.Array, words: int, percent: int, whole: bool) -> list[pa.Array]:
     """Per text: set size, set id, the shared shingles it needs, and its first (or all) shingles."""
     sizes, ids, needs, counts, values = [], [], [], [], []
-    for _, data, offsets in chunks(batch.column(1)):
+    for _, data, offsets in chunks(texts):
         rows, found = shingle_sets(Words(lower_ascii(data), offsets), words)
         n = np.bincount(rows, minlength=len(offsets) - 1)
         first = np.cumsum(n) - n
@@ -62,17 +62,15 @@ def _sets(batch: pa.RecordBatch, words: int, percent: int, whole: bool) -> pa.Re
         needs.append(1 + _missing(smallest_partner, percent) // 2)
         counts.append(n if whole else np.minimum(n, keep))
         values.append(found)
-    return pa.RecordBatch.from_arrays(
-        [batch.column(0), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(ids).view(np.int64)),
-         pa.array(np.concatenate(needs)), _lists(np.concatenate(counts), np.concatenate(values))],
-        ["id", "n_shingles", "set_id", "need", "shingles"])
+    return [pa.array(np.concatenate(sizes)), pa.array(np.concatenate(ids).view(np.int64)), pa.array(np.concatenate(needs)),
+            _lists(np.concatenate(counts), np.concatenate(values))]
 
 
 def shingle_table(docs: DataFrame, id_column: str, text_column: str, words: int, percent: int, whole: bool) -> DataFrame:
-    """(id, n_shingles, set_id, need, shingles) of each row; shingles in ascending hash order."""
-    source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    return map_batches(source, lambda b: _sets(b, words, percent, whole),
-                       "id long, n_shingles long, set_id long, need long, shingles array<long>")
+    """(id, text_id, n_shingles, set_id, need, shingles) of each row; shingles in ascending hash order."""
+    keep = {"id": F.col(id_column).cast("long"), "text_id": text_id(F.col(text_column))}
+    return map_texts(docs, keep, F.col(text_column), lambda texts: _sets(texts, words, percent, whole),
+                     "n_shingles long, set_id long, need long, shingles array<long>")
 
 
 def _survivors(tables: DataFrame) -> DataFrame:
@@ -168,12 +166,12 @@ def _verify(percent: int, frame: pd.DataFrame) -> pd.DataFrame:
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5,
                     min_percent: int = 80) -> DataFrame:
-    """(id, n_shingles, component_id, n_links) for every row of ``docs``.
+    """(id, text_id, n_shingles, component_id, n_links, group) for every row of ``docs``.
 
     Rows link when the Jaccard similarity of their sets of ``shingle_words``-word shingles (ASCII
     letters in lower case, words between white space) is at least ``min_percent`` / 100.
     ``component_id`` is the smallest id reachable by links, ``n_links`` the number of rows linked
-    directly. A text with fewer words is one shingle; a null or empty text, or one of white space
+    directly. ``group`` names the component also where ids are null. A text with fewer words is one shingle; a null or empty text, or one of white space
     only, has none, links with nothing and keeps its own id. Repeated rows link with each other. A
     null id never names a component unless all its ids are null. Other columns are not read.
     """
@@ -197,12 +195,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     roots = roots.withColumnRenamed("node", "set_id").join(copies.select("set_id", "least_id"), "set_id")
     least = roots.groupBy("root").agg(F.min("least_id").alias("component_id"))
     linked = links.groupBy(F.col("node").alias("set_id")).agg(F.sum("links").alias("links"))
-    named = roots.join(least, "root").join(linked, "set_id").select("set_id", "component_id", "links")
+    named = roots.join(least, "root").join(linked, "set_id").select("set_id", "component_id", "links", "root")
     known = copies.join(named, "set_id", "left").select(
         "set_id", F.coalesce("component_id", "least_id").alias("component_id"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "set_id").alias("group"))
     none = F.col("n_shingles") == 0
-    return tables.select("id", "n_shingles", F.when(~none, F.col("set_id")).alias("set_id")).join(
+    return tables.select("id", "text_id", "n_shingles", F.when(~none, F.col("set_id")).alias("set_id")).join(
         known, "set_id", "left").select(
-        "id", "n_shingles", F.when(none, F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
-        F.when(none, 0).otherwise(F.col("n_links")).cast("long").alias("n_links"))
+        "id", "text_id", "n_shingles", F.when(none, F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.when(none, 0).otherwise(F.col("n_links")).cast("long").alias("n_links"), "group")

@@ -13,10 +13,10 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.tables import map_batches, saved, text_id
+from vitrine.llm.tables import map_texts, saved, text_id
 
 #: Strict kinds, whose matches always count, then loose ones that the classifier decides about.
 STRICT, LOOSE = ("email", "ip", "card", "phone"), ("local_phone", "national_id", "account")
@@ -165,23 +165,16 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     Null and empty texts have none. What is gathered on the driver is a count for each of at most
     ``CODES`` span codes, whatever the size of the corpus.
     """
-    source = docs.select(F.col(id_column).alias("id"), text_id(F.col(text_column)).alias("text_id"),
-                         F.col(text_column).cast("string").alias("text"))
     span = pa.struct([("start", pa.int32()), ("place", pa.int32()), ("end", pa.int32()), ("kind", pa.string()), ("code", pa.int32())])
 
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [find_spans(text.as_py()) for text in batch.column(2)]
-        return pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.list_(span))], ["id", "text_id", "spans"])
+    def run(texts: pa.Array) -> list[pa.Array]:
+        return [pa.array([find_spans(text.as_py()) for text in texts], pa.list_(span))]
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    rows = saved(map_batches(source, run, f"id {kind}, text_id long, spans array<{SPAN}>"), "personal-data")
+    keep = {"id": F.col(id_column), "text_id": text_id(F.col(text_column))}
+    rows = saved(map_texts(docs, keep, F.col(text_column), run, f"spans array<{SPAN}>"), "personal-data")
     seen = rows.select(F.explode("spans.code").alias("code")).groupBy("code").count().toPandas().sort_values("code")
     chance = train_classifier(seen["code"].to_numpy(np.int64), seen["count"].to_numpy(np.float64))
     accepted = seen["code"][chance[seen["code"]] >= least_probability]
     accepted = F.array(*(F.lit(int(c)) for c in accepted)).cast("array<int>")
     return rows.select("id", "text_id", F.filter("spans", lambda s: (s["place"] < len(STRICT)) | F.array_contains(
         accepted, s["code"])).alias("spans"))
-
-
-def count_kind(spans: Column, kind: str) -> Column:
-    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")

@@ -10,12 +10,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.tables import map_batches
+from vitrine.llm.tables import map_texts
 from vitrine.llm.words import Words, chunks, row_grams
 
 #: Training rows taken of each class, and consecutive lines taken of each document.
@@ -176,42 +175,35 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_column: str = "do
                         label_column: str = "quality", per_class: int = SAMPLE_PER_CLASS) -> LineField:
     """Fit the field on at most ``per_class`` labelled documents of each class.
 
-    Of each document up to ``SAMPLE_LINES`` consecutive lines are used, from a place drawn by its id,
+    Of each document up to ``SAMPLE_LINES`` consecutive lines are used, from a varying place,
     so what reaches the driver is bounded. Rows with a null id, label or text teach nothing; without
     any labelled row every line is as likely good as bad.
     """
     chosen = sample_per_class(labels, id_column, F.col(label_column), per_class)
-    source = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).join(
-        F.broadcast(chosen), F.col("id") == F.col("label_id")).select("id", "good", "text")
+    source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(
+        F.broadcast(chosen), F.col("id") == F.col("label_id"))
 
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        lines = line_features(batch.column(2))
-        first = np.searchsorted(lines.row, np.arange(batch.num_rows))
+    def sample(texts: pa.Array) -> list[pa.Array]:
+        lines, rows = line_features(texts), np.arange(len(texts))
+        first = np.searchsorted(lines.row, rows)
         length = np.diff(np.append(first, len(lines.row)))
-        start = np.arange(batch.num_rows) * 7919 % np.maximum(1, length - SAMPLE_LINES + 1)
+        start = rows * 7919 % np.maximum(1, length - SAMPLE_LINES + 1)
         place = np.arange(len(lines.row)) - first[lines.row] - start[lines.row]
         keep = (place >= 0) & (place < SAMPLE_LINES)
-        take = pa.array(lines.row[keep])
-        return pa.RecordBatch.from_arrays(
-            [batch.column(0).take(take), batch.column(1).take(take), pa.array(place[keep]),
-             pa.array(list(lines.features[keep]), pa.list_(pa.float32()))], ["id", "good", "place", "features"])
+        sizes = np.bincount(lines.row[keep], minlength=len(rows)) * LINE_FEATURES
+        offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
+        return [pa.ListArray.from_arrays(offsets, pa.array(lines.features[keep].ravel()))]
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    frame: pd.DataFrame = map_batches(source, run, f"id {kind}, good boolean, place long, features array<float>").toPandas()
+    frame = map_texts(source, {"id": F.col("id"), "good": F.col("good")}, F.col("text"), sample, "features array<float>").toPandas()
+    frame = frame[frame["features"].str.len() > 0].sort_values("id").drop_duplicates("id")
     if frame.empty:
         return LineField(np.zeros(3 * LINE_FEATURES), np.zeros(2))
-    frame = frame.sort_values(["id", "place"], kind="stable").drop_duplicates(["id", "place"])
-    return fit_line_field(pd.factorize(frame["id"])[0], np.stack(frame["features"].to_numpy()), frame["good"].to_numpy(np.bool_))
+    features = [np.reshape(f, (-1, LINE_FEATURES)) for f in frame["features"]]
+    row = np.repeat(np.arange(len(frame)), [len(f) for f in features])
+    return fit_line_field(row, np.concatenate(features), frame["good"].to_numpy(np.bool_)[row])
 
 
-def score_quality(docs: DataFrame, model: LineField, keep: dict[str, Column], text: Column) -> DataFrame:
-    """The columns ``keep`` (by new name) and ``score``, the quality of ``text`` from 0 to 1, per row."""
-    source = docs.select(*(c.alias(k) for k, c in keep.items()), text.cast("string").alias("text"))
-    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields[:-1]]
-    names = [*keep, "score"]
-
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(model.scores(batch.column(batch.num_columns - 1)))],
-                                          names)
-
-    return map_batches(source, run, ", ".join([*kinds, "score double"]))
+def score_quality(docs: DataFrame, model: LineField, keep: dict[str, Column], text: Column,
+                  name: str = "score") -> DataFrame:
+    """The columns ``keep`` (by new name) and the column ``name``, the quality of ``text`` from 0 to 1, per row."""
+    return map_texts(docs, keep, text, lambda texts: [pa.array(model.scores(texts))], f"`{name}` double")

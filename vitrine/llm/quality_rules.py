@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.tables import map_batches, saved
+from vitrine.llm.tables import map_texts, saved
 from vitrine.llm.words import SPACES, Words, chunks, range_hashes, row_grams
 
 SYMBOLS = b"#*$%&|<>"
@@ -29,7 +29,7 @@ FEATURES = {
 }
 #: Least standard deviation of each feature: where nearly all documents of a group agree exactly,
 #: small differences (one repeated licence line, a few symbols) are no outliers.
-LEAST_SPREAD = (1.0, 0.08, 0.05, 0.12, 0.12)
+LEAST_SPREAD = (1.0, 0.08, 0.05, 0.2, 0.12)
 #: Share of a group's rows that the estimates rest on, and the squared distance that share of a
 #: five-dimensional normal distribution stays within.
 CENTRAL, CENTRAL_DISTANCE = 0.75, 6.626
@@ -48,11 +48,12 @@ def _repeats(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return earlier, any_equal
 
 
-def _statistics(batch: pa.RecordBatch) -> pa.RecordBatch:
+def _statistics(texts: pa.Array) -> list[pa.Array]:
+    """The columns of ``STATISTICS`` for each text."""
     columns: list[list[np.ndarray]] = [[] for _ in range(6)]
     symbol = np.zeros(256, np.bool_)
     symbol[list(SYMBOLS)] = True
-    for _, data, offsets in chunks(batch.column(batch.num_columns - 1)):
+    for _, data, offsets in chunks(texts):
         rows = len(offsets) - 1
         words = Words(data, offsets, SPACES)
         sums = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
@@ -80,8 +81,7 @@ def _statistics(batch: pa.RecordBatch) -> pa.RecordBatch:
                 np.bincount(line_row[earlier], minlength=rows), np.bincount(words.row[covered], minlength=rows),
                 np.bincount(line_row, minlength=rows)), strict=True):
             column.append(values.astype(np.int64))
-    return pa.RecordBatch.from_arrays([*batch.columns[:-1], *(pa.array(np.concatenate(c)) for c in columns)],
-                                      [*batch.schema.names[:-1], *STATISTICS])
+    return [pa.array(np.concatenate(c)) for c in columns]
 
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
@@ -89,9 +89,7 @@ STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 
 def text_statistics(docs: DataFrame, keep: dict[str, Column], text: Column) -> DataFrame:
     """The columns ``keep`` (by new name) and the counts of each text; a null text has none of anything."""
-    source = docs.select(*(c.alias(k) for k, c in keep.items()), text.cast("string").alias("text"))
-    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields[:-1]]
-    return map_batches(source, _statistics, ", ".join([*kinds, *(f"{c} long" for c in STATISTICS)]))
+    return map_texts(docs, keep, text, _statistics, ", ".join(f"{c} long" for c in STATISTICS))
 
 
 def _distance(size: int) -> Column:
@@ -141,7 +139,7 @@ def robust_distances(rows: DataFrame, features: list[str], steps: int = 3) -> Da
 
 def quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang",
                   source_column: str = "source", least_words: int = 50, most_repeated_percent: int = 50,
-                  most_distance: float = 60.0) -> DataFrame:
+                  most_distance: float = 45.0) -> DataFrame:
     """(id, the counts of ``STATISTICS``, base_failed, distance, kept) for every row of ``docs``.
 
     ``base_failed``: fewer than ``least_words`` words, or more than ``most_repeated_percent`` % of

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
 #: Rows in one Arrow batch unless the session sets its own number: documents are large rows.
@@ -35,18 +36,27 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``function`` to each Arrow batch of ``df``; batches stay small as texts are long."""
-    spark = df.sparkSession
+def map_texts(docs: DataFrame, keep: dict[str, Column], text: Column, function: Callable[[pa.Array], list[pa.Array]],
+              added: str) -> DataFrame:
+    """The columns ``keep`` (by new name) and those that ``function`` computes from each batch of texts.
+
+    ``added`` declares the computed columns. Batches have few rows, as texts can be long.
+    """
+    spark = docs.sparkSession
     if spark.conf.get(BATCH_CONF, "10000") == "10000":
         spark.conf.set(BATCH_CONF, str(BATCH_ROWS))
+    unused = max([*keep, ""], key=len) + "text"
+    source = docs.select(*(c.alias(k) for k, c in keep.items()), text.cast("string").alias(unused))
+    kept = T.StructType(source.schema.fields[:-1])
+    schema = T.StructType(kept.fields + T.StructType.fromDDL(added).fields)
+    names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield function(batch)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *function(batch.column(batch.num_columns - 1))], names)
 
-    return df.mapInArrow(run, schema)
+    return source.mapInArrow(run, schema)
 
 
 def text_id(text: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vitrine.llm.tables import map_batches
+from vitrine.llm.tables import map_texts
 
 #: How a byte-level tokenizer splits a text into pieces.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -85,16 +85,12 @@ def token_counts(docs: DataFrame, tokenizer_file: str, keep: dict[str, Column],
         definition = file.read()
     known = docs.sparkSession.sparkContext.broadcast((definition, whole_tokens(Tokenizer.from_str(definition))))
     text = F.coalesce(text.cast("string"), F.lit(""))
-    source = docs.select(*(c.alias(k) for k, c in keep.items()), F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
-    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields[:-1]]
-    names = [*keep, "n_bytes", "n_tokens"]
 
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def count(texts: pa.Array) -> list[pa.Array]:
         counter = _counter(known)
-        counts = [counter.count(text) for text in batch.column(batch.num_columns - 1).to_pylist()]
-        return pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(counts, pa.int64())], names)
+        return [pa.array((counter.count(t) for t in texts.to_pylist()), pa.int64())]
 
-    return map_batches(source, run, ", ".join([*kinds, "n_tokens long"]))
+    return map_texts(docs, keep | {"n_bytes": F.octet_length(text).cast("long")}, text, count, "n_tokens long")
 
 
 def _counter(known) -> TokenCounter:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.quality_model import sample_per_class
-from vitrine.llm.tables import map_batches, saved
+from vitrine.llm.tables import map_texts, saved
 from vitrine.llm.words import PUNCTUATION, Words, chunks, lower_ascii
 
 #: Training documents of each class and words with a weight of their own.
@@ -102,18 +102,16 @@ def train_severity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     null id, label or text teach nothing; without toxic rows every text has severity near 0.
     """
     chosen = sample_per_class(labels, id_column, F.col(label_column), per_class)
-    source = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).join(
-        F.broadcast(chosen), F.col("id") == F.col("label_id")).select("id", F.col("good").alias("toxic"), "text")
-
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        row, word = _distinct_words(batch.column(2))
-        offsets = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
-        return pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.ListArray.from_arrays(pa.array(offsets), pa.array(word.view(np.int64)))],
-            ["id", "toxic", "words"])
-
-    kind = docs.schema[id_column].dataType.simpleString()
-    texts = saved(map_batches(source, run, f"id {kind}, toxic boolean, words array<long>").dropDuplicates(["id"]), "labelled")
+    source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(
+        F.broadcast(chosen), F.col("id") == F.col("label_id"))
+
+    def words(texts: pa.Array) -> list[pa.Array]:
+        row, word = _distinct_words(texts)
+        offsets = np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32)
+        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(word.view(np.int64)))]
+
+    keep = {"id": F.col("id"), "toxic": F.col("good")}
+    texts = saved(map_texts(source, keep, F.col("text"), words, "words array<long>").dropDuplicates(["id"]), "labelled")
     sizes = dict(texts.groupBy("toxic").count().collect())
     toxic, other = sizes.get(True, 0), sizes.get(False, 0)
     if not toxic or not other:
@@ -138,13 +136,10 @@ def train_severity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
 def score_severity(docs: DataFrame, model: SeverityModel, keep: dict[str, Column], text: Column) -> DataFrame:
     """The columns ``keep``, then ``severity`` (expected grade), ``grade`` (likeliest to be reached) and
     ``toxic`` (grade above 0) of ``text``. Null and empty texts have no words and score lowest."""
-    source = docs.select(*(c.alias(k) for k, c in keep.items()), text.cast("string").alias("text"))
-    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields[:-1]]
-    names = [*keep, "severity", "grade", "toxic"]
 
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        above = model.exceeds(batch.column(batch.num_columns - 1))
+    def score(texts: pa.Array) -> list[pa.Array]:
+        above = model.exceeds(texts)
         grade = (above >= 0.5).sum(1)
-        return pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(above.sum(1)), pa.array(grade), pa.array(grade > 0)], names)
+        return [pa.array(above.sum(1)), pa.array(grade), pa.array(grade > 0)]
 
-    return map_batches(source, run, ", ".join([*kinds, "severity double, grade long, toxic boolean"]))
+    return map_texts(docs, keep, text, score, "severity double, grade long, toxic boolean")
