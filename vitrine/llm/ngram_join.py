@@ -4,9 +4,10 @@ Two documents are linked when the Jaccard similarity of their shingle sets reach
 any global order of shingles, similar sets must share shingles near their beginning, so each order
 gives a filter, and a pair has to pass all of them before its sets are compared:
 
-1. *Hash order, all documents.* Of a set of n shingles at most d = n - ceil(t n) are missing from a
-   similar set, so of its first d + l shingles at least l also begin another document's set. Sets
-   that fail this are dropped; only these beginnings are shuffled.
+1. *Two hash orders.* Of a set of n shingles at most d = n - ceil(t n) are missing from a similar
+   set, so of its first d + l shingles at least l also begin another document's set. Sets that fail
+   this are dropped, in the first order among all documents and in the second among the rest; only
+   these beginnings are shuffled.
 2. *Rare-first order, surviving sets.* Sets that share a shingle among their first d + 1, rarest
    first, meet in one candidate group. Common passages come last in this order and join nothing.
 
@@ -44,8 +45,12 @@ def _lists(counts: np.ndarray, values: np.ndarray) -> pa.Array:
 
 
 def _sets(texts: pa.Array, words: int, percent: int, whole: bool) -> list[pa.Array]:
-    """Per text: set size, set id, the shared shingles it needs, and its first (or all) shingles."""
-    sizes, ids, needs, counts, values = [], [], [], [], []
+    """Per text: set size, set id, the shared shingles it needs, and how its set begins.
+
+    That is in ascending order of the hashes, or if the ``whole`` set is asked for as well, in an
+    order that is independent of it.
+    """
+    sizes, ids, needs, counts, values, sets = [], [], [], [], [], []
     for _, data, offsets in chunks(texts):
         rows, found = shingle_sets(Words(lower_ascii(data), offsets), words)
         n = np.bincount(rows, minlength=len(offsets) - 1)
@@ -55,44 +60,49 @@ def _sets(texts: pa.Array, words: int, percent: int, whole: bool) -> list[pa.Arr
             own[n > 0] = np.add.reduceat(mix(found ^ np.uint64(0xA5A5)), first[n > 0])
         keep = _missing(n, percent) + 1 + _missing(n, percent) // 2
         smallest_partner = -(-n * percent // 100)
-        if not whole:
-            found = found[np.arange(len(rows)) - first[rows] < keep[rows]]
+        if whole:
+            sets.append(found)
+            found = found[np.lexsort((mix(found ^ np.uint64(0x5A5A)), rows))]
+        found = found[np.arange(len(rows)) - first[rows] < keep[rows]]
         sizes.append(n)
         ids.append(mix(own + n.astype(np.uint64)))
         needs.append(1 + _missing(smallest_partner, percent) // 2)
-        counts.append(n if whole else np.minimum(n, keep))
+        counts.append(np.minimum(n, keep))
         values.append(found)
     return [pa.array(np.concatenate(sizes)), pa.array(np.concatenate(ids).view(np.int64)), pa.array(np.concatenate(needs)),
-            _lists(np.concatenate(counts), np.concatenate(values))]
+            _lists(np.concatenate(counts), np.concatenate(values)),
+            *([_lists(np.concatenate(sizes), np.concatenate(sets))] if whole else [])]
 
 
 def shingle_table(docs: DataFrame, id_column: str, text_column: str, words: int, percent: int, whole: bool) -> DataFrame:
-    """(id, text_id, n_shingles, set_id, need, shingles) of each row; shingles in ascending hash order."""
+    """(id, text_id, n_shingles, set_id, need, beginning) of each row, and its ``shingles`` if ``whole``."""
     keep = {"id": F.col(id_column).cast("long"), "text_id": text_id(F.col(text_column))}
     return map_texts(docs, keep, F.col(text_column), lambda texts: _sets(texts, words, percent, whole),
-                     "n_shingles long, set_id long, need long, shingles array<long>")
+                     "n_shingles long, set_id long, need long, beginning array<long>" + ", shingles array<long>" * whole)
 
 
-def _survivors(tables: DataFrame) -> DataFrame:
-    """Sets whose beginning in hash order shares enough shingles with others, with one document's id."""
-    sets = saved(tables.where("n_shingles > 0").groupBy("set_id")
-                 .agg(F.min("id").alias("id"), F.max("need").alias("need"), F.first("shingles").alias("shingles")), "sets")
-    begin = sets.select("set_id", "need", F.explode("shingles").alias("shingle"))
+def _sharing(sets: DataFrame) -> DataFrame:
+    """The ids of ``sets`` whose beginning shares as many shingles with other sets' as it needs."""
+    begin = sets.select("set_id", F.explode("beginning").alias("shingle"))
     shared = begin.groupBy("shingle").count().where("count > 1").select("shingle")
-    return (begin.join(shared, "shingle").groupBy("set_id").agg(F.count("*").alias("n"), F.max("need").alias("need"))
-            .where("n >= need").select("set_id").join(sets.select("set_id", "id"), "set_id"))
+    found = begin.join(shared, "shingle").groupBy("set_id").count()
+    return found.join(sets.select("set_id", "need"), "set_id").where("count >= need").select("set_id")
 
 
 def _groups(sets: DataFrame, percent: int) -> DataFrame:
-    """(node, root): sets connected by shared shingles at their beginning, rarest first."""
+    """(node, root): sets connected by shared shingles at their beginning, rarest first.
+
+    Shingles that no other set has come first and join nothing, so only shared ones are ordered.
+    """
     each = sets.select("set_id", "n_shingles", F.explode("shingles").alias("shingle"))
-    spread = each.groupBy("shingle").agg(F.count("*").alias("n"), F.min("set_id").alias("hub"))
-    rarest = Window.partitionBy("set_id").orderBy("n", "shingle")
-    begin = (each.join(spread.where("n > 1"), "shingle", "left")
-             .select("set_id", "n_shingles", "shingle", F.coalesce("n", F.lit(1)).alias("n"), "hub")
-             .withColumn("at", F.row_number().over(rarest))
-             .where(F.expr(f"at <= n_shingles - ceil(n_shingles * {percent} / 100) + 1")))
-    return connected_components(begin.where("n > 1").select(F.col("set_id").alias("a"), F.col("hub").alias("b")))
+    shared = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    whole, rarest = Window.partitionBy("set_id"), Window.partitionBy("set_id").orderBy("n", "shingle")
+    place = F.col("n_shingles") - F.count("*").over(whole) + F.row_number().over(rarest)
+    begin = saved(each.join(shared, "shingle").withColumn("place", place)
+                  .where(F.expr(f"place <= n_shingles - ceil(n_shingles * {percent} / 100) + 1"))
+                  .select(F.col("set_id").alias("a"), "shingle"), "rarest")
+    hubs = begin.groupBy("shingle").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1")
+    return connected_components(begin.join(hubs, "shingle").select("a", "b"))
 
 
 def _blocks(sets: DataFrame, groups: DataFrame) -> DataFrame:
@@ -176,15 +186,17 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     null id never names a component unless all its ids are null. Other columns are not read.
     """
     tables = saved(shingle_table(docs, id_column, text_column, shingle_words, min_percent, whole=False), "beginnings")
-    passed = saved(_survivors(tables), "survivors")
+    distinct = saved(tables.where("n_shingles > 0").groupBy("set_id").agg(
+        F.min("id").alias("id"), F.max("need").alias("need"), F.first("beginning").alias("beginning")), "distinct")
+    passed = saved(_sharing(distinct).join(distinct.select("set_id", "id"), "set_id"), "passed")
     chosen = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     chosen = chosen.join(passed.select(F.col("id").alias("passed")).distinct(),
                          F.col("id").eqNullSafe(F.col("passed")), "left_semi")
     copies = tables.groupBy("set_id").agg(F.count("*").alias("copies"), F.min("id").alias("least_id"))
-    sets = (shingle_table(chosen, "id", "text", shingle_words, min_percent, whole=True)
-            .join(passed.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
-            .join(copies.select("set_id", "copies"), "set_id"))
-    sets = saved(sets.select("set_id", "n_shingles", "copies", "shingles"), "sets")
+    sets = saved(shingle_table(chosen, "id", "text", shingle_words, min_percent, whole=True)
+                 .join(passed.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]), "candidates")
+    sets = saved(sets.join(saved(_sharing(sets), "passed"), "set_id").join(copies.select("set_id", "copies"), "set_id")
+                 .select("set_id", "n_shingles", "copies", "shingles"), "sets")
     units = _blocks(sets, _groups(sets, min_percent))
 
     def verify(unit: pd.DataFrame) -> pd.DataFrame:
