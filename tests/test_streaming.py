@@ -1,8 +1,8 @@
 """Exactly-once application of order batches and merge-on-read upserts (rows made up for the tests)."""
 
 from vitrine.operators.products import product_ids
-from vitrine.streaming.orders import apply_order_batch, ingested_fact, ingested_rejects
-from vitrine.streaming.upserts import current_customers, customer_candidates
+from vitrine.streaming.orders import apply_order_batch, ingested_fact, ingested_rejects, start_order_ingest
+from vitrine.streaming.upserts import current_customers, merge_customers
 
 from tests import builders as B
 
@@ -32,11 +32,30 @@ def test_replayed_and_repeated_batches_add_nothing(spark, tmp_path):
     assert ingested_rejects(spark, out).count() == 1
 
 
+def test_new_checkpoint_keeps_what_was_applied(spark, tmp_path):
+    """Stop, restart, repeated file and new checkpoint with real streams over made-up orders."""
+    ids = product_ids(B.products(spark, [{"id": 1, "sku": "A"}]))
+    out, incoming = str(tmp_path / "out"), str(tmp_path / "in")
+
+    def deliver_and_run(name: str, row: int, checkpoint: str) -> None:
+        _orders(spark, [{"pedido_numero": row, "items_json": '[{"produto_id":1}]', "src_file": name, "src_row": row}]).coalesce(
+            1).write.mode("append").parquet(incoming)
+        start_order_ingest(spark, incoming, ids, out, str(tmp_path / checkpoint), files_per_trigger=1).awaitTermination()
+
+    deliver_and_run("a.xlsx", 2, "first")
+    deliver_and_run("b.xlsx", 3, "first")
+    deliver_and_run("a.xlsx", 2, "first")
+    deliver_and_run("c.xlsx", 4, "second")
+    rows = sorted((r.src_file, r.src_row) for r in ingested_fact(spark, out).collect())
+    assert rows == [("a.xlsx", 2), ("b.xlsx", 3), ("c.xlsx", 4)]
+
+
 def test_customer_upsert_keeps_latest_whatever_the_order(spark, tmp_path):
     older = B.customers(spark, [{"cpf": "1", "nome": "Old", "data_criacao": "01/01/2020", "src_file": "c2.xlsx"}])
     newer = B.customers(spark, [{"cpf": "1", "nome": "New", "data_criacao": "01/01/2023", "src_file": "c1.xlsx"}])
+    other = B.customers(spark, [{"cpf": "2", "nome": "Other", "data_criacao": "01/01/2021", "src_file": "c3.xlsx"}])
     table = str(tmp_path / "t")
-    for batch_id, batch in enumerate([newer, older, newer]):
-        customer_candidates(batch).write.mode("overwrite").parquet(f"{table}/log/batch_id={batch_id}")
+    for batch in [newer, older, other, newer]:
+        merge_customers(batch, table)
     rows = current_customers(spark, table).collect()
-    assert [(r.tax_id, r.name) for r in rows] == [("1", "New")]
+    assert sorted((r.tax_id, r.name) for r in rows) == [("1", "New"), ("2", "Other")]

@@ -32,7 +32,7 @@ _OFFSET_AT_END = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 SLASH_FOUR_DIGIT_YEAR = rf"^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}{_TIME}{_OFFSET}$"
 DASH_FOUR_DIGIT_YEAR = rf"^[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}{_TIME}{_OFFSET}$"
 ISO_DATE = (
-    rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?:[ T][0-9]{{2}}:[0-9]{{2}}(?::[0-9]{{2}}(?:\.[0-9]{{1,6}})?)?)?{_OFFSET}$"
+    rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?:[ T][0-9]{{2}}:[0-9]{{2}}(?::[0-9]{{2}}(?:\.[0-9]+)?)?)?{_OFFSET}$"
 )
 SLASH_TWO_DIGIT_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}$"
 
@@ -83,15 +83,15 @@ def with_timestamp(df: DataFrame, text_col: str, out_col: str, short_year: bool
         p + "runs", F.regexp_extract_all(F.regexp_replace(s, _OFFSET_AT_END, ""), F.lit("[0-9]+"), 0))
     runs = F.col(p + "runs")
     staged = staged.select(
-        "*", *[F.coalesce(F.try_element_at(runs, F.lit(i + 1)).cast("int"), F.lit(0)).alias(f"{p}r{i}")
+        "*", *[F.coalesce(F.try_element_at(runs, F.lit(i + 1)).try_cast("int"), F.lit(0)).alias(f"{p}r{i}")
                for i in range(6)],
         F.try_element_at(runs, F.lit(7)).alias(p + "frac"),
         _layout(s, short_year).alias(p + "layout"),
     )
     second = F.col(p + "r5")
-    frac = F.col(p + "frac")
-    sec = F.when(frac.isNull(), second.cast("decimal(8,6)")).otherwise(
-        F.concat(second.cast("string"), F.lit("."), frac).cast("decimal(8,6)"))
+    # Digits beyond microseconds are cut off; a number too long for its place is no date or time.
+    frac = F.coalesce(F.substring(F.col(p + "frac"), 1, 6), F.lit("0"))
+    sec = F.concat(second.cast("string"), F.lit("."), frac).try_cast("decimal(8,6)")
     off = F.col(p + "off")
     tz = F.when((off == "") | (off == "Z"), F.lit("UTC")).otherwise(off)
     ts = _timestamp_from_runs(F.col(p + "layout"), lambda i: F.col(f"{p}r{i}"), sec, tz)
@@ -99,42 +99,11 @@ def with_timestamp(df: DataFrame, text_col: str, out_col: str, short_year: bool
     return staged.drop(*[c for c in staged.columns if c.startswith(p)])
 
 
-def parse_timestamp_text(c: Column, short_year: bool = False) -> Column:
-    """Column form of ``with_timestamp`` for single values and small tables."""
-    s = strip_ws(c)
-    offset = F.regexp_extract(s, _OFFSET_AT_END, 1)
-    runs = F.regexp_extract_all(F.regexp_replace(s, _OFFSET_AT_END, ""), F.lit("[0-9]+"), 0)
-
-    def run(i: int) -> Column:
-        return F.coalesce(F.try_element_at(runs, F.lit(i + 1)).cast("int"), F.lit(0))
-
-    fraction = F.try_element_at(runs, F.lit(7))
-    sec = F.when(fraction.isNull(), run(5).cast("decimal(8,6)")).otherwise(
-        F.concat(run(5).cast("string"), F.lit("."), fraction).cast("decimal(8,6)"))
-    tz = F.when((offset == "") | (offset == "Z"), F.lit("UTC")).otherwise(offset)
-    return _timestamp_from_runs(_layout(s, short_year), run, sec, tz)
-
-
-def parse_order_timestamp(c: Column) -> Column:
-    """Order creation time as a UTC timestamp (day first, optional time and offset); null if unparsable."""
-    return parse_timestamp_text(c)
-
-
 def order_timestamp_ok(c: Column, parsed: Column) -> Column:
     """False only for non-blank text that fits no order date form."""
     return c.isNull() | (strip_ws(c) == "") | parsed.isNotNull()
 
 
-def parse_customer_timestamp(c: Column) -> Column:
-    """Customer sign-up time (UTC); the order forms plus a two-digit-year day-first date."""
-    return parse_timestamp_text(c, short_year=True)
-
-
-def parse_customer_date(c: Column) -> Column:
-    """Customer birth date: the UTC date part of ``parse_customer_timestamp``."""
-    return F.to_date(parse_customer_timestamp(c))
-
-
 def with_order_timestamp(df: DataFrame, text_col: str, out_col: str, ok_col: str | None = None) -> DataFrame:
     """Add the parsed order time (and, if ``ok_col`` is given, False for non-blank unparsable text)."""
     out = with_timestamp(df, text_col, out_col)

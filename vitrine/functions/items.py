@@ -2,8 +2,8 @@
 
 ``items_json`` should be a JSON array of item objects. It is parsed once into a VARIANT with
 ``try_parse_json``, which is strict (double quotes only, no missing commas). The text is wrapped
-in one more array before parsing so that trailing text after the array (``[...]xyz``) also fails:
-the wrapper must then hold exactly one element, itself an array.
+in one more array before parsing, followed by an end mark, so that text after the array
+(``[...]xyz``, ``[...]]``) also fails: the wrapper must hold the array, then the mark, and no more.
 
 VARIANT keeps what the cleaning rules need: each element's kind (object or not) can be tested
 without re-parsing, an item object reads into a map whose keys say which fields are present, and a
@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+END_MARK = "end of items"
 
 
 def _call(name: str, *cols: Column | str) -> Column:
@@ -22,13 +23,14 @@ def _call(name: str, *cols: Column | str) -> Column:
 
 
 def parse_wrapped(items_json: Column) -> Column:
-    """VARIANT of ``[items_json]``; null when the text is not valid JSON (or is null)."""
-    return _call("try_parse_json", F.concat(F.lit("["), items_json, F.lit("]")))
+    """VARIANT of ``[items_json, end mark]``; null when the text is not valid JSON (or is null)."""
+    return _call("try_parse_json", F.concat(F.lit("["), items_json, F.lit(f',"{END_MARK}"]')))
 
 
 def items_array(wrapped: Column) -> Column:
     """``array<variant>`` of the item array, or null when the text is not a single JSON array."""
-    only_one = _call("try_variant_get", wrapped, "$[1]").isNull()
+    ended = F.coalesce(_call("try_variant_get", wrapped, "$[1]", "string") == END_MARK, F.lit(False))
+    only_one = ended & _call("try_variant_get", wrapped, "$[2]").isNull()
     arr = _call("try_variant_get", wrapped, "$[0]", "array<variant>")
     return F.when(only_one, arr)
 

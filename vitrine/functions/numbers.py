@@ -31,16 +31,19 @@ def whole_number(d: Column, to_type: str = "bigint") -> Column:
 
 
 PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]{1,18}$"
+ZERO_FRACTION_PATTERN = r"^[+-]?[0-9]+\.?0*$"
+EXPONENT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)[eE][+-]?[0-9]+$"
 
 
 def parse_whole_text(c: Column, to_type: str = "bigint") -> Column:
     """Text such as '123' or '123.0' as a whole number; other text gives null.
 
-    Plain digit strings (the usual case) are cast directly; only other forms ('123.0', '1.2e3')
-    go through an exact decimal and a whole-value test.
+    Digits after a point must all be 0, however many there are. Only text with an exponent ('1.2e3')
+    goes through an exact decimal and a whole-value test.
     """
     return (F.when(c.rlike(PLAIN_INTEGER_PATTERN), c.try_cast(to_type))
-            .otherwise(whole_number(F.when(c.rlike(DECIMAL_TEXT_PATTERN), c.try_cast("decimal(38,10)")), to_type)))
+            .when(c.rlike(ZERO_FRACTION_PATTERN), F.substring_index(c, ".", 1).try_cast(to_type))
+            .when(c.rlike(EXPONENT_PATTERN), whole_number(c.try_cast("decimal(38,18)"), to_type)))
 
 
 def net_revenue(total: Column, shipping_fee: Column) -> Column:

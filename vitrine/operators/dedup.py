@@ -52,28 +52,23 @@ def latest_by(df: DataFrame, keys: Sequence[str], recency: str,
     return keep_one_per_key(df, keys, order, largest=True)
 
 
+#: Source rows numbered in one task.
+ROWS_PER_BLOCK = 1000
+
+
 def number_rows(df: DataFrame, order: Sequence[str], column: str = "row_id") -> DataFrame:
-    """Add a 1-based position in ``order`` (which must be unique) without a single-partition window.
-
-    Rows are range-partitioned and sorted on ``order``; ``monotonically_increasing_id`` then holds
-    (partition, index in partition). Per-partition counts are small (one row per partition), so the
-    running offsets are computed on them and broadcast back. The range shuffle is planned once and
-    reused by both branches, so numbering does not depend on how the input was split. Range
-    partitioning samples its input in a separate pass, so an input that is costly to compute
-    should be saved first (``vitrine.session.materialize``).
+    """Add a 1-based position in ``order``, which must be unique: a name, a row number, then any further columns.
+
+    Rows are counted per block of row numbers, running totals over these few counts give each block's
+    first position, and rows are ranked inside their block. Both steps follow from the rows' own
+    values, so the numbering is the same for any partitioning and any further columns.
     """
-    # An explicit partition count keeps adaptive execution from coalescing the range partitions
-    # differently for the two readers of the shuffle.
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("__mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("__part", F.shiftright("__mid", 33)).withColumn(
-        "__idx", F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1)))
-    counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.select(
-        "__part",
-        (F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))).alias("__off"),
-    ).fillna(0, subset=["__off"])
-    out = tagged.join(F.broadcast(offsets), "__part").withColumn(
-        column, (F.col("__off") + F.col("__idx") + 1).cast("long"))
-    return out.drop("__mid", "__part", "__idx", "__off")
+    name, row, block = order[0], order[1], "__block"
+    placed = df.withColumn(block, F.floor(F.col(row) / ROWS_PER_BLOCK))
+    before = Window.orderBy("__name", "__of").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = placed.groupBy(F.col(name).alias("__name"), F.col(block).alias("__of")).agg(F.count("*").alias("__n")).select(
+        "__name", "__of", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"))
+    rank = F.row_number().over(Window.partitionBy(name, block).orderBy(*order))
+    same = F.col(name).eqNullSafe(F.col("__name")) & F.col(block).eqNullSafe(F.col("__of"))
+    return placed.withColumn("__rank", rank).join(firsts, same).withColumn(
+        column, (F.col("__before") + F.col("__rank")).cast("long")).drop(block, "__name", "__of", "__before", "__rank")

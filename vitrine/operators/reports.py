@@ -99,7 +99,7 @@ def reporting_orders(fact: DataFrame, as_of: datetime = DEFAULT_AS_OF, months: i
 
 def calendar_month_filter(orders: DataFrame, year: int, month: int) -> DataFrame:
     """Orders created in one UTC calendar month (half-open range on the timestamp)."""
-    return orders.where(in_month(F.col("created_at"), datetime(year, month, 15), 0))
+    return orders.where(in_month(F.col("created_at"), to_utc(datetime(year, month, 15)), 0))
 
 
 # --- this month versus last month -------------------------------------------------------------

@@ -34,7 +34,7 @@ from vitrine.plans import transform as T
 from vitrine.schema import (
     ORDER_AMOUNTS, RAW_COLUMNS, RAW_CUSTOMERS, RAW_ORDERS, RAW_PRODUCTS, SOURCE_POSITION, raw_schema, raw_text_schema,
 )
-from vitrine.session import materialize, use_utc, work_path
+from vitrine.session import materialize, set_conventions, work_path
 from vitrine.sources import processed as PW
 from vitrine.sources import staging as ST
 from vitrine.sources.exports import distinct_rows, read_export
@@ -47,7 +47,7 @@ AS_OF = R.DEFAULT_AS_OF
 
 
 def _raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    use_utc(spark)
+    set_conventions(spark)
     return read_export(spark, folder, table)
 
 
@@ -98,10 +98,10 @@ def staging_csv_write(spark: SparkSession, folder: str) -> DataFrame:
     out = work_path(spark, "staging_csv", folder)
     counts = {}
     for table in (RAW_PRODUCTS, RAW_CUSTOMERS, RAW_ORDERS):
-        cols = [*RAW_COLUMNS[table], *SOURCE_POSITION]
+        cols = [*RAW_COLUMNS[table], *SOURCE_POSITION, "exported_at"]
         source = ST.as_text(distinct_rows(_raw(spark, folder, table).select(*cols)))
         ST.write_csv(source, f"{out}/{table}")
-        back = ST.read_csv(spark, f"{out}/{table}", raw_text_schema(table)).select(
+        back = ST.read_csv(spark, f"{out}/{table}", raw_text_schema(table).add("exported_at", "string")).select(
             *[F.col(c).cast("string") for c in cols])
         n = back.count()
         bad = ST.mismatched_rows(source, back, list(SOURCE_POSITION)).count()
@@ -187,9 +187,10 @@ def _checked_inputs(spark, folder):
     }
 
 
-def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the processed tables, run the declared checks (reports saved), number the sales and
-    replace the warehouse tables. The order export is parsed once for all of it."""
+def load_warehouse(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Write the processed tables, number the sales, run the declared checks (reports saved) and
+    replace the warehouse tables. The order export is parsed once for all of it. With ``strict`` any
+    violation raises an error and the warehouse keeps its old tables."""
     out = work_path(spark, "load_warehouse", folder)
     t = _parsed_once(spark, folder, out)
     processed = work_path(spark, "processed", folder)
@@ -198,12 +199,12 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     PW.write_fact(t["fact"], f"{processed}/fact_sales")
     PW.write_table(S.order_rejects(t["prepared"]), f"{processed}/order_rejects")
     tables = {name: T.read_processed(spark, processed, name) for name in ("dim_customer", "dim_product", "fact_sales")}
-    numbered = L.number_sales(tables["fact_sales"])
+    numbered = materialize(L.number_sales(tables["fact_sales"]), f"{out}/numbered_sales")
     counts = L.run_checks(tables["dim_customer"], tables["dim_product"], numbered,
                           t["dim_customer_raw"], t["dim_product_raw"], t["fact_raw"],
                           report_folder=f"{out}/checks")
     target = _warehouse(spark, folder)
-    L.load_warehouse(tables["dim_customer"], tables["dim_product"], tables["fact_sales"], target, counts)
+    L.load_warehouse(tables["dim_customer"], tables["dim_product"], numbered, target, counts, strict)
     rows = [(name, target.read(spark, name).count()) for name in LOAD_ORDER]
     return spark.createDataFrame(rows, "table string, n_rows long")
 
@@ -418,7 +419,7 @@ def orders_from_lines(spark: SparkSession, folder: str) -> DataFrame:
 def surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
     """The warehouse's generated sale id: 1-based position of each line in source order.
 
-    The line keys are saved first, so the numbering's sampling pass does not parse the export again.
+    The line keys are saved first, so that counting and ranking them do not parse the export twice.
     """
     keys = materialize(_fact(spark, folder).select(*S.LINE_KEY), work_path(spark, "surrogate_key", folder, "keys"))
     return number_rows(keys, S.LINE_KEY, "sale_id")

@@ -52,12 +52,12 @@ def run_checks(dim_customer: DataFrame, dim_product: DataFrame, fact_with_ids: D
     return counts
 
 
-def load_warehouse(dim_customer: DataFrame, dim_product: DataFrame, fact: DataFrame, target: WarehouseTarget,
+def load_warehouse(dim_customer: DataFrame, dim_product: DataFrame, fact_with_ids: DataFrame, target: WarehouseTarget,
                    check_counts: dict[str, int], strict: bool = False) -> dict[str, DataFrame]:
-    """Replace the warehouse tables (customers, products, then numbered sales)."""
+    """Replace the warehouse tables (customers, products, then the numbered sales that were checked)."""
     if strict and any(n > 0 for n in check_counts.values()):
         bad = {k: v for k, v in check_counts.items() if v}
         raise ConstraintViolation(f"constraint checks failed, nothing loaded: {bad}")
-    tables = {"dim_customer": dim_customer, "dim_product": dim_product, "fact_sales": number_sales(fact)}
+    tables = {"dim_customer": dim_customer, "dim_product": dim_product, "fact_sales": fact_with_ids}
     replace_tables(tables, target)
     return tables

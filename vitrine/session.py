@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
 WORK_DIR_CONF = "vitrine.work.dir"
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Reports and parsed dates are in UTC; labels are rendered in the session time zone."""
+def set_conventions(spark: SparkSession) -> None:
+    """Reports and parsed dates are in UTC; labels are rendered in the session time zone.
+
+    JSON objects may repeat a key, as the store platform writes them; the last value counts.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
@@ -31,8 +36,11 @@ def work_root(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, job: str, key: str, *parts: str) -> str:
-    """A folder for ``job`` that is stable for one input (``key``, e.g. the input folder)."""
-    tag = hashlib.sha1(key.encode()).hexdigest()[:12]
+    """A new folder for one run of ``job`` over one input (``key``, e.g. the input folder).
+
+    A result is read lazily from what its run wrote, so a later run must not write to the same place.
+    """
+    tag = f"{hashlib.sha1(key.encode()).hexdigest()[:12]}-{uuid.uuid4().hex[:12]}"
     return "/".join([work_root(spark), job, tag, *parts])
 
 
@@ -43,6 +51,7 @@ def build_session(master: str = "local[8]", app: str = "vitrine", **conf: str) -
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrine.schema import SOURCE_POSITION
+from vitrine.schema import SOURCE_POSITION, raw_schema
 
 
 def export_path(folder: str, table: str) -> str:
@@ -19,8 +19,10 @@ def export_path(folder: str, table: str) -> str:
 
 
 def read_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The raw export ``table`` (a Parquet dataset named ``<table>.parquet`` in ``folder``)."""
-    return spark.read.parquet(export_path(folder, table))
+    """The raw export ``table`` (a Parquet dataset named ``<table>.parquet`` in ``folder``), with its
+    columns chosen by name and in their declared types, whatever types the file has."""
+    found = spark.read.parquet(export_path(folder, table))
+    return found.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in raw_schema(table).fields))
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

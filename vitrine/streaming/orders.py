@@ -17,39 +17,36 @@ from pyspark.sql.streaming import StreamingQuery
 from vitrine.operators.sales import FACT_COLUMNS, item_lines_from, known_product_filter, order_rejects, prepared_orders
 from vitrine.schema import RAW_ORDERS, SOURCE_POSITION, raw_schema
 from vitrine.sources.exports import distinct_rows
+from vitrine.streaming.state import checkpoint_run, existing_table
 
-BATCH = "batch_id"
+RUN, BATCH = "run", "batch_id"
 
 
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # nothing written yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
+def apply_order_batch(batch: DataFrame, batch_id: int, product_ids: DataFrame, out_dir: str, run: str = "r0") -> None:
+    """Apply one micro-batch of order export rows.
 
-def apply_order_batch(batch: DataFrame, batch_id: int, product_ids: DataFrame, out_dir: str) -> None:
-    """Apply one micro-batch of order export rows (idempotent for a given ``batch_id``)."""
+    ``run`` names the stream's checkpoint. Output is stored under (run, batch), so a replayed batch
+    replaces its own output only, and a stream with a new checkpoint adds to what others applied.
+    """
     spark = batch.sparkSession
     rows = distinct_rows(batch)
-    ledger = _existing(spark, f"{out_dir}/applied")
+    ledger = existing_table(spark, f"{out_dir}/applied")
     if ledger is not None:
-        # Only the ledger folders of this batch's export files can hold its rows: listing the
-        # batch's file names (one per export file) prunes the read to those folders.
-        files = [r[0] for r in rows.select("src_file").distinct().collect()]
-        earlier = ledger.where((F.col(BATCH) < batch_id) & F.col("src_file").isin(files)).select(*SOURCE_POSITION)
+        # Joining on the batch's file names first prunes the ledger to their folders.
+        earlier = ledger.where(~((F.col(RUN) == run) & (F.col(BATCH) == batch_id))).join(
+            rows.select("src_file").distinct(), "src_file", "left_semi").select(*SOURCE_POSITION)
         rows = rows.join(earlier, list(SOURCE_POSITION), "left_anti")
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    place = f"{RUN}={run}/{BATCH}={batch_id}"
     try:
         prepared = prepared_orders(rows)
         lines = known_product_filter(item_lines_from(prepared), product_ids).select(*FACT_COLUMNS)
-        lines.write.mode("overwrite").parquet(f"{out_dir}/fact_sales/{BATCH}={batch_id}")
-        order_rejects(prepared).write.mode("overwrite").parquet(f"{out_dir}/order_rejects/{BATCH}={batch_id}")
+        # Rebalancing gives few files for a small batch.
+        lines.hint("rebalance").write.mode("overwrite").parquet(f"{out_dir}/fact_sales/{place}")
+        order_rejects(prepared).hint("rebalance").write.mode("overwrite").parquet(f"{out_dir}/order_rejects/{place}")
         # The ledger is written last: a crash before this point replays the batch from scratch.
-        (rows.select(*SOURCE_POSITION).write.mode("overwrite").partitionBy("src_file")
-         .parquet(f"{out_dir}/applied/{BATCH}={batch_id}"))
+        (rows.select(*SOURCE_POSITION).hint("rebalance", "src_file").write.mode("overwrite").partitionBy("src_file")
+         .parquet(f"{out_dir}/applied/{place}"))
     finally:
         rows.unpersist()
 
@@ -64,8 +61,9 @@ def start_order_ingest(spark: SparkSession, source_dir: str, product_ids: DataFr
     """
     stream = (spark.readStream.schema(raw_schema(RAW_ORDERS)).format(source_format)
               .option("maxFilesPerTrigger", files_per_trigger).load(source_dir))
+    run = checkpoint_run(spark, checkpoint_dir)
     writer = stream.writeStream.foreachBatch(
-        lambda df, bid: apply_order_batch(df, bid, product_ids, out_dir)).option(
+        lambda df, bid: apply_order_batch(df, bid, product_ids, out_dir, run)).option(
         "checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -77,4 +75,4 @@ def ingested_fact(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def ingested_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/order_rejects").drop(BATCH)
+    return spark.read.parquet(f"{out_dir}/order_rejects").drop(RUN, BATCH)

@@ -1,10 +1,9 @@
 """Keeping the customer and product dimensions current as export files arrive.
 
-Merge on read: each micro-batch appends, under its own batch folder, the rows that can still win
-for their key (the batch is pre-reduced to one candidate per key), and the current table is a
-"keep one per key" aggregation over that log. The winner rules are orderings on the rows' own
-values, so the result does not depend on the order in which files arrive, on restarts, or on a
-file delivered twice.
+Each micro-batch is reduced to one candidate per key and merged into the table, of which it writes
+the next version. The winner rules are orderings on the rows' own values, so the result does not
+depend on the order in which files arrive, on restarts, or on a file delivered twice. Readers see
+the newest version; older ones may be deleted once no reader uses them.
 """
 
 from __future__ import annotations
@@ -17,8 +16,7 @@ from vitrine.operators.customers import DIM_CUSTOMER_COLUMNS, customer_columns,
 from vitrine.operators.dedup import last_in_source_order
 from vitrine.operators.products import blank_names_to_null, finish_dim_product, parent_products, product_columns
 from vitrine.schema import DIM_PRODUCT_SCHEMA, RAW_CUSTOMERS, RAW_PRODUCTS, raw_schema
-
-BATCH = "batch_id"
+from vitrine.streaming.state import latest_version, merge_into
 
 
 def _start(spark: SparkSession, table: str, source_dir: str, checkpoint_dir: str, apply, files_per_trigger: int,
@@ -38,11 +36,16 @@ def customer_candidates(batch: DataFrame) -> DataFrame:
     return dedup_customers_latest(parse_customer_dates(customer_columns(batch))).select(*DIM_CUSTOMER_COLUMNS)
 
 
+def merge_customers(batch: DataFrame, table_dir: str) -> None:
+    """Merge one micro-batch of customer export rows into the table."""
+    merge_into(table_dir, customer_candidates(batch), lambda rows: dedup_customers_latest(rows).select(*DIM_CUSTOMER_COLUMNS))
+
+
 def start_customer_upsert(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                           files_per_trigger: int = 16, source_format: str = "parquet",
                           available_now: bool = True) -> StreamingQuery:
     def apply(batch: DataFrame, batch_id: int) -> None:
-        customer_candidates(batch).write.mode("overwrite").parquet(f"{table_dir}/log/{BATCH}={batch_id}")
+        merge_customers(batch, table_dir)
 
     return _start(spark, RAW_CUSTOMERS, source_dir, checkpoint_dir, apply, files_per_trigger, source_format,
                   available_now)
@@ -51,8 +54,7 @@ def start_customer_upsert(spark: SparkSession, source_dir: str, table_dir: str,
 def current_customers(spark: SparkSession, table_dir: str) -> DataFrame:
     """The customer table now: one row per tax id, latest sign-up date first (nulls last), then the
     later source position."""
-    log = spark.read.parquet(f"{table_dir}/log").drop(BATCH)
-    return dedup_customers_latest(log).select(*DIM_CUSTOMER_COLUMNS)
+    return latest_version(spark, table_dir)[1].select(*DIM_CUSTOMER_COLUMNS)
 
 
 # --- products: per SKU, the last exported record wins -----------------------------------------
@@ -67,11 +69,16 @@ def product_candidates(batch: DataFrame) -> DataFrame:
     return last.unionByName(parents)
 
 
+def merge_products(batch: DataFrame, table_dir: str) -> None:
+    """Merge one micro-batch of product export rows into the table."""
+    merge_into(table_dir, product_candidates(batch), lambda rows: last_in_source_order(rows, ["role", "sku"]))
+
+
 def start_product_upsert(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                          files_per_trigger: int = 16, source_format: str = "parquet",
                          available_now: bool = True) -> StreamingQuery:
     def apply(batch: DataFrame, batch_id: int) -> None:
-        product_candidates(batch).write.mode("overwrite").parquet(f"{table_dir}/log/{BATCH}={batch_id}")
+        merge_products(batch, table_dir)
 
     return _start(spark, RAW_PRODUCTS, source_dir, checkpoint_dir, apply, files_per_trigger, source_format,
                   available_now)
@@ -80,8 +87,7 @@ def start_product_upsert(spark: SparkSession, source_dir: str, table_dir: str, c
 def current_products(spark: SparkSession, table_dir: str) -> DataFrame:
     """The product table now: per SKU its last row, name and category inherited from the last
     parent row of its parent SKU over everything received."""
-    log = spark.read.parquet(f"{table_dir}/log").drop(BATCH)
-    latest = last_in_source_order(log, ["role", "sku"])
+    latest = latest_version(spark, table_dir)[1]
     rows = latest.where(F.col("role") == "row").drop("role")
     lookup = latest.where(F.col("role") == "parent").select("sku", "name", "category")
     return finish_dim_product(rows, lookup).select(*[f.name for f in DIM_PRODUCT_SCHEMA.fields])
