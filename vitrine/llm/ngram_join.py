@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
-from vitrine.llm.tables import map_texts, saved, text_id
+from vitrine.llm.tables import map_texts, saved, small_side, text_id
 from vitrine.llm.words import Words, chunks, lower_ascii, mix, shingle_sets
 
 #: Shingles verified in one task; a set counts for at least ``LEAST_WEIGHT`` of them.
@@ -44,13 +44,12 @@ def _lists(counts: np.ndarray, values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
-def _sets(texts: pa.Array, words: int, percent: int, whole: bool) -> list[pa.Array]:
+def _sets(texts: pa.Array, words: int, percent: int, order: int | None) -> list[pa.Array]:
     """Per text: set size, set id, the shared shingles it needs, and how its set begins.
 
-    That is in ascending order of the hashes, or if the ``whole`` set is asked for as well, in an
-    order that is independent of it.
+    Each number ``order`` gives another order of all shingles; without one the whole set is returned.
     """
-    sizes, ids, needs, counts, values, sets = [], [], [], [], [], []
+    sizes, ids, needs, counts, values = [], [], [], [], []
     for _, data, offsets in chunks(texts):
         rows, found = shingle_sets(Words(lower_ascii(data), offsets), words)
         n = np.bincount(rows, minlength=len(offsets) - 1)
@@ -58,35 +57,40 @@ def _sets(texts: pa.Array, words: int, percent: int, whole: bool) -> list[pa.Arr
         own = np.zeros(len(n), np.uint64)
         if len(rows):
             own[n > 0] = np.add.reduceat(mix(found ^ np.uint64(0xA5A5)), first[n > 0])
-        keep = _missing(n, percent) + 1 + _missing(n, percent) // 2
+        keep = 2 * _missing(n, percent) + 1
         smallest_partner = -(-n * percent // 100)
-        if whole:
-            sets.append(found)
-            found = found[np.lexsort((mix(found ^ np.uint64(0x5A5A)), rows))]
-        found = found[np.arange(len(rows)) - first[rows] < keep[rows]]
+        if order is not None:
+            if order:  # the shingles come in the order of their hashes
+                found = found[np.lexsort((mix(found ^ np.uint64(order)), rows))]
+            found = found[np.arange(len(rows)) - first[rows] < keep[rows]]
         sizes.append(n)
         ids.append(mix(own + n.astype(np.uint64)))
-        needs.append(1 + _missing(smallest_partner, percent) // 2)
-        counts.append(np.minimum(n, keep))
+        needs.append(1 + _missing(smallest_partner, percent))
+        counts.append(n if order is None else np.minimum(n, keep))
         values.append(found)
     return [pa.array(np.concatenate(sizes)), pa.array(np.concatenate(ids).view(np.int64)), pa.array(np.concatenate(needs)),
-            _lists(np.concatenate(counts), np.concatenate(values)),
-            *([_lists(np.concatenate(sizes), np.concatenate(sets))] if whole else [])]
+            _lists(np.concatenate(counts), np.concatenate(values))]
 
 
-def shingle_table(docs: DataFrame, id_column: str, text_column: str, words: int, percent: int, whole: bool) -> DataFrame:
-    """(id, text_id, n_shingles, set_id, need, beginning) of each row, and its ``shingles`` if ``whole``."""
+def shingle_table(docs: DataFrame, id_column: str, text_column: str, words: int, percent: int, order: int | None) -> DataFrame:
+    """(id, text_id, n_shingles, set_id, need, shingles) of each row: how its set begins in ``order``, or all of it."""
     keep = {"id": F.col(id_column).cast("long"), "text_id": text_id(F.col(text_column))}
-    return map_texts(docs, keep, F.col(text_column), lambda texts: _sets(texts, words, percent, whole),
-                     "n_shingles long, set_id long, need long, beginning array<long>" + ", shingles array<long>" * whole)
+    return map_texts(docs, keep, F.col(text_column), lambda texts: _sets(texts, words, percent, order),
+                     "n_shingles long, set_id long, need long, shingles array<long>")
+
+
+def _distinct(table: DataFrame) -> DataFrame:
+    """One row per set, with the smallest id of its documents."""
+    return table.where("n_shingles > 0").groupBy("set_id", "n_shingles", "need").agg(
+        F.min("id").alias("id"), F.first("shingles").alias("shingles"))
 
 
 def _sharing(sets: DataFrame) -> DataFrame:
-    """The ids of ``sets`` whose beginning shares as many shingles with other sets' as it needs."""
-    begin = sets.select("set_id", F.explode("beginning").alias("shingle"))
+    """(set_id, id) of the sets whose beginning shares as many shingles with other sets' as it needs."""
+    begin = sets.select("set_id", F.explode("shingles").alias("shingle"))
     shared = begin.groupBy("shingle").count().where("count > 1").select("shingle")
     found = begin.join(shared, "shingle").groupBy("set_id").count()
-    return found.join(sets.select("set_id", "need"), "set_id").where("count >= need").select("set_id")
+    return found.join(sets.select("set_id", "need", "id"), "set_id").where("count >= need").select("set_id", "id")
 
 
 def _groups(sets: DataFrame, percent: int) -> DataFrame:
@@ -105,14 +109,14 @@ def _groups(sets: DataFrame, percent: int) -> DataFrame:
     return connected_components(begin.join(hubs, "shingle").select("a", "b"))
 
 
-def _blocks(sets: DataFrame, groups: DataFrame) -> DataFrame:
+def _blocks(sets: DataFrame, groups: DataFrame, copies: DataFrame) -> DataFrame:
     """Deal the sets of candidate groups to units of bounded size.
 
     Small groups share units. A large group is cut into parts, and there is one unit for each pair
     of parts, so that every two sets of a group meet in exactly one unit.
     """
-    weight = F.greatest("n_shingles", F.lit(LEAST_WEIGHT))
-    members = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id").withColumn("weight", weight)
+    members = saved(sets.select("set_id", F.greatest("n_shingles", F.lit(LEAST_WEIGHT)).alias("weight")).join(
+        groups.withColumnRenamed("node", "set_id"), "set_id").join(copies.select("set_id", "copies"), "set_id"), "members")
     totals = saved(members.groupBy("root").agg(F.sum("weight").alias("total")), "groups")
     small = totals.where(F.col("total") <= BLOCK_WEIGHT).agg(F.sum("total")).first()[0] or 0
     units = int(small) // BLOCK_WEIGHT + 1
@@ -123,8 +127,8 @@ def _blocks(sets: DataFrame, groups: DataFrame) -> DataFrame:
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
     unit = F.when(F.col("parts") == 1, F.concat(F.lit("g"), F.pmod(F.xxhash64("root"), F.lit(units)))).otherwise(
         F.concat_ws("-", "root", F.least("part", "other"), F.greatest("part", "other")))
-    return dealt.select(unit.alias("unit"), "part", (F.col("part") != F.col("other")).alias("crossing"),
-                        "set_id", "n_shingles", "copies", "shingles")
+    dealt = saved(dealt.select(unit.alias("unit"), "part", (F.col("part") != F.col("other")).alias("crossing"), "set_id", "copies"), "dealt")
+    return sets.select("set_id", "n_shingles", "shingles").join(dealt, "set_id")
 
 
 def _overlaps(doc: np.ndarray, shingle: np.ndarray, n: int) -> np.ndarray:
@@ -185,19 +189,21 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     only, has none, links with nothing and keeps its own id. Repeated rows link with each other. A
     null id never names a component unless all its ids are null. Other columns are not read.
     """
-    tables = saved(shingle_table(docs, id_column, text_column, shingle_words, min_percent, whole=False), "beginnings")
-    distinct = saved(tables.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("id").alias("id"), F.max("need").alias("need"), F.first("beginning").alias("beginning")), "distinct")
-    passed = saved(_sharing(distinct).join(distinct.select("set_id", "id"), "set_id"), "passed")
-    chosen = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    chosen = chosen.join(passed.select(F.col("id").alias("passed")).distinct(),
-                         F.col("id").eqNullSafe(F.col("passed")), "left_semi")
-    copies = tables.groupBy("set_id").agg(F.count("*").alias("copies"), F.min("id").alias("least_id"))
-    sets = saved(shingle_table(chosen, "id", "text", shingle_words, min_percent, whole=True)
-                 .join(passed.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]), "candidates")
-    sets = saved(sets.join(saved(_sharing(sets), "passed"), "set_id").join(copies.select("set_id", "copies"), "set_id")
-                 .select("set_id", "n_shingles", "copies", "shingles"), "sets")
-    units = _blocks(sets, _groups(sets, min_percent))
+    how = id_column, text_column, shingle_words, min_percent
+    tables = saved(shingle_table(docs, *how, order=0), "beginnings")
+    passed = saved(_sharing(saved(_distinct(tables), "distinct")), "passed")
+
+    def again(order: int | None) -> DataFrame:
+        """The sets that passed so far, made anew from one document of each."""
+        chosen = docs.join(small_side(passed.select(F.col("id").alias("passed id"))),
+                           F.col(id_column).cast("long").eqNullSafe(F.col("passed id")), "left_semi")
+        return _distinct(shingle_table(chosen, *how, order=order).join(
+            small_side(passed.select("set_id")), "set_id", "left_semi"))
+
+    passed = saved(_sharing(saved(again(1), "distinct")), "passed")
+    sets = saved(again(None), "sets")
+    copies = saved(tables.groupBy("set_id").agg(F.count("*").alias("copies"), F.min("id").alias("least_id")), "copies")
+    units = _blocks(sets, _groups(sets, min_percent), copies)
 
     def verify(unit: pd.DataFrame) -> pd.DataFrame:
         return _verify(min_percent, unit)

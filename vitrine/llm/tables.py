@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
 #: Rows in one Arrow batch unless the session sets its own number: documents are large rows.
 BATCH_ROWS = 1000
+#: Rows of a table of ids that every task may hold, about 50 MB.
+SMALL_ROWS = 1_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,6 +38,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_side(df: DataFrame) -> DataFrame:
+    """A saved table of few, narrow columns, to be sent to all tasks if it has at most ``SMALL_ROWS`` rows.
+
+    That spares shuffling the texts it is joined with; a larger table is joined by a shuffle.
+    """
+    return F.broadcast(df) if df.count() <= SMALL_ROWS else df
+
+
 def map_texts(docs: DataFrame, keep: dict[str, Column], text: Column, function: Callable[[pa.Array], list[pa.Array]],
               added: str) -> DataFrame:
     """The columns ``keep`` (by new name) and those that ``function`` computes from each batch of texts.
