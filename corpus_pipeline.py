@@ -16,7 +16,7 @@ from vitrine.llm.mixing import by_order, mix_sources
 from vitrine.llm.ngram_join import near_duplicates
 from vitrine.llm.quality_model import score_quality, train_quality_model
 from vitrine.llm.secrets import find_secrets, mask
-from vitrine.llm.tables import saved, text_id
+from vitrine.llm.tables import saved, small_side, text_id
 
 
 def _same_document(docs: DataFrame, keys: DataFrame) -> Column:
@@ -39,6 +39,7 @@ def keep_distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -
     judged = linked.join(best, "group").withColumn("stays", F.struct("id", "text_id").eqNullSafe(F.col("best")))
     judged = saved(judged.where("count > 1 or not stays").select("id", "text_id", "stays"), "copies")
     repeated = judged.where("stays")  # the same row several times: one of them stays
+    judged, repeated = small_side(judged), small_side(repeated)
     return docs.join(judged, _same_document(docs, judged), "left_anti").unionByName(
         docs.join(repeated, _same_document(docs, repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
 
@@ -47,6 +48,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
     """Drop documents of which benchmark passages make up a twentieth or more."""
     hits = benchmark_hits(docs, jobs.table(spark, folder, "benchmark"))
     found = saved(hits.where(is_contaminated(F.col("n_hit"), F.col("n_words"))).select("id", "text_id"), "contaminated")
+    found = small_side(found)
     return docs.join(found, _same_document(docs, found), "left_anti")
 
 
