@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
-from vitrine.llm.tables import map_texts, saved, small_side, text_id
+from vitrine.llm.tables import map_texts, saved, saved_for_now, small_side, text_id
 from vitrine.llm.words import Words, chunks, lower_ascii, mix, shingle_sets
 
 #: Shingles verified in one task; a set counts for at least ``LEAST_WEIGHT`` of them.
@@ -185,13 +185,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Rows link when the Jaccard similarity of their sets of ``shingle_words``-word shingles (ASCII
     letters in lower case, words between white space) is at least ``min_percent`` / 100.
     ``component_id`` is the smallest id reachable by links, ``n_links`` the number of rows linked
-    directly. ``group`` names the component also where ids are null. A text with fewer words is one shingle; a null or empty text, or one of white space
-    only, has none, links with nothing and keeps its own id. Repeated rows link with each other. A
-    null id never names a component unless all its ids are null. Other columns are not read.
+    directly. ``group`` names the component also where ids are null. A text with fewer words is one
+    shingle; a null or empty text, or one of white space only, has none, links with nothing and keeps
+    its own id. Repeated rows link with each other. A null id never names a component unless all its
+    ids are null. Other columns are not read.
     """
     how = id_column, text_column, shingle_words, min_percent
-    tables = saved(shingle_table(docs, *how, order=0), "beginnings")
-    passed = saved(_sharing(saved(_distinct(tables), "distinct")), "passed")
+    beginnings, delete_beginnings = saved_for_now(shingle_table(docs, *how, order=0), "beginnings")
+    tables = saved(beginnings.drop("need", "shingles"), "sizes")
+
+    sets, delete_sets = saved_for_now(_distinct(beginnings), "distinct")
+    delete_beginnings()
+    passed = saved(_sharing(sets), "passed")
+    delete_sets()
 
     def again(order: int | None) -> DataFrame:
         """The sets that passed so far, made anew from one document of each."""
@@ -200,7 +206,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         return _distinct(shingle_table(chosen, *how, order=order).join(
             small_side(passed.select("set_id")), "set_id", "left_semi"))
 
-    passed = saved(_sharing(saved(again(1), "distinct")), "passed")
+    sets, delete_sets = saved_for_now(again(1), "distinct")
+    passed = saved(_sharing(sets), "passed")
+    delete_sets()
     sets = saved(again(None), "sets")
     copies = saved(tables.groupBy("set_id").agg(F.count("*").alias("copies"), F.min("id").alias("least_id")), "copies")
     units = _blocks(sets, _groups(sets, min_percent), copies)

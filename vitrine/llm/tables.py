@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -38,6 +39,25 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def saved_for_now(df: DataFrame, name: str) -> tuple[DataFrame, Callable[[], None]]:
+    """``saved``, and a function that deletes the table again once nothing will read it any more."""
+    spark, path = df.sparkSession, new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+
+    def delete() -> None:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        release_shuffles(spark)
+
+    return spark.read.schema(df.schema).parquet(path), delete
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished jobs, which it does when their plans are garbage-collected."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def small_side(df: DataFrame) -> DataFrame:
     """A saved table of few, narrow columns, to be sent to all tasks if it has at most ``SMALL_ROWS`` rows.
 
