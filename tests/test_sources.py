@@ -6,6 +6,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
+from vitrine.functions.dates import with_order_timestamp
 from vitrine.sources import processed as PW
 from vitrine.sources import staging as ST
 from vitrine.sources.warehouse import WarehouseTarget, replace_tables
@@ -33,17 +34,19 @@ def test_csv_selects_by_header_name(spark, tmp_path):
     assert got.a == "x"
 
 
-def _workbook(sheet_rows, shared=None, sheet_path="worksheets/sheet1.xml"):
+def _workbook(sheet_rows, shared=None, sheet_path="worksheets/sheet1.xml", styles=None, settings=""):
     ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as zf:
         zf.writestr("xl/workbook.xml", f'<workbook {ns} xmlns:r="http://schemas.openxmlformats.org/officeDocument/'
-                    f'2006/relationships"><sheets><sheet name="A" sheetId="1" r:id="rId7"/></sheets></workbook>')
+                    f'2006/relationships">{settings}<sheets><sheet name="A" sheetId="1" r:id="rId7"/></sheets></workbook>')
         zf.writestr("xl/_rels/workbook.xml.rels",
                     '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
                     f'<Relationship Id="rId7" Type="x" Target="{sheet_path}"/></Relationships>')
         if shared is not None:
             zf.writestr("xl/sharedStrings.xml", f"<sst {ns}>" + "".join(shared) + "</sst>")
+        if styles is not None:
+            zf.writestr("xl/styles.xml", f"<styleSheet {ns}>{styles}</styleSheet>")
         zf.writestr(f"xl/{sheet_path}", f"<worksheet {ns}><sheetData>{sheet_rows}</sheetData></worksheet>")
     return buf.getvalue()
 
@@ -58,6 +61,20 @@ def test_workbook_decoding_by_header_name():
     assert got == [[" x ", "rich", None, "w.xlsx", 2], ["12.5", None, None, "w.xlsx", 4]]
 
 
+def test_date_cells_become_iso_text_that_orders_load(spark):
+    styles = ('<numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy hh:mm"/><numFmt numFmtId="165" formatCode="0.0&quot; days&quot;"/>'
+              '</numFmts><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>')
+    values = [("1", "45306"), ("2", "45306.4375"), ("3", "45306"), ("0", "45306"), ("1", "1e300")]
+    rows = '<row r="1"><c r="A1" t="inlineStr"><is><t>a</t></is></c></row>' + "".join(
+        f'<row r="{i}"><c r="A{i}" s="{s}"><v>{v}</v></c></row>' for i, (s, v) in enumerate(values, 2))
+    found = next(decode_workbook("w.xlsx", _workbook(rows, styles=styles), ["a"]))["a"].tolist()
+    assert found == ["2024-01-15 00:00:00", "2024-01-15 10:30:00", "45306", "45306", "1e300"]
+    later = next(decode_workbook("w.xlsx", _workbook(rows, styles=styles, settings='<workbookPr date1904="1"/>'), ["a"]))
+    assert later["a"][0] == "2028-01-16 00:00:00"
+    parsed = with_order_timestamp(spark.createDataFrame([(found[1],)], "a string"), "a", "created_at")
+    assert parsed.select(F.col("created_at").cast("string")).first()[0] == "2024-01-15 10:30:00"
+
+
 def test_read_workbooks_folder(spark, tmp_path):
     rows = '<row r="1"><c r="A1" t="inlineStr"><is><t>a</t></is></c></row>' + "".join(
         f'<row r="{i}"><c r="A{i}" t="inlineStr"><is><t>v{i}</t></is></c></row>' for i in range(2, 7))

@@ -8,7 +8,7 @@ delivery, saving the result as Parquet for everything downstream.
 
 Each output row records the workbook's file name (``src_file``) and the sheet row (``src_row``,
 from 2; row 1 is the header). Columns are matched to the header by name, not position; empty or
-absent cells are null.
+absent cells are null. Numbers that the sheet shows as dates become ISO text.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator, Sequence
-from xml.etree.ElementTree import iterparse
+from datetime import datetime, timedelta
+from xml.etree.ElementTree import iterparse, parse
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,11 @@ _NS_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}
 _NS_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 CHUNK_ROWS = 5000
+#: Built-in number formats that show a date, with or without a time.
+DATE_FORMATS = {14, 15, 16, 17, 22}
+#: What a number format shows literally or as a condition, and the codes of days and years.
+_LITERAL = re.compile(r'"[^"]*"|\\.|\[[^\]]*\]|[_*].')
+_DATE_CODE = re.compile("[dy]", re.IGNORECASE)
 
 
 def _column_index(letters: str) -> int:
@@ -65,7 +71,36 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     return out
 
 
-def _cell_text(cell, shared: list[str]) -> str | None:
+def _date_styles(zf: zipfile.ZipFile) -> set[str]:
+    """The cell styles, by number, that show a number as a date."""
+    if "xl/styles.xml" not in zf.namelist():
+        return set()
+    with zf.open("xl/styles.xml") as f:
+        root = parse(f).getroot()
+    own = {int(el.get("numFmtId")): bool(_DATE_CODE.search(_LITERAL.sub("", el.get("formatCode", ""))))
+           for el in root.iterfind(f"{_NS_MAIN}numFmts/{_NS_MAIN}numFmt")}
+    formats = [int(el.get("numFmtId", 0)) for el in root.iterfind(f"{_NS_MAIN}cellXfs/{_NS_MAIN}xf")]
+    return {str(i) for i, number in enumerate(formats) if own.get(number, number in DATE_FORMATS)}
+
+
+def _day_zero(zf: zipfile.ZipFile) -> datetime:
+    """The day that serial number 0 stands for; workbooks count from 1900 or from 1904."""
+    with zf.open("xl/workbook.xml") as f:
+        settings = parse(f).getroot().find(f"{_NS_MAIN}workbookPr")
+    from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+    return datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
+
+
+def _date_text(serial: str, day_zero: datetime) -> str:
+    """ISO text of a serial date, to the millisecond; a number beyond the calendar stays as it is."""
+    try:
+        day = day_zero + timedelta(milliseconds=round(float(serial) * 86_400_000))
+    except (OverflowError, ValueError):
+        return serial
+    return day.isoformat(" ", "milliseconds" if day.microsecond else "seconds")
+
+
+def _cell_text(cell, shared: list[str], date_styles: set[str], day_zero: datetime) -> str | None:
     kind = cell.get("t")
     if kind == "inlineStr":
         node = cell.find(f"{_NS_MAIN}is")
@@ -77,13 +112,15 @@ def _cell_text(cell, shared: list[str]) -> str | None:
         return shared[int(v.text)]
     if kind == "b":
         return "TRUE" if v.text == "1" else "FALSE"
+    if kind in (None, "n") and cell.get("s", "0") in date_styles:
+        return _date_text(v.text, day_zero)
     return v.text
 
 
 def iter_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
     """(sheet row number, {column index: text}) for each non-empty row of the first sheet."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        shared = _shared_strings(zf)
+        shared, date_styles, day_zero = _shared_strings(zf), _date_styles(zf), _day_zero(zf)
         with zf.open(_first_sheet_path(zf)) as f:
             next_row = 1
             for _, el in iterparse(f):
@@ -98,7 +135,7 @@ def iter_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
                     if ref:
                         m = _CELL_REF.match(ref)
                         pos = _column_index(m.group(1)) if m else pos
-                    text = _cell_text(cell, shared)
+                    text = _cell_text(cell, shared, date_styles, day_zero)
                     if text is not None and text != "":
                         cells[pos] = text
                     pos += 1
