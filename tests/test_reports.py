@@ -5,7 +5,11 @@ from decimal import Decimal
 
 import pytest
 
+from tests import builders
+from vitrine.operators import customers as C
 from vitrine.operators import reports as R
+from vitrine.plans import jobs
+from vitrine.plans.dashboard import sales_dashboard
 from vitrine.schema import FACT_SALES_SCHEMA
 
 AS_OF = dt.datetime(2024, 1, 15, 12, 0)
@@ -124,3 +128,24 @@ def test_shares_and_ranks(spark, orders):
     assert [(r.value, r.rank) for r in ranked] == [("b", 1), ("a", 2), ("c", 3)]
     share = {r.age_band: r.pct for r in R.age_band_share(counts).collect()}
     assert share == {"a": 27.27, "b": 45.45, "c": 27.27}
+
+
+def test_jobs_report_another_month_from_a_saved_fact(spark, fact):
+    december = dt.datetime(2023, 12, 31, 12, 0)
+    k = jobs.kpi_cards(spark, "no exports are read", december, fact).first()
+    assert (k.revenue_current, k.orders_current, k.units_current, k.revenue_previous) == (Decimal("150"), 1, 3, Decimal("0"))
+    products = jobs.top_products(spark, "no exports are read", december, fact).collect()
+    assert [(r.product_name, r.n_orders) for r in products] == [("Cap", 1)]
+
+
+def test_dashboard_panels(spark, fact, tmp_path):
+    people = C.build_dim_customer(builders.customers(spark, [{"cpf": "c1", "data_nascimento": "01/02/2000"}, {"cpf": "c2"}]))
+    rows = sales_dashboard(spark, fact, people, str(tmp_path), AS_OF).collect()
+    panels = {(r.section, r.label): r.value for r in rows}
+    assert {label: v for (section, label), v in panels.items() if section == "kpi"} == {
+        "revenue": 300.0, "orders": 3.0, "ticket": 100.0, "units": 9.0}
+    assert panels["revenue_by_month", "2023/12"] == 150.0 and panels["mix", "payment:Mercado Pago"] == 300.0
+    assert panels["mix", "shipping:Expresso"] == 3.0 and panels["top_products", "Shirt"] == 2.0
+    assert sum(r.value for r in rows if r.section == "age_band") == 2.0
+    texts = {r.label: r.text for r in rows if r.section == "kpi"}
+    assert texts["orders"].startswith("1 | ") and "200" in texts["orders"]

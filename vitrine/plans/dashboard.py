@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from vitrine.functions.formatting import format_brl, format_percent_fixed, format_percent_short
 from vitrine.operators import reports as R
 
-DASHBOARD_SCHEMA = "section string, label string, rank int, value double, text string"
-
 
 def _rows(df: DataFrame, section: str, label, value, rank=None, text=None) -> DataFrame:
     return df.select(
@@ -41,14 +39,12 @@ def sales_dashboard(spark: SparkSession, fact: DataFrame, customers: DataFrame,
     orders = spark.read.parquet(orders_path)
 
     kpi = R.kpi_cards(orders, R.units_by_month(R.line_rollup(fact)), as_of)
-    kpi_rows = None
-    for m in ("revenue", "orders", "ticket", "units"):
-        part = kpi.select(
-            F.lit("kpi").alias("section"), F.lit(m).alias("label"), F.lit(None).cast("int").alias("rank"),
-            F.col(f"{m}_current").cast("double").alias("value"),
-            F.concat_ws(" | ", F.col(f"{m}_previous").cast("string"),
-                        format_percent_fixed(F.col(f"{m}_change_pct"))).alias("text"))
-        kpi_rows = part if kpi_rows is None else kpi_rows.unionByName(part)
+    kpi_rows = kpi.select(F.explode(F.array(*[
+        F.struct(F.lit("kpi").alias("section"), F.lit(m).alias("label"), F.lit(None).cast("int").alias("rank"),
+                 F.col(f"{m}_current").cast("double").alias("value"),
+                 F.concat_ws(" | ", F.col(f"{m}_previous").cast("string"),
+                             format_percent_fixed(F.col(f"{m}_change_pct"))).alias("text"))
+        for m in ("revenue", "orders", "ticket", "units")])).alias("r")).select("r.*")
 
     monthly = _rows(R.revenue_by_month(orders), "revenue_by_month", "month", "revenue",
                     text=format_brl(F.col("revenue")))

@@ -1,8 +1,9 @@
 """One job per report or cleaning step, each reading the raw exports from a folder.
 
 Every function takes ``(spark, folder)`` where ``folder`` holds ``raw_products.parquet``,
-``raw_customers.parquet`` and ``raw_orders.parquet``, and returns a DataFrame. Reports use the
-default report date (15 November 2024, 12:00 UTC) unless a function says otherwise. Jobs that
+``raw_customers.parquet`` and ``raw_orders.parquet``, and returns a DataFrame. Reports are for the
+date ``as_of`` (by default 15 November 2024, 12:00 UTC) and read the sales from ``fact``, such as
+the loaded warehouse table, where it is given instead of parsing the order export. Jobs that
 write tables write under the session's shared work folder (``vitrine.work.dir``, else the
 checkpoint folder), in a sub-folder per job and input.
 """
@@ -63,7 +64,10 @@ def _product_ids(spark, folder) -> DataFrame:
     return P.product_ids(_raw(spark, folder, RAW_PRODUCTS))
 
 
-def _fact(spark, folder) -> DataFrame:
+def _fact(spark, folder, saved: DataFrame | None = None) -> DataFrame:
+    """The sales fact: ``saved`` if given, else parsed from the exports."""
+    if saved is not None:
+        return saved
     return S.build_fact_sales(_raw(spark, folder, RAW_ORDERS), _product_ids(spark, folder))[0]
 
 
@@ -71,8 +75,8 @@ def _all_lines(spark, folder) -> DataFrame:
     return S.item_lines(_raw(spark, folder, RAW_ORDERS))
 
 
-def _orders(spark, folder, as_of=AS_OF) -> DataFrame:
-    return R.reporting_orders(_fact(spark, folder), as_of)
+def _orders(spark, folder, as_of=AS_OF, fact: DataFrame | None = None) -> DataFrame:
+    return R.reporting_orders(_fact(spark, folder, fact), as_of)
 
 
 def _product_columns(spark, folder) -> DataFrame:
@@ -515,156 +519,175 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 # --- reports -----------------------------------------------------------------------------------
 
 
-def reporting_orders(spark: SparkSession, folder: str) -> DataFrame:
+def reporting_orders(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
+                     fact: DataFrame | None = None) -> DataFrame:
     """The order-level base of the reports: first non-cancelled line per order, trailing twelve months."""
-    return _orders(spark, folder)
+    return _orders(spark, folder, as_of, fact)
 
 
-def trailing_months(spark: SparkSession, folder: str) -> DataFrame:
+def trailing_months(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
+                    fact: DataFrame | None = None) -> DataFrame:
     """Orders created at or after the report date minus twelve calendar months."""
-    lines = R.exclude_statuses(_fact(spark, folder)).select("order_id", "created_at", *S.LINE_KEY)
-    return R.trailing_months(R.orders_from_lines(lines), AS_OF).select("order_id", "created_at")
+    lines = R.exclude_statuses(_fact(spark, folder, fact)).select("order_id", "created_at", *S.LINE_KEY)
+    return R.trailing_months(R.orders_from_lines(lines), as_of).select("order_id", "created_at")
 
 
-def calendar_month_filter(spark: SparkSession, folder: str) -> DataFrame:
+def calendar_month_filter(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
+                          fact: DataFrame | None = None) -> DataFrame:
     """Reporting orders created in the report date's calendar month."""
-    return R.calendar_month_filter(_orders(spark, folder), AS_OF.year, AS_OF.month).select("order_id", "created_at")
+    return R.calendar_month_filter(_orders(spark, folder, as_of, fact), as_of.year, as_of.month).select("order_id", "created_at")
 
 
-def month_label(spark: SparkSession, folder: str) -> DataFrame:
+def month_label(spark: SparkSession, folder: str, as_of: datetime = AS_OF, fact: DataFrame | None = None) -> DataFrame:
     """Each reporting order's creation month as yyyy/MM."""
-    return _orders(spark, folder).select("order_id", month_label_of(F.col("created_at")).alias("month"))
+    return _orders(spark, folder, as_of, fact).select("order_id", month_label_of(F.col("created_at")).alias("month"))
 
 
-def day_label(spark: SparkSession, folder: str) -> DataFrame:
+def day_label(spark: SparkSession, folder: str, as_of: datetime = AS_OF, fact: DataFrame | None = None) -> DataFrame:
     """Each reporting order's creation day as dd/MM/yyyy."""
-    return _orders(spark, folder).select("order_id", day_label_of(F.col("created_at")).alias("day"))
+    return _orders(spark, folder, as_of, fact).select("order_id", day_label_of(F.col("created_at")).alias("day"))
 
 
-def normalize_payment(spark: SparkSession, folder: str) -> DataFrame:
+def normalize_payment(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
+                      fact: DataFrame | None = None) -> DataFrame:
     """Each reporting order's payment method with the legacy name merged into its current name."""
-    return R.normalize_payment(_orders(spark, folder)).select("order_id", "payment_method")
+    return R.normalize_payment(_orders(spark, folder, as_of, fact)).select("order_id", "payment_method")
 
 
-def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_cards(spark: SparkSession, folder: str, as_of: datetime = AS_OF, fact: DataFrame | None = None) -> DataFrame:
     """This month's revenue, orders, average ticket and units against last month's, with changes."""
-    return R.kpi_cards_from_fact(_fact(spark, folder), AS_OF)
+    return R.kpi_cards_from_fact(_fact(spark, folder, fact), as_of)
 
 
-def kpi_history(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_history(spark: SparkSession, folder: str, fact: DataFrame | None = None) -> DataFrame:
     """Revenue, orders, average ticket and units for every month, with changes against the month before."""
-    return R.kpi_history(_fact(spark, folder))
+    return R.kpi_history(_fact(spark, folder, fact))
 
 
-def month_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def month_revenue(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
+                  fact: DataFrame | None = None) -> DataFrame:
     """Net revenue of this month and last month."""
-    return R.month_revenue(_orders(spark, folder), AS_OF)
+    return R.month_revenue(_orders(spark, folder, as_of, fact), as_of)
 
 
-def month_order_count(spark: SparkSession, folder: str) -> DataFrame:
+def month_order_count(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
+                      fact: DataFrame | None = None) -> DataFrame:
     """Orders of this month and last month."""
-    return R.month_order_count(_orders(spark, folder), AS_OF)
+    return R.month_order_count(_orders(spark, folder, as_of, fact), as_of)
 
 
-def month_avg_ticket(spark: SparkSession, folder: str) -> DataFrame:
+def month_avg_ticket(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
+                     fact: DataFrame | None = None) -> DataFrame:
     """Revenue per order of this month and last month."""
-    return R.month_avg_ticket(_orders(spark, folder), AS_OF)
+    return R.month_avg_ticket(_orders(spark, folder, as_of, fact), as_of)
 
 
-def month_units(spark: SparkSession, folder: str) -> DataFrame:
+def month_units(spark: SparkSession, folder: str, as_of: datetime = AS_OF, fact: DataFrame | None = None) -> DataFrame:
     """Units sold this month and last month over every non-cancelled line."""
-    return R.month_units(_fact(spark, folder), AS_OF)
+    return R.month_units(_fact(spark, folder, fact), as_of)
 
 
-def revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_by_month(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
+                     fact: DataFrame | None = None) -> DataFrame:
     """Net revenue per month over the trailing twelve months."""
-    return R.revenue_by_month(_orders(spark, folder))
+    return R.revenue_by_month(_orders(spark, folder, as_of, fact))
 
 
-def pct_change(spark: SparkSession, folder: str) -> DataFrame:
+def pct_change(spark: SparkSession, folder: str, as_of: datetime = AS_OF, fact: DataFrame | None = None) -> DataFrame:
     """Monthly revenue with the preceding calendar month's revenue and the percentage change."""
-    return R.monthly_revenue_change(_orders(spark, folder))
+    return R.monthly_revenue_change(_orders(spark, folder, as_of, fact))
 
 
-def revenue_by_payment(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_by_payment(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
+                       fact: DataFrame | None = None) -> DataFrame:
     """This month's net revenue per payment method."""
-    return R.revenue_by_payment(_orders(spark, folder), AS_OF)
+    return R.revenue_by_payment(_orders(spark, folder, as_of, fact), as_of)
 
 
-def product_frequency(spark: SparkSession, folder: str) -> DataFrame:
+def product_frequency(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
+                      fact: DataFrame | None = None) -> DataFrame:
     """This month's orders per product name of each order's first line."""
-    return R.product_frequency(_orders(spark, folder), AS_OF)
+    return R.product_frequency(_orders(spark, folder, as_of, fact), as_of)
 
 
-def shipping_mix(spark: SparkSession, folder: str) -> DataFrame:
+def shipping_mix(spark: SparkSession, folder: str, as_of: datetime = AS_OF, fact: DataFrame | None = None) -> DataFrame:
     """This month's orders per shipping method."""
-    return R.shipping_mix(_orders(spark, folder), AS_OF)
+    return R.shipping_mix(_orders(spark, folder, as_of, fact), as_of)
 
 
-def customer_summary(spark: SparkSession, folder: str) -> DataFrame:
+def customer_summary(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
+                     fact: DataFrame | None = None) -> DataFrame:
     """Per customer over twelve months: name, phone, total spent, orders, average ticket, shown last purchase."""
-    return R.customer_summary(_orders(spark, folder))
+    return R.customer_summary(_orders(spark, folder, as_of, fact))
 
 
-def customer_last_purchase_latest(spark: SparkSession, folder: str) -> DataFrame:
+def customer_last_purchase_latest(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
+                                  fact: DataFrame | None = None) -> DataFrame:
     """The customer summary with the latest order day as last purchase."""
-    return R.customer_summary(_orders(spark, folder), last_purchase="latest")
+    return R.customer_summary(_orders(spark, folder, as_of, fact), last_purchase="latest")
 
 
-def format_brl(spark: SparkSession, folder: str) -> DataFrame:
+def format_brl(spark: SparkSession, folder: str, as_of: datetime = AS_OF, fact: DataFrame | None = None) -> DataFrame:
     """Customers' total spent and average ticket as Brazilian reais text."""
-    return R.format_customer_money(R.customer_summary(_orders(spark, folder)))
+    return R.format_customer_money(R.customer_summary(_orders(spark, folder, as_of, fact)))
 
 
-def customer_report_columns(spark: SparkSession, folder: str) -> DataFrame:
+def customer_report_columns(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
+                            fact: DataFrame | None = None) -> DataFrame:
     """The displayed customer table: formatted money, no tax id or phone."""
-    return R.customer_report_columns(R.customer_summary(_orders(spark, folder)))
+    return R.customer_report_columns(R.customer_summary(_orders(spark, folder, as_of, fact)))
 
 
-def sales_goal(spark: SparkSession, folder: str) -> DataFrame:
+def sales_goal(spark: SparkSession, folder: str, as_of: datetime = AS_OF, fact: DataFrame | None = None) -> DataFrame:
     """This month's revenue as a percentage of the monthly goal, the gap and the gauge band."""
-    return R.sales_goal(_orders(spark, folder), AS_OF)
+    return R.sales_goal(_orders(spark, folder, as_of, fact), as_of)
 
 
-def category_share(spark: SparkSession, folder: str) -> DataFrame:
+def category_share(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
+                   fact: DataFrame | None = None) -> DataFrame:
     """Payment revenue shares and shipping order shares of this month, in percent."""
-    return R.category_share_from_orders(_orders(spark, folder), AS_OF)
+    return R.category_share_from_orders(_orders(spark, folder, as_of, fact), as_of)
 
 
-def top_products(spark: SparkSession, folder: str) -> DataFrame:
+def top_products(spark: SparkSession, folder: str, as_of: datetime = AS_OF, fact: DataFrame | None = None) -> DataFrame:
     """The five product names with the most orders this month."""
-    return R.top_products(R.product_frequency(_orders(spark, folder), AS_OF))
+    return R.top_products(R.product_frequency(_orders(spark, folder, as_of, fact), as_of))
 
 
-def top_products_by_units(spark: SparkSession, folder: str) -> DataFrame:
+def top_products_by_units(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
+                          fact: DataFrame | None = None) -> DataFrame:
     """The five product names with the most units sold this month."""
-    return R.top_products_by_units(_fact(spark, folder), AS_OF)
+    return R.top_products_by_units(_fact(spark, folder, fact), as_of)
 
 
-def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+def top_customers(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
+                  fact: DataFrame | None = None) -> DataFrame:
     """The ten customers who spent the most over twelve months, money formatted."""
-    return R.top_customers(R.customer_summary(_orders(spark, folder)))
+    return R.top_customers(R.customer_summary(_orders(spark, folder, as_of, fact)))
 
 
-def sort_by_count(spark: SparkSession, folder: str) -> DataFrame:
+def sort_by_count(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
+                  fact: DataFrame | None = None) -> DataFrame:
     """Age bands and shipping methods ranked by their counts, largest first."""
-    return R.sort_by_count(R.age_band_counts(_dim_customer(spark, folder), AS_OF),
-                           R.shipping_mix(_orders(spark, folder), AS_OF))
+    return R.sort_by_count(R.age_band_counts(_dim_customer(spark, folder), as_of),
+                           R.shipping_mix(_orders(spark, folder, as_of, fact), as_of))
 
 
-def format_percent(spark: SparkSession, folder: str) -> DataFrame:
+def format_percent(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
+                   fact: DataFrame | None = None) -> DataFrame:
     """KPI changes with two fixed decimals and age-band shares in shortest form."""
-    cards = kpi_cards(spark, folder)
+    cards = kpi_cards(spark, folder, as_of, fact)
     kpi = cards.select(F.explode(F.array(*[
         F.struct(F.lit("kpi").alias("kind"), F.lit(m).alias("label"),
                  format_percent_fixed(F.col(f"{m}_change_pct")).alias("text"))
         for m in ("revenue", "orders", "ticket", "units")])).alias("r")).select("r.*")
-    ages = age_band_share(spark, folder).select(
+    ages = age_band_share(spark, folder, as_of).select(
         F.lit("age_band").alias("kind"), F.col("age_band").alias("label"), format_percent_short(F.col("pct")).alias("text"))
     return kpi.unionByName(ages)
 
 
-def sales_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+def sales_dashboard(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
+                    fact: DataFrame | None = None) -> DataFrame:
     """Every panel of the dashboard for the default report date, as one long table."""
-    return D.sales_dashboard(spark, _fact(spark, folder), _dim_customer(spark, folder),
-                             work_path(spark, "dashboard", folder), AS_OF)
+    return D.sales_dashboard(spark, _fact(spark, folder, fact), _dim_customer(spark, folder),
+                             work_path(spark, "dashboard", folder), as_of)
