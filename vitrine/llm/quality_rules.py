@@ -2,14 +2,16 @@
 
 Documents are described by counts (words, characters in words, symbols, repeated lines, repeated
 three-word windows). Those that pass the fixed limits are compared with their own language and
-source: a minimum-covariance-determinant estimate gives the group's centre and spread from its most
-central rows, so bad documents don't widen it, and rows with a large Mahalanobis distance go.
+source: a minimum-covariance-determinant estimate gives the group's centre and spread from the half of
+its rows that lies closest together, so bad documents don't widen it while they are the smaller part,
+and rows with a large Mahalanobis distance go.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +32,11 @@ FEATURES = {
 #: Least standard deviation of each feature: where nearly all documents of a group agree exactly,
 #: small differences (one repeated licence line, a few symbols) are no outliers.
 LEAST_SPREAD = (1.0, 0.08, 0.05, 0.2, 0.12)
-#: Share of a group's rows that the estimates rest on, and the squared distance that share of a
-#: five-dimensional normal distribution stays within.
-CENTRAL, CENTRAL_DISTANCE = 0.75, 6.626
+#: Share of a group's rows that the estimates rest on, and the factor from the covariance of that
+#: central share of a five-dimensional normal distribution to the covariance of all of it.
+CENTRAL, WIDEN = 0.5, 1.912
+#: A search ends when a step lowers the logarithm of the determinant by less.
+LEAST_GAIN = 0.001
 #: Groups with fewer rows are judged with their language's small groups, or with all small ones.
 LEAST_ROWS = 200
 
@@ -98,43 +102,68 @@ def _distance(size: int) -> Column:
     return sum((off[i] * off[j] * F.col("inverse")[i * size + j] for i in range(size) for j in range(size)), F.lit(0.0))
 
 
-def _estimates(sums: DataFrame, size: int, first: bool) -> DataFrame:
-    """Centre and inverse covariance of each group from its counts and sums of products."""
+def _estimates(rows: DataFrame, size: int, widen: float) -> DataFrame:
+    """Centre, inverse covariance and determinant of the rows of each part and start.
+
+    ``before`` is the ``log_det`` of the estimate that chose the rows.
+    """
     floor = np.diag(np.square(LEAST_SPREAD))
+    sums = rows.groupBy("part", "start").agg(
+        F.max("log_det").alias("before"), F.count("*").alias("n"), F.array(*(F.sum(F.col("x")[i]) for i in range(size))).alias("sums"),
+        F.array(*(F.sum(F.col("x")[i] * F.col("x")[j]) for i in range(size) for j in range(size))).alias("products"))
 
     def solve(frames):
         for frame in frames:
-            centres, inverses = [], []
+            centres, inverses, log_dets = [], [], []
             for n, s, products in zip(frame["n"], frame["sums"], frame["products"], strict=True):
                 centre = np.asarray(s) / n
-                spread = np.asarray(products).reshape(size, size) / n - np.outer(centre, centre)
+                spread = widen * (np.asarray(products).reshape(size, size) / n - np.outer(centre, centre)) + floor
                 centres.append(centre)
-                inverses.append(np.linalg.inv((spread if first else spread * 1.6) + floor).ravel())
-            yield pd.DataFrame({"part": frame["part"], "centre": centres, "inverse": inverses})
-
-    return sums.mapInPandas(solve, "part string, centre array<double>, inverse array<double>")
-
-
-def robust_distances(rows: DataFrame, features: list[str], steps: int = 3) -> DataFrame:
+                inverses.append(np.linalg.inv(spread).ravel())
+                log_dets.append(np.linalg.slogdet(spread)[1])
+            yield frame[["part", "start", "before"]].assign(log_det=log_dets, centre=centres, inverse=inverses)
+
+    return sums.mapInPandas(
+        solve, "part string, start string, before double, log_det double, centre array<double>, inverse array<double>")
+
+
+def _starts(rows: DataFrame, size: int) -> DataFrame:
+    """Two first estimates of each part: mean and covariance, and medians with median deviations."""
+    columns = ["part", "start", "log_det", "centre", "inverse"]
+    unknown = F.lit(float("inf"))
+    plain = _estimates(rows.select("part", "x", F.lit("mean").alias("start"), unknown.alias("log_det")), size, 1.0)
+    medians = saved(rows.groupBy("part").agg(
+        F.array(*(F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(size))).alias("centre")), "medians")
+    apart = rows.join(medians, "part").groupBy("part").agg(F.any_value("centre").alias("centre"), F.array(*(
+        F.percentile_approx(F.abs(F.col("x")[i] - F.col("centre")[i]), 0.5, 1000) for i in range(size))).alias("apart"))
+    # 1.4826 median deviations are one standard deviation of a normal distribution
+    inverse = F.array(*(1 / (F.pow(1.4826 * F.col("apart")[i], 2) + LEAST_SPREAD[i]**2) if i == j else F.lit(0.0)
+                        for i in range(size) for j in range(size)))
+    middle = apart.select("part", F.lit("median").alias("start"), unknown.alias("log_det"), "centre", inverse.alias("inverse"))
+    return plain.withColumn("log_det", unknown).select(columns).unionByName(middle)
+
+
+def robust_distances(rows: DataFrame, features: list[str]) -> DataFrame:
     """Add ``distance``: each row's squared Mahalanobis distance within its ``part``.
 
     Each step keeps the rows of a part nearest to its current estimate (a share of ``CENTRAL``) and
-    estimates anew from them. Parts are aggregation keys only, so one may hold most rows.
+    estimates anew from them, which lowers the determinant of the covariance, until it stays. Of the
+    searches from both starts the estimate with the smallest determinant counts. Parts are
+    aggregation keys only, so one may hold most rows.
     """
     size = len(features)
     rows = saved(rows.withColumn("x", F.array(*(F.expr(f).cast("double") for f in features))), "features")
-    estimate = None
-    for step in range(steps + 1):
-        chosen = rows
-        if estimate is not None:
-            near = rows.join(estimate, "part").select("part", "x", _distance(size).alias("distance"))
-            limit = near.groupBy("part").agg(F.percentile_approx("distance", CENTRAL, 1000).alias("limit"))
-            chosen = near.join(limit, "part").where("distance <= limit")
-        sums = chosen.groupBy("part").agg(
-            F.count("*").alias("n"), F.array(*(F.sum(F.col("x")[i]) for i in range(size))).alias("sums"),
-            F.array(*(F.sum(F.col("x")[i] * F.col("x")[j]) for i in range(size) for j in range(size))).alias("products"))
-        estimate = saved(_estimates(sums, size, step == 0), "estimates")
-    return rows.join(estimate, "part").withColumn("distance", _distance(size)).drop("x", "centre", "inverse")
+    estimate, found = saved(_starts(rows, size), "starts"), []
+    while not found or not estimate.isEmpty():
+        limit = rows.join(estimate, "part").groupBy("part", "start").agg(
+            F.percentile_approx(_distance(size), CENTRAL, 1000).alias("limit"))
+        limited = estimate.join(saved(limit, "limits"), ["part", "start"])
+        near = rows.join(limited, "part").where(_distance(size) <= F.col("limit"))
+        found.append(saved(_estimates(near, size, WIDEN), "estimates"))
+        estimate = found[-1].where(F.col("log_det") < F.col("before") - LEAST_GAIN)
+    best = reduce(DataFrame.unionByName, found).groupBy("part").agg(
+        F.min_by(F.struct("centre", "inverse"), "log_det").alias("best")).select("part", "best.*")
+    return rows.join(saved(best, "best"), "part").withColumn("distance", _distance(size)).drop("x", "centre", "inverse")
 
 
 def quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang",
