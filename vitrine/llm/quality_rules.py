@@ -21,17 +21,22 @@ from vitrine.llm.words import SPACES, Words, chunks, range_hashes, row_grams
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 3
-#: Statistics of a document, transformed so that ordinary documents spread about evenly.
+#: Statistics of a document, transformed so that ordinary documents spread about evenly. One repeated
+#: line is ordinary (a licence, a heading), and would be a large share of a document of few lines.
 FEATURES = {
     "length": "ln(n_words)",
     "word_length": "ln(word_chars / n_words)",
     "symbols": "sqrt(n_symbols / word_chars)",
-    "dup_lines": "sqrt(n_dup_lines / n_lines)",
+    "dup_lines": "sqrt(greatest(n_dup_lines - 1, 0) / n_lines)",
     "repeats": "sqrt(n_repeat_words / n_words)",
 }
 #: Least standard deviation of each feature: where nearly all documents of a group agree exactly,
-#: small differences (one repeated licence line, a few symbols) are no outliers.
-LEAST_SPREAD = (1.0, 0.08, 0.05, 0.2, 0.12)
+#: small differences (a few repeated words or symbols) are no outliers. Repeated lines or repeated words
+#: alone pass ``MOST_DISTANCE`` from a share of about 0.44.
+LEAST_SPREAD = (1.0, 0.08, 0.05, 0.12, 0.12)
+#: Squared distance that one in 100,000 rows of a five-dimensional normal distribution exceeds: the
+#: chi-square quantile with five degrees of freedom.
+MOST_DISTANCE = 30.856
 #: Share of a group's rows that the estimates rest on, and the factor from the covariance of that
 #: central share of a five-dimensional normal distribution to the covariance of all of it.
 CENTRAL, WIDEN = 0.5, 1.912
@@ -168,7 +173,7 @@ def robust_distances(rows: DataFrame, features: list[str]) -> DataFrame:
 
 def quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang",
                   source_column: str = "source", least_words: int = 50, most_repeated_percent: int = 50,
-                  most_distance: float = 45.0) -> DataFrame:
+                  most_distance: float = MOST_DISTANCE) -> DataFrame:
     """(id, the counts of ``STATISTICS``, base_failed, distance, kept) for every row of ``docs``.
 
     ``base_failed``: fewer than ``least_words`` words, or more than ``most_repeated_percent`` % of
