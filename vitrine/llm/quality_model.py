@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from vitrine.llm.tables import map_texts
 from vitrine.llm.words import Words, chunks, row_grams
 
-#: Training rows taken of each class, and consecutive lines taken of each document.
-SAMPLE_PER_CLASS, SAMPLE_LINES = 2000, 32
+#: Training documents taken of each class.
+SAMPLE_PER_CLASS = 2000
 #: Bytes counted per line.
 UPPER, DIGITS = bytes(range(65, 91)), bytes(range(48, 58))
 MARKS = bytes(b for b in range(33, 127) if not chr(b).isalnum() and chr(b) not in ".,'")
@@ -88,29 +88,40 @@ def with_neighbours(row: np.ndarray, features: np.ndarray) -> np.ndarray:
 
 
 class Chains:
-    """Rows of lines laid out by step, so that all texts advance together in forward-backward."""
+    """The lines of each text in order, for forward-backward.
+
+    What a line passes on is a 2x2 matrix on the odds it receives. Products over 1, 2, 4, ... lines
+    reach all lines of a text in steps that grow with the logarithm of its length.
+    """
 
     def __init__(self, row: np.ndarray):
-        texts, first, length = np.unique(row, return_index=True, return_counts=True)
-        order = np.argsort(-length, kind="stable")
-        self.texts, first, length = texts[order], first[order], length[order]
-        alive = [int(np.searchsorted(-length, -step, "left")) for step in range(int(length[0]) if len(length) else 0)]
-        self.steps = [first[:n] + t for t, n in enumerate(alive)]
+        _, first, length = np.unique(row, return_index=True, return_counts=True)
+        place = np.arange(len(row)) - np.repeat(first, length)
+        left = np.repeat(length, length) - 1 - place
+        self.directions = [(1, self._reached(place)), (-1, self._reached(left))]
+
+    @staticmethod
+    def _reached(place: np.ndarray) -> list[np.ndarray]:
+        """Lines with a line before them in their text, then those with more than 1, 2, 4, ... of them."""
+        steps = int(place.max(initial=0)).bit_length()
+        return [np.flatnonzero(place > 0), *(np.flatnonzero(place > 1 << k) for k in range(steps))]
 
     def messages(self, score: np.ndarray, agree: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Log-odds that each line receives from the lines before it and from those after it."""
-        before, after = np.zeros(len(score)), np.zeros(len(score))
-
-        def passed(odds: np.ndarray) -> np.ndarray:
-            return np.logaddexp(odds + agree[0], 0) - np.logaddexp(odds, agree[1])
-
-        for here, there in zip(self.steps, self.steps[1:], strict=False):
-            here = here[:len(there)]
-            before[there] = passed(score[here] + before[here])
-        for here, there in zip(self.steps[-2::-1], self.steps[:0:-1], strict=True):
-            here = here[:len(there)]
-            after[here] = passed(score[there] + after[there])
-        return before, after
+        logs = np.stack([score + agree[0], np.zeros(len(score)), score, np.full(len(score), agree[1])])
+        passed = np.exp(logs - logs.max(0, initial=-np.inf))
+        out = []
+        for sign, (following, *reached) in self.directions:
+            m = np.repeat([[1.0], [0.0], [0.0], [1.0]], len(score), 1)
+            m[:, following] = passed[:, following - sign]
+            for k, here in enumerate(reached):
+                there = here - sign * (1 << k)
+                a, b, c, d = m[:, here]
+                e, f, g, h = m[:, there]
+                product = np.stack([a * e + b * g, a * f + b * h, c * e + d * g, c * f + d * h])
+                m[:, here] = product / product.max(0)
+            out.append(np.log(m[0] + m[1]) - np.log(m[2] + m[3]))
+        return out[0], out[1]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -175,24 +186,17 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_column: str = "do
                         label_column: str = "quality", per_class: int = SAMPLE_PER_CLASS) -> LineField:
     """Fit the field on at most ``per_class`` labelled documents of each class.
 
-    Of each document up to ``SAMPLE_LINES`` consecutive lines are used, from a varying place,
-    so what reaches the driver is bounded. Rows with a null id, label or text teach nothing; without
-    any labelled row every line is as likely good as bad.
+    All their lines are used, as numbers and not as texts. Rows with a null id, label or text teach
+    nothing; without any labelled row every line is as likely good as bad.
     """
     chosen = sample_per_class(labels, id_column, F.col(label_column), per_class)
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(
         F.broadcast(chosen), F.col("id") == F.col("label_id"))
 
     def sample(texts: pa.Array) -> list[pa.Array]:
-        lines, rows = line_features(texts), np.arange(len(texts))
-        first = np.searchsorted(lines.row, rows)
-        length = np.diff(np.append(first, len(lines.row)))
-        start = rows * 7919 % np.maximum(1, length - SAMPLE_LINES + 1)
-        place = np.arange(len(lines.row)) - first[lines.row] - start[lines.row]
-        keep = (place >= 0) & (place < SAMPLE_LINES)
-        sizes = np.bincount(lines.row[keep], minlength=len(rows)) * LINE_FEATURES
-        offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
-        return [pa.ListArray.from_arrays(offsets, pa.array(lines.features[keep].ravel()))]
+        lines = line_features(texts)
+        offsets = np.searchsorted(lines.row, np.arange(len(texts) + 1)) * LINE_FEATURES
+        return [pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(lines.features.ravel()))]
 
     frame = map_texts(source, {"id": F.col("id"), "good": F.col("good")}, F.col("text"), sample, "features array<float>").toPandas()
     frame = frame[frame["features"].str.len() > 0].sort_values("id").drop_duplicates("id")
