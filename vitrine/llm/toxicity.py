@@ -15,11 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.quality_model import sample_per_class
-from vitrine.llm.tables import map_texts, saved
+from vitrine.llm.tables import map_texts
 from vitrine.llm.words import PUNCTUATION, Words, chunks, lower_ascii
 
-#: Training documents of each class and words with a weight of their own.
-SAMPLE_PER_CLASS, VOCABULARY = 4000, 400
+#: Training documents of each class.
+SAMPLE_PER_CLASS = 4000
+#: Least likelihood ratio (G-test) between a word and toxicity for a weight of its own; one in 100 words
+#: without any link reaches it. Weights for all words would fit chance.
+LEAST_LINK = 6.635
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -60,14 +63,13 @@ class SeverityModel:
         return _sigmoid(total[:, None] - self.thresholds[None, :])
 
 
-def fit_cumulative_link(x: np.ndarray, grade: np.ndarray, grades: int, rounds: int = 400,
+def fit_cumulative_link(row: np.ndarray, word: np.ndarray, size: int, grade: np.ndarray, grades: int, rounds: int = 400,
                         decay: float = 0.001) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of an ordinal regression by gradient ascent on the likelihood.
 
-    ``x`` has a row for each text, ``grade`` its grade from 0 to ``grades`` - 1. Thresholds stay in
-    order because their distances are fitted as logarithms.
+    Text ``row[i]`` has word ``word[i]`` of ``size`` words; ``grade`` is each text's grade from 0 to
+    ``grades`` - 1. Thresholds stay in order because their distances are fitted as logarithms.
     """
-    size = x.shape[1]
     parameters = np.zeros(size + grades - 1)
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     counts = np.maximum(np.bincount(grade, minlength=grades), 1)
@@ -77,14 +79,15 @@ def fit_cumulative_link(x: np.ndarray, grade: np.ndarray, grades: int, rounds: i
     for step in range(1, rounds + 1):
         gaps = np.exp(parameters[size + 1:])
         padded[1:-1] = parameters[size] + np.concatenate([[0], np.cumsum(gaps)])
-        score = x @ parameters[:size]
+        score = np.bincount(row, parameters[word], minlength=len(grade))
         low, high = _sigmoid(padded[grade] - score), _sigmoid(padded[grade + 1] - score)
         chance = np.maximum(high - low, 1e-12)
         low_slope, high_slope = balance * low * (1 - low) / chance, balance * high * (1 - high) / chance
         by_threshold = (np.bincount(grade, high_slope, minlength=grades)[:-1]
                         - np.bincount(grade, low_slope, minlength=grades)[1:])
         after = np.cumsum(by_threshold[::-1])[::-1]  # moving a threshold moves those above it
-        gradient = np.concatenate([x.T @ (low_slope - high_slope), after[:1], after[1:] * gaps]) / len(x)
+        by_word = np.bincount(word, (low_slope - high_slope)[row], minlength=size)
+        gradient = np.concatenate([by_word, after[:1], after[1:] * gaps]) / len(grade)
         gradient[:size] -= decay * parameters[:size]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         parameters = parameters + 0.1 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
@@ -92,14 +95,24 @@ def fit_cumulative_link(x: np.ndarray, grade: np.ndarray, grades: int, rounds: i
     return parameters[:size], parameters[size] + np.concatenate([[0], np.cumsum(gaps)])
 
 
+def _links(toxic_with: np.ndarray, other_with: np.ndarray, toxic: int, other: int) -> np.ndarray:
+    """The G-test statistic of each word from the toxic and the other documents that have it."""
+    share = (toxic_with + other_with) / (toxic + other)
+    total = np.zeros(len(share))
+    for seen, expected in ((toxic_with, toxic * share), (other_with, other * share),
+                           (toxic - toxic_with, toxic * (1 - share)), (other - other_with, other * (1 - share))):
+        total += 2 * seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))
+    return total
+
+
 def train_severity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    label_column: str = "toxic", per_class: int = SAMPLE_PER_CLASS) -> SeverityModel:
     """Fit severity grades 0 (not toxic), 1 (toxic) and 2 (heavily toxic) from toxic / not toxic labels.
 
-    Uses at most ``per_class`` labelled documents of each class. The ``VOCABULARY`` words whose share
-    of toxic documents differs most from that of others get weights. A toxic document counts as heavy
+    Uses at most ``per_class`` labelled documents of each class. Every word whose link with
+    toxicity is hardly chance gets a weight, however rare it is. A toxic document counts as heavy
     when it has more distinct words typical of toxic ones than the median toxic document. Rows with a
-    null id, label or text teach nothing; without toxic rows every text has severity near 0.
+    null id, label or text teach nothing; without toxic rows or linked words every text has severity near 0.
     """
     chosen = sample_per_class(labels, id_column, F.col(label_column), per_class)
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(
@@ -111,26 +124,25 @@ def train_severity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
         return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(word.view(np.int64)))]
 
     keep = {"id": F.col("id"), "toxic": F.col("good")}
-    texts = saved(map_texts(source, keep, F.col("text"), words, "words array<long>").dropDuplicates(["id"]), "labelled")
-    sizes = dict(texts.groupBy("toxic").count().collect())
-    toxic, other = sizes.get(True, 0), sizes.get(False, 0)
-    if not toxic or not other:
-        return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([5.0, 10.0]))
-    spread = texts.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
-        F.sum(F.col("toxic").cast("double") / toxic).alias("a"), F.sum((~F.col("toxic")).cast("double") / other).alias("b"))
-    apart = (F.col("a") - F.col("b")) / F.sqrt((F.col("a") + F.col("b")) / 2 + 1 / toxic)
-    top = spread.orderBy(F.abs(apart).desc(), "word").limit(VOCABULARY).select("word", (apart > 0.3).alias("typical")).toPandas()
-    top = top.assign(word=top["word"].to_numpy().view(np.uint64)).sort_values("word")
-    vocabulary = top["word"].to_numpy()
-    known = F.array(*(F.lit(int(w)) for w in vocabulary.view(np.int64)))
-    frame = texts.select("id", "toxic", F.array_intersect("words", known).alias("words")).toPandas().sort_values("id")
-    x = np.zeros((len(frame), len(vocabulary)))
-    for i, words in enumerate(frame["words"]):
-        x[i, np.searchsorted(vocabulary, np.asarray(words, np.int64).view(np.uint64))] = 1
+    texts = map_texts(source, keep, F.col("text"), words, "words array<long>").dropDuplicates(["id"])
+    frame = texts.toPandas().sort_values("id")
     is_toxic = frame["toxic"].to_numpy(np.bool_)
-    typical = x @ top["typical"].to_numpy(np.float64)
+    toxic, other = int(is_toxic.sum()), int((~is_toxic).sum())
+    nothing = SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([5.0, 10.0]))
+    if not toxic or not other:
+        return nothing
+    row = np.repeat(np.arange(len(frame)), frame["words"].str.len())
+    vocabulary, word = np.unique(np.concatenate(frame["words"].to_list()).astype(np.int64).view(np.uint64), return_inverse=True)
+    toxic_with, other_with = (np.bincount(word, kind[row], minlength=len(vocabulary)) for kind in (is_toxic, ~is_toxic))
+    known = _links(toxic_with, other_with, toxic, other) >= LEAST_LINK
+    if not known.any():
+        return nothing
+    row, word, vocabulary = row[known[word]], (np.cumsum(known) - 1)[word[known[word]]], vocabulary[known]
+    a, b = toxic_with[known] / toxic, other_with[known] / other
+    is_typical = (a - b) / np.sqrt((a + b) / 2 + 1 / toxic) > 0.3
+    typical = np.bincount(row, is_typical[word], minlength=len(frame))
     grade = is_toxic.astype(np.int64) + (is_toxic & (typical > np.median(typical[is_toxic])))
-    return SeverityModel(vocabulary, *fit_cumulative_link(x, grade, 3))
+    return SeverityModel(vocabulary, *fit_cumulative_link(row, word, len(vocabulary), grade, 3))
 
 
 def score_severity(docs: DataFrame, model: SeverityModel, keep: dict[str, Column], text: Column) -> DataFrame:
