@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import personal_data, secrets
+from vitrine.llm.collocations import collocations
 from vitrine.llm.decontaminate import benchmark_hits, is_contaminated
 from vitrine.llm.mixing import by_order, mix_sources
 from vitrine.llm.ngram_join import near_duplicates
 from vitrine.llm.quality_model import score_quality, train_quality_model
 from vitrine.llm.quality_rules import quality_rules
+from vitrine.llm.search import search
 from vitrine.llm.tables import new_folder
+from vitrine.llm.token_files import token_positions, write_token_ids
 from vitrine.llm.tokens import token_counts
 from vitrine.llm.toxicity import score_severity, train_severity
 from vitrine.llm.warc import read_captures, write_warc
@@ -26,6 +29,8 @@ from vitrine.llm.warc import read_captures, write_warc
 LEAST_QUALITY = 0.3
 SOURCE_WEIGHTS = [3, 1, 2]
 TOKENIZER = "byte_bpe_50k.json"
+#: The tokenizer of training files, and the id that ends each document there.
+TRAINING_TOKENIZER, END_ID = "word_bpe_49k.json", 1
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -115,3 +120,23 @@ def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = N
     file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER)
     counts = token_counts(table(spark, folder, "documents"), file, {"doc_id": F.col("doc_id")}, F.col("text"))
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 phrases of two to five words that stand together most beyond chance."""
+    return collocations(table(spark, folder, "documents"))
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def token_id_files(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write all documents' token ids to ORC files in the shared folder; return where each stands in them.
+
+    ``tokenizers`` is the folder of tokenizer files, by default the one that TOKENIZER_DIR names.
+    """
+    path = new_folder(spark, "token-ids")
+    write_token_ids(table(spark, folder, "documents"), path, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], TRAINING_TOKENIZER), END_ID)
+    return token_positions(spark, path)
