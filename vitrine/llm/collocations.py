@@ -5,10 +5,11 @@ arcs add one word, and a state's weight is how often the phrase occurs. A state'
 its words, so automata of different shards unite by summing weights for one range of numbers at a time.
 A phrase's parts are looked up in the united automaton under the numbers that their own words give.
 
-A phrase occurs at most as often as its parts. Shards therefore follow arcs only through words, then
-through pairs, that the whole corpus has often enough. Two bit tables of fixed size carry this
-knowledge; they may let rare phrases through, which the united weights then drop, but never stop
-a frequent one. Words are compared as 64-bit hashes, sums and scores are exact.
+A phrase occurs at most as often as its parts. Automata therefore grow in steps: shards follow arcs only
+through words, then pairs, then phrases that the whole corpus has often enough. Bit tables of fixed
+size carry this knowledge. They come from weights summed by the leading 32 bits of the states' numbers,
+so they may let rare phrases through, which the last, exact sums drop, but never stop a frequent one.
+Words are compared as 64-bit hashes, sums and scores are exact.
 """
 
 from __future__ import annotations
@@ -40,7 +41,10 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass
 class Shard:
-    """Consecutive words: ``label`` numbers word and language, ``joined`` tells whether the next word follows in the same piece."""
+    """Consecutive words: ``label`` numbers word and language, ``joined`` tells whether the next word follows in the same piece.
+
+    The other fields tell how words are spelled, and are left empty where nobody asks.
+    """
 
     label: np.ndarray
     joined: np.ndarray
@@ -50,8 +54,9 @@ class Shard:
     data: np.ndarray
 
 
-def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[Shard]:
+def _shards(batches: Iterable[pa.RecordBatch], spelled: bool = False) -> Iterator[Shard]:
     """The words of batches (lang_key, text), ``SHARD_WORDS`` or little more at a time."""
+    none = np.zeros(0, np.int64)
     parts: list[Shard] = []
     words = size = 0
     for batch in batches:
@@ -66,7 +71,8 @@ def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[Shard]:
             joined = np.zeros(len(found), np.bool_)
             joined[:-1] = (found.row[1:] == found.row[:-1]) & (ended[found.start[1:]] == ended[found.end[:-1]])
             label = mix(found.hashes() + lang.view(np.uint64) * _STEP)
-            parts.append(Shard(label, joined, lang, found.start + size, found.end + size, data))
+            spelling = (lang, found.start + size, found.end + size, data) if spelled else (none,) * 4
+            parts.append(Shard(label, joined, *spelling))
             words, size = words + len(found), size + len(data)
             if words >= SHARD_WORDS:
                 yield _together(parts)
@@ -81,7 +87,7 @@ def _together(parts: list[Shard]) -> Shard:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each shard's distinct words with their counts."""
-    for shard in _shards(batches):
+    for shard in _shards(batches, spelled=True):
         label, first, count = np.unique(shard.label, return_index=True, return_counts=True)
         data = shard.data.tobytes()
         words = [data[a:b] for a, b in zip(shard.start[first].tolist(), shard.end[first].tolist(), strict=True)]
@@ -111,52 +117,104 @@ def _listed(table: np.ndarray, state: np.ndarray) -> np.ndarray:
     return (table[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
 
 
-def shard_automaton(shard: Shard, longest: int, words: np.ndarray, pairs: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(states, weights, labels of their words) for phrases of 2, 3, ... ``longest`` words, states ascending."""
+@dataclass
+class Known:
+    """What the corpus is known to have often enough: words, and phrases of up to ``size`` words."""
+
+    words: np.ndarray
+    phrases: np.ndarray | None = None
+    size: int = 1
+
+
+def shard_automaton(shard: Shard, longest: int, known: Known) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(state, first word's place) of each occurrence of a phrase of 2, 3, ... ``longest`` words."""
     label, go = shard.label, shard.joined.copy()
-    known = _listed(words, label)
-    go[:-1] &= known[:-1] & known[1:]
-    if pairs is not None:
+    frequent = _listed(known.words, label)
+    go[:-1] &= frequent[:-1] & frequent[1:]
+    if known.size > 1:
         at = np.flatnonzero(go)
-        go[at] = _listed(pairs, follow(label[at], label[at + 1]))
+        go[at] = _listed(known.phrases, follow(label[at], label[at + 1]))
     at = np.arange(len(label))
     state = label
     for size in range(2, longest + 1):
         goes = go[at + size - 2]
         at = at[goes]
         state = follow(state[goes], label[at + size - 1])
-        found, first, weight = np.unique(state, return_index=True, return_counts=True)
-        yield found, weight, label[at[first][:, None] + np.arange(size)]
+        if 2 < size <= known.size:
+            goes = _listed(known.phrases, state)
+            at, state = at[goes], state[goes]
+        yield state, at
+
+
+def _ranges(state: np.ndarray, ranges: int) -> list[tuple[int, slice]]:
+    """Where ascending states, or their leading 32 bits, fall into each range of numbers."""
+    leading = state >> np.uint64(32) if state.dtype == np.uint64 else state.astype(np.uint64)
+    cut = np.searchsorted(leading * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1, dtype=np.uint64)).tolist()
+    return [(r, slice(a, b)) for r, (a, b) in enumerate(zip(cut[:-1], cut[1:], strict=True)) if a < b]
+
+
+def _sum_equal(state: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(a place of each distinct state, its summed weight)."""
+    order = np.argsort(state)
+    first = np.flatnonzero(np.diff(state[order], prepend=~state[order[:1]]))
+    return order[first], np.add.reduceat(weight[order].astype(np.int64), first)
 
 
-def _states(docs: DataFrame, longest: int, least: int, n_words: int, words: np.ndarray, pairs: np.ndarray | None = None) -> DataFrame:
+def _frequent_phrases(docs: DataFrame, longest: int, least: int, ranges: int, known: Known) -> Known:
+    """A table of phrases of up to ``longest`` words whose leading bits occur ``least`` times."""
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = pa.Codec("zstd").compress
+        for shard in _shards(batches):
+            states = [(state >> np.uint64(32)).astype(np.uint32) for state, _ in shard_automaton(shard, longest, shared.value)]
+            slot, weight = np.unique(np.concatenate(states), return_counts=True)
+            rows = _ranges(slot, ranges)
+            steps = [np.diff(slot[own], prepend=np.uint32(0)) for _, own in rows]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([r for r, _ in rows], pa.int32()), pa.array([len(x) for x in steps], pa.int32()),
+                pa.array([pack(x.tobytes(), asbytes=True) for x in steps], pa.binary()),
+                pa.array([pack(weight[own].astype(np.uint32).tobytes(), asbytes=True) for _, own in rows], pa.binary())],
+                ["part", "count", "steps", "weights"])
+
+    def unite(group: pa.Table) -> pa.Table:
+        unpack = pa.Codec("zstd").decompress
+        sizes = group["count"].to_pylist()
+        steps, weights = ([np.frombuffer(unpack(x, 4 * n, asbytes=True), np.uint32) for n, x in zip(sizes, group[name].to_pylist(), strict=True)]
+                          for name in ("steps", "weights"))
+        slot = np.concatenate([np.cumsum(x, dtype=np.uint32) for x in steps])
+        place, total = _sum_equal(slot, np.concatenate(weights))
+        return pa.table([pa.array((slot[place[total >= least]].astype(np.uint64) << np.uint64(32)).view(np.int64))], ["state"])
+
+    shards = docs.mapInArrow(build, "part int, count int, steps binary, weights binary")
+    return Known(known.words, _frequent(shards.groupBy("part").applyInArrow(unite, "state long"), "state"), longest)
+
+
+def _states(docs: DataFrame, longest: int, least: int, ranges: int, known: Known) -> DataFrame:
     """(state, size, a, path, heads, tails) of phrases that occur ``least`` times: the united automaton.
 
     ``path`` holds the labels of the words; ``heads`` and ``tails`` the states of both parts when the
     phrase is cut after its first, second, ... word.
     """
-    ranges = 64 + n_words // RANGE_WORDS
-    tables = docs.sparkSession.sparkContext.broadcast((words, pairs))
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
-            for size, (state, weight, path) in enumerate(shard_automaton(shard, longest, *tables.value), 2):
-                part = ((state >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
-                cut = np.searchsorted(part, np.arange(ranges + 1))
-                rows = [(r, a, b) for r, (a, b) in enumerate(zip(cut[:-1], cut[1:], strict=True)) if a < b]
+            for size, (state, at) in enumerate(shard_automaton(shard, longest, shared.value), 2):
+                state, first, weight = np.unique(state, return_index=True, return_counts=True)
+                path = shard.label[at[first][:, None] + np.arange(size)]
+                rows = _ranges(state, ranges)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([r for r, *_ in rows], pa.int32()), pa.array([size] * len(rows), pa.int32()),
-                    *(pa.array([x[a:b].tobytes() for _, a, b in rows], pa.binary()) for x in (state, weight.astype(np.uint32), path))],
+                    pa.array([r for r, _ in rows], pa.int32()), pa.array([size] * len(rows), pa.int32()),
+                    *(pa.array([x[own].tobytes() for _, own in rows], pa.binary()) for x in (state, weight.astype(np.uint32), path))],
                     ["part", "size", "states", "weights", "paths"])
 
     def unite(group: pa.Table) -> pa.Table:
         size = group["size"][0].as_py()
         state, weight, path = (np.concatenate([np.frombuffer(x, kind) for x in group[name].to_pylist()])
                                for name, kind in (("states", np.uint64), ("weights", np.uint32), ("paths", np.uint64)))
-        order = np.argsort(state)
-        first = np.flatnonzero(np.diff(state[order], prepend=~state[order[:1]]))
-        total = np.add.reduceat(weight[order].astype(np.int64), first)
-        kept = order[first[total >= least]]
+        place, total = _sum_equal(state, weight)
+        kept = place[total >= least]
         path = path.reshape(-1, size)[kept]
         heads, tails = [path[:, 0]], [path[:, size - 1]]
         for k in range(1, size - 1):
@@ -198,9 +256,11 @@ def collocations(docs: DataFrame, text_column: str = "text", lang_column: str =
     sizes = words.groupBy("lang_key").agg(F.sum("a").alias("n"))
     n_words = sizes.agg(F.sum("n")).first()[0] or 0
     words = words.where(F.col("a") >= least)
-    listed = _frequent(words, "label")
-    pairs = _frequent(_states(texts, 2, least, n_words, listed), "state")
-    phrases = saved(_states(texts, longest, least, n_words, listed, pairs), "phrases")
+    ranges = 64 + n_words // RANGE_WORDS
+    known = Known(_frequent(words, "label"))
+    for size in sorted({2, longest}):
+        known = _frequent_phrases(texts, size, least, ranges, known)
+    phrases = saved(_states(texts, longest, least, ranges, known), "phrases")
 
     counts = phrases.select("state", "a").unionByName(words.select(F.col("label").alias("state"), "a"))
     spelled = phrases.select("state", F.posexplode("path").alias("at", "label")).join(words.select("label", "lang_key", "word"), "label")
