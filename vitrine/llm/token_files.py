@@ -8,6 +8,8 @@ from one total per part.
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -18,60 +20,95 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vitrine.llm.tables import map_texts
-from vitrine.llm.words import Words, chunks
+from vitrine.llm.tokens import BYTE_ALPHABET
+from vitrine.llm.words import SPACES, chunks, range_hashes
 
 #: Distinct words whose ids a task remembers; beyond it, it starts anew.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 #: How the files are laid out: stripes of about 16 MB, an index entry for every 1000 rows.
 ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "orc.row.index.stride": "1000",
                "orc.stripe.size": str(16 << 20), "compression": "zstd"}
 
 
+#: Kinds of bytes: white space, ASCII letter, apostrophe, other ASCII, part of another character.
+_SPACE, _LETTER, _APOSTROPHE, _MARK, _OTHER = range(5)
+_KIND = np.full(256, _OTHER, np.uint8)
+_KIND[:128] = [_SPACE if b in SPACES else _LETTER if chr(b).isalpha() else _APOSTROPHE if b == 39 else _MARK for b in range(128)]
+#: Between which kinds a text may be cut: no token of theirs spans these places.
+_CUT = np.zeros((5, 5), np.bool_)
+_CUT[_SPACE], _CUT[:, _SPACE] = True, True
+_CUT[_LETTER, [_APOSTROPHE, _MARK]], _CUT[_MARK, _LETTER] = True, True
+#: Words of Latin letters, which normalizing only turns to lower case; a capital I with a dot would become two characters.
+_LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
+
+
 class WordEncoder:
-    """Encodes texts by encoding each distinct word between white space once.
+    """Encodes texts by encoding each distinct word once.
 
-    This equals encoding whole texts for tokenizers that drop white space, as no token then spans it.
+    This equals encoding whole texts for tokenizers that drop white space and keep letters apart from
+    marks and digits.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.merge = self.tokenizer.model.tokenize
+        rules = json.loads(definition)
+        self.special = [t["content"].encode() for t in rules.get("added_tokens", [])]
+        normal = rules.get("normalizer") or {}
+        self.lower = "Lowercase" in {n["type"] for n in normal.get("normalizers", [normal]) if n}
         self._forget()
 
     def _forget(self) -> None:
         self.places: dict[int, int] = {}
         self.ids, self.first = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
+    def _encode_word(self, word: str) -> list[int]:
+        if self.lower and _LATIN.fullmatch(word):
+            return [t.id for t in self.merge(word.lower().encode().decode("latin-1").translate(BYTE_ALPHABET))]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
     def _learn(self, hashes: list[int], words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        found = [self._encode_word(w) for w in words]
         self.places.update(zip(hashes, range(len(self.places), len(self.places) + len(hashes)), strict=True))
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum([len(f) for f in found])])
         self.ids = np.concatenate([self.ids, np.array([i for f in found for i in f], np.int32)])
 
+    def _words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Byte positions where words start and end. A text that holds a special string is cut at white space only."""
+        kind = _KIND[data]
+        if any(s in data.tobytes() for s in self.special):
+            kind[kind != _SPACE] = _OTHER
+        edge = np.ones(len(data) + 1, np.bool_)
+        edge[1:-1] = _CUT[kind[:-1], kind[1:]]
+        edge[offsets] = True
+        edge = np.flatnonzero(edge)
+        inside = kind[edge[:-1]] != _SPACE
+        return edge[:-1][inside], edge[1:][inside]
+
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
         """The ids of each text, followed by ``end_id``; null is the empty text."""
         counts, values = [], []
         for _, data, offsets in chunks(texts):
-            words = Words(data, offsets)
-            hashes, first, word = np.unique(words.hashes(), return_index=True, return_inverse=True)
+            start, end = self._words(data, offsets)
+            hashes, first, word = np.unique(range_hashes(data, start, end), return_index=True, return_inverse=True)
             if len(self.places) > KNOWN_WORDS:
                 self._forget()
             listed = hashes.tolist()
             new = [i for i, h in enumerate(listed) if h not in self.places]
             if new:
                 text = data.tobytes()
-                spans = zip(words.start[first[new]].tolist(), words.end[first[new]].tolist(), strict=True)
+                spans = zip(start[first[new]].tolist(), end[first[new]].tolist(), strict=True)
                 self._learn([listed[i] for i in new], [text[a:b].decode() for a, b in spans])
             place = np.array([self.places[h] for h in listed], np.int64)[word]
-            size = (self.first[place + 1] - self.first[place])
+            size = self.first[place + 1] - self.first[place]
             before = np.concatenate([[0], np.cumsum(size)])  # ids before each word, without end ids
-            rows = np.arange(len(offsets) - 1)
-            out = np.empty(before[-1] + len(rows), np.int32)
-            at = np.arange(before[-1]) - np.repeat(before[:-1], size)
-            out[np.arange(before[-1]) + np.repeat(words.row, size)] = self.ids[np.repeat(self.first[place], size) + at]
-            ends = before[words.first[1:]] + rows
-            out[ends] = end_id
+            ends = before[np.searchsorted(start, offsets[1:])] + np.arange(len(offsets) - 1)
+            out = np.full(before[-1] + len(ends), end_id, np.int32)
+            inside = np.ones(len(out), np.bool_)
+            inside[ends] = False
+            out[inside] = self.ids[np.repeat(self.first[place] - before[:-1], size) + np.arange(before[-1])]
             counts.append(np.diff(ends, prepend=-1))
             values.append(out)
         ends = np.concatenate([[0], np.cumsum(np.concatenate([*counts, np.zeros(0, np.int64)]))])
