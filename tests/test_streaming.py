@@ -1,8 +1,14 @@
 """Exactly-once application of order batches and merge-on-read upserts (rows made up for the tests)."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from vitrine.operators.products import product_ids
 from vitrine.streaming.orders import apply_order_batch, ingested_fact, ingested_rejects, start_order_ingest
-from vitrine.streaming.upserts import current_customers, merge_customers
+from vitrine.streaming.upserts import (
+    current_customers, current_products, current_rejects, current_sales, customer_table, merge_customers, merge_orders, merge_products,
+    product_table, reject_table, sales_table, start_order_upsert,
+)
 
 from tests import builders as B
 
@@ -54,8 +60,85 @@ def test_customer_upsert_keeps_latest_whatever_the_order(spark, tmp_path):
     older = B.customers(spark, [{"cpf": "1", "nome": "Old", "data_criacao": "01/01/2020", "src_file": "c2.xlsx"}])
     newer = B.customers(spark, [{"cpf": "1", "nome": "New", "data_criacao": "01/01/2023", "src_file": "c1.xlsx"}])
     other = B.customers(spark, [{"cpf": "2", "nome": "Other", "data_criacao": "01/01/2021", "src_file": "c3.xlsx"}])
-    table = str(tmp_path / "t")
+    path = str(tmp_path / "t")
     for batch in [newer, older, other, newer]:
-        merge_customers(batch, table)
-    rows = current_customers(spark, table).collect()
+        merge_customers(batch, customer_table(spark, path))
+    rows = current_customers(spark, path).collect()
     assert sorted((r.tax_id, r.name) for r in rows) == [("1", "New"), ("2", "Other")]
+
+
+def _customer(spark, *tax_ids, file="c1.xlsx"):
+    return B.customers(spark, [{"cpf": t, "nome": f"Name {t} {file}", "data_criacao": "01/01/2020", "src_file": file} for t in tax_ids])
+
+
+def test_unfinished_merge_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "t")
+    table = customer_table(spark, path)
+    merge_customers(_customer(spark, *map(str, range(50))), table)
+
+    # The job dies after writing new buckets, before naming them.
+    monkeypatch.setattr(spark, "createDataFrame", lambda *a, **k: (_ for _ in ()).throw(RuntimeError("executor lost")))
+    with pytest.raises(RuntimeError):
+        table.merge(current_customers(spark, path).limit(3).withColumn("name", F.lit("half")))
+    monkeypatch.undo()
+    assert current_customers(spark, path).count() == 50
+    assert current_customers(spark, path).where("name = 'half'").count() == 0
+    assert len(customer_table(spark, path).unused_folders()) == 1
+
+    merge_customers(_customer(spark, "new"), customer_table(spark, path))
+    assert current_customers(spark, path).count() == 51
+
+
+def test_merge_rewrites_only_touched_buckets_and_drops_old_ones(spark, tmp_path):
+    path = str(tmp_path / "t")
+    table = customer_table(spark, path)
+    merge_customers(_customer(spark, *map(str, range(200))), table)
+    before = table._newest()[1]
+    merge_customers(_customer(spark, "7", file="c2.xlsx"), table)
+    after = table._newest()[1]
+    assert sum(a != b for a, b in zip(before, after, strict=True)) == 1
+    assert current_customers(spark, path).where("name = 'Name 7 c2.xlsx'").count() == 1
+    for file in ("c3.xlsx", "c4.xlsx", "c5.xlsx"):
+        merge_customers(_customer(spark, *map(str, range(200)), file=file), table)
+    folders = list((tmp_path / "t" / "data").iterdir())
+    assert len(folders) == 2  # the newest version and the one before it
+    assert current_customers(spark, path).count() == 200
+
+
+def test_product_upsert_inherits_from_the_last_parent(spark, tmp_path):
+    path = str(tmp_path / "t")
+    first = B.products(spark, [{"id": 1, "sku": "P", "nome": "Old", "categoria_nome_nivel_1": "Cat"}, {"id": 2, "sku": "V", "sku_pai": "P"}])
+    second = B.products(spark, [{"id": 3, "sku": "P", "nome": "New", "src_file": "f-001.xlsx"}])
+    for batch in (second, first, second):
+        merge_products(batch, product_table(spark, path))
+    rows = {r.sku: (r.product_id, r.name, r.category) for r in current_products(spark, path).collect()}
+    assert rows == {"P": (3, "New", "CATEGORIA NÃO ENCONTRADA"), "V": (2, "New", "CATEGORIA NÃO ENCONTRADA")}
+
+
+def test_orders_exported_again_replace_their_lines(spark, tmp_path):
+    ids = product_ids(B.products(spark, [{"id": 1, "sku": "A"}, {"id": 2, "sku": "B"}]))
+    both, one, unknown = '[{"produto_id":1},{"produto_id":2}]', '[{"produto_id":2}]', '[{"produto_id":9}]'
+    files = {
+        "a.xlsx": [(10, "Pago", both), (11, "Pago", one), (12, "Pago", both), (13, "Pago", one)],
+        "b.xlsx": [(10, "Pedido Cancelado", one), (11, "Pago", "junk"), (12, "Pago", unknown), (14, "Pago", both), (14, "Entregue", one)],
+        "c.xlsx": [(13, "Pago", "[]")],
+    }
+    batches = {name: _orders(spark, [
+        {"pedido_numero": o, "pedido_situacao": s, "items_json": items, "src_file": name, "src_row": i} for i, (o, s, items) in enumerate(rows, 2)])
+        for name, rows in files.items()}
+    path = str(tmp_path / "t")
+    for name in ("b.xlsx", "c.xlsx", "a.xlsx", "b.xlsx", "a.xlsx"):  # late and repeated files
+        merge_orders(batches[name], ids, sales_table(spark, path), reject_table(spark, path))
+    found = sorted((r.order_id, r.status, r.product_id, r.src_file, r.src_row, r.item_pos) for r in current_sales(spark, path).collect())
+    assert found == [(10, "Pedido Cancelado", 2, "b.xlsx", 2, 0), (11, "Pago", 2, "a.xlsx", 3, 0), (14, "Entregue", 2, "b.xlsx", 6, 0)]
+    assert [(r.order_id, r.reason) for r in current_rejects(spark, path).collect()] == [(11, "invalid_json")]
+
+
+def test_order_upsert_survives_a_stop(spark, tmp_path):
+    ids = product_ids(B.products(spark, [{"id": 1, "sku": "A"}]))
+    path, incoming = str(tmp_path / "out"), str(tmp_path / "in")
+    for name, status, checkpoint in [("a.xlsx", "Pago", "one"), ("c.xlsx", "Entregue", "one"), ("b.xlsx", "Enviado", "two")]:
+        _orders(spark, [{"pedido_numero": 1, "pedido_situacao": status, "items_json": '[{"produto_id":1}]', "src_file": name}]).coalesce(
+            1).write.mode("append").parquet(incoming)
+        start_order_upsert(spark, incoming, ids, path, str(tmp_path / checkpoint), files_per_trigger=1).awaitTermination()
+    assert [(r.status, r.src_file) for r in current_sales(spark, path).collect()] == [("Entregue", "c.xlsx")]

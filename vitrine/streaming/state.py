@@ -1,15 +1,21 @@
-"""What streaming jobs keep between runs: the identity of a checkpoint, and merged tables."""
+"""What streaming jobs keep between runs: the identity of a checkpoint, and tables merged by key.
+
+A merged table is split into buckets by a hash of its key. A merge writes the buckets that its rows
+touch to a new folder and then, as its last step, one small file that names the folder of every bucket.
+Readers follow the newest such file, so a merge that stops half-way leaves the table as it was.
+"""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-VERSION = "version"
+BUCKET = "__bucket"
+COMMIT_SCHEMA = "version long, folders array<string>"
 
 
 def existing_table(spark: SparkSession, path: str) -> DataFrame | None:
@@ -32,22 +38,71 @@ def checkpoint_run(spark: SparkSession, checkpoint_dir: str) -> str:
     return kept.first()[0]
 
 
-def latest_version(spark: SparkSession, table_dir: str) -> tuple[int, DataFrame | None]:
-    """The number and rows of the newest version of a merged table; (0, None) before the first."""
-    versions = existing_table(spark, table_dir)
-    if versions is None:
-        return 0, None
-    newest = versions.agg(F.max(VERSION)).first()[0]
-    return (newest, versions.where(F.col(VERSION) == newest).drop(VERSION)) if newest is not None else (0, None)
+class MergedTable:
+    """A table with one winning row per key, merged batch by batch by a single writer.
 
+    ``keep`` picks the winners among rows of any age by their own values, so merging rows again, or in
+    another order, changes nothing. ``buckets`` is settled by the first merge. The writer deletes folders
+    that it replaced itself, once the version after them is replaced too, so that readers can finish;
+    what stopped or earlier runs left behind is listed by ``unused_folders``.
+    """
 
-def merge_into(table_dir: str, new: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> None:
-    """Write the next version of a merged table: ``keep`` picks the winning rows of the old version and ``new``.
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], keep: Callable[[DataFrame], DataFrame], buckets: int = 32):
+        self.spark, self.path, self.keys, self.keep, self.buckets = spark, path, list(keys), keep, buckets
+        self._own: list[str] = []
+        self._replaced: list[str] = []
 
-    Merging the same rows again changes nothing, so replayed batches and new checkpoints are harmless.
-    """
-    number, old = latest_version(new.sparkSession, table_dir)
-    rows = keep(new if old is None else old.unionByName(new))
-    # A version without rows would leave no file to find it by.
-    if not rows.isEmpty():
-        rows.hint("rebalance").write.mode("overwrite").parquet(f"{table_dir}/{VERSION}={number + 1}")
+    def _newest(self) -> tuple[int, list[str | None]] | None:
+        """The number of the newest finished version and each bucket's folder (None: no rows)."""
+        commits = existing_table(self.spark, f"{self.path}/commits")
+        newest = None if commits is None else commits.orderBy(F.desc("version")).first()
+        return None if newest is None else (newest.version, newest.folders)
+
+    def _read(self, folders: Sequence[str | None], buckets: Sequence[int]) -> DataFrame | None:
+        paths = [f"{self.path}/data/{folders[b]}/{BUCKET}={b}" for b in buckets if folders[b]]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def rows(self) -> DataFrame | None:
+        """The newest finished version; None before the first."""
+        newest = self._newest()
+        return None if newest is None else self._read(newest[1], range(len(newest[1])))
+
+    def merge(self, new: DataFrame) -> None:
+        """Merge rows into the table, rewriting only the buckets of their keys."""
+        version, folders = self._newest() or (0, [None] * self.buckets)
+        place = F.pmod(F.xxhash64(*self.keys), F.lit(len(folders))).cast("int")
+        name = f"{version + 1}-{uuid.uuid4().hex}"
+        incoming = f"{self.path}/incoming/{name}"
+        new.withColumn(BUCKET, place).write.parquet(incoming)
+        rows = self.spark.read.parquet(incoming)
+        touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
+        if touched:
+            old = self._read(folders, touched)
+            rows = rows.drop(BUCKET)
+            rows = self.keep(rows if old is None else old.unionByName(rows))
+            (rows.withColumn(BUCKET, place).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{self.path}/data/{name}"))
+            folders = [name if b in touched else f for b, f in enumerate(folders)]
+            # One row is one file, which appears whole or not at all.
+            self.spark.createDataFrame([(version + 1, folders)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
+            self._own.append(name)
+            self._clean(folders)
+        self._delete(incoming)
+
+    def _clean(self, folders: Sequence[str | None]) -> None:
+        for name in self._replaced:
+            self._delete(f"{self.path}/data/{name}")
+        self._replaced = [name for name in self._own if name not in folders]
+        self._own = [name for name in self._own if name in folders]
+
+    def _delete(self, path: str) -> None:
+        """Delete a folder that this object wrote."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def unused_folders(self) -> list[str]:
+        """Folders that the newest version doesn't read; delete them when no reader or merge is at work."""
+        newest = self._newest()
+        data = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/data")
+        system = data.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        found = [s.getPath().getName() for s in system.listStatus(data)] if system.exists(data) else []
+        return sorted(f"{self.path}/data/{name}" for name in found if newest is None or name not in newest[1])

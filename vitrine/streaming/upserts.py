@@ -1,29 +1,33 @@
-"""Keeping the customer and product dimensions current as export files arrive.
+"""Keeping customers, products and sales current as export files arrive.
 
-Each micro-batch is reduced to one candidate per key and merged into the table, of which it writes
-the next version. The winner rules are orderings on the rows' own values, so the result does not
-depend on the order in which files arrive, on restarts, or on a file delivered twice. Readers see
-the newest version; older ones may be deleted once no reader uses them.
+Each micro-batch is reduced to one candidate per key and merged into a table. The winner rules are
+orderings on the rows' own values, so the result does not depend on the order in which files arrive, on
+restarts, or on a file delivered twice. An unfinished merge is never seen by readers; the stream repeats it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.operators.customers import DIM_CUSTOMER_COLUMNS, customer_columns, dedup_customers_latest, parse_customer_dates
-from vitrine.operators.dedup import last_in_source_order
+from vitrine.operators.dedup import keep_one_per_key, last_in_source_order
 from vitrine.operators.products import blank_names_to_null, finish_dim_product, parent_products, product_columns
-from vitrine.schema import DIM_PRODUCT_SCHEMA, RAW_CUSTOMERS, RAW_PRODUCTS, raw_schema
-from vitrine.streaming.state import latest_version, merge_into
+from vitrine.operators.sales import (
+    FACT_COLUMNS, is_loadable, item_lines_from, known_product_filter, order_rejects, prepared_orders, where_computed,
+)
+from vitrine.schema import DIM_PRODUCT_SCHEMA, RAW_CUSTOMERS, RAW_ORDERS, RAW_PRODUCTS, SOURCE_POSITION, raw_schema
+from vitrine.streaming.state import MergedTable
 
 
-def _start(spark: SparkSession, table: str, source_dir: str, checkpoint_dir: str, apply, files_per_trigger: int,
-           source_format: str, available_now: bool) -> StreamingQuery:
+def _start(spark: SparkSession, table: str, source_dir: str, checkpoint_dir: str, apply: Callable[[DataFrame], None],
+           files_per_trigger: int, source_format: str, available_now: bool) -> StreamingQuery:
     stream = (spark.readStream.schema(raw_schema(table)).format(source_format)
               .option("maxFilesPerTrigger", files_per_trigger).load(source_dir))
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
+    writer = stream.writeStream.foreachBatch(lambda batch, _: apply(batch)).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -31,35 +35,43 @@ def _start(spark: SparkSession, table: str, source_dir: str, checkpoint_dir: str
 # --- customers: per tax id, the most recent record wins ---------------------------------------
 
 
+def customer_table(spark: SparkSession, table_dir: str) -> MergedTable:
+    """The merged customer table at ``table_dir``."""
+    return MergedTable(spark, table_dir, ["tax_id"], lambda rows: dedup_customers_latest(rows).select(*DIM_CUSTOMER_COLUMNS))
+
+
 def customer_candidates(batch: DataFrame) -> DataFrame:
     """The batch's most recent record per tax id, parsed like the customer dimension."""
     return dedup_customers_latest(parse_customer_dates(customer_columns(batch))).select(*DIM_CUSTOMER_COLUMNS)
 
 
-def merge_customers(batch: DataFrame, table_dir: str) -> None:
+def merge_customers(batch: DataFrame, table: MergedTable) -> None:
     """Merge one micro-batch of customer export rows into the table."""
-    merge_into(table_dir, customer_candidates(batch), lambda rows: dedup_customers_latest(rows).select(*DIM_CUSTOMER_COLUMNS))
+    table.merge(customer_candidates(batch))
 
 
 def start_customer_upsert(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                           files_per_trigger: int = 16, source_format: str = "parquet",
                           available_now: bool = True) -> StreamingQuery:
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_customers(batch, table_dir)
-
-    return _start(spark, RAW_CUSTOMERS, source_dir, checkpoint_dir, apply, files_per_trigger, source_format,
-                  available_now)
+    table = customer_table(spark, table_dir)
+    return _start(spark, RAW_CUSTOMERS, source_dir, checkpoint_dir, lambda batch: merge_customers(batch, table),
+                  files_per_trigger, source_format, available_now)
 
 
 def current_customers(spark: SparkSession, table_dir: str) -> DataFrame:
     """The customer table now: one row per tax id, latest sign-up date first (nulls last), then the
     later source position."""
-    return latest_version(spark, table_dir)[1].select(*DIM_CUSTOMER_COLUMNS)
+    return customer_table(spark, table_dir).rows().select(*DIM_CUSTOMER_COLUMNS)
 
 
 # --- products: per SKU, the last exported record wins -----------------------------------------
 
 
+def product_table(spark: SparkSession, table_dir: str) -> MergedTable:
+    """The merged product table at ``table_dir``."""
+    return MergedTable(spark, table_dir, ["role", "sku"], lambda rows: last_in_source_order(rows, ["role", "sku"]))
+
+
 def product_candidates(batch: DataFrame) -> DataFrame:
     """Per SKU, the batch's last row (role 'row') and its last parent row (role 'parent'); the
     parent rows feed name and category inheritance when the table is read."""
@@ -69,26 +81,85 @@ def product_candidates(batch: DataFrame) -> DataFrame:
     return last.unionByName(parents)
 
 
-def merge_products(batch: DataFrame, table_dir: str) -> None:
+def merge_products(batch: DataFrame, table: MergedTable) -> None:
     """Merge one micro-batch of product export rows into the table."""
-    merge_into(table_dir, product_candidates(batch), lambda rows: last_in_source_order(rows, ["role", "sku"]))
+    table.merge(product_candidates(batch))
 
 
 def start_product_upsert(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                          files_per_trigger: int = 16, source_format: str = "parquet",
                          available_now: bool = True) -> StreamingQuery:
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_products(batch, table_dir)
-
-    return _start(spark, RAW_PRODUCTS, source_dir, checkpoint_dir, apply, files_per_trigger, source_format,
-                  available_now)
+    table = product_table(spark, table_dir)
+    return _start(spark, RAW_PRODUCTS, source_dir, checkpoint_dir, lambda batch: merge_products(batch, table),
+                  files_per_trigger, source_format, available_now)
 
 
 def current_products(spark: SparkSession, table_dir: str) -> DataFrame:
     """The product table now: per SKU its last row, name and category inherited from the last
     parent row of its parent SKU over everything received."""
-    latest = latest_version(spark, table_dir)[1]
+    latest = product_table(spark, table_dir).rows()
     rows = latest.where(F.col("role") == "row").drop("role")
     lookup = latest.where(F.col("role") == "parent").select("sku", "name", "category")
     return finish_dim_product(rows, lookup).select(*[f.name for f in DIM_PRODUCT_SCHEMA.fields])
 
+
+# --- sales: per order, the lines of its last loadable export row count -------------------------
+
+
+def sales_table(spark: SparkSession, table_dir: str) -> MergedTable:
+    """One row per order: where its last loadable export row stands, and that row's sales lines.
+
+    An order whose last row has no lines keeps an empty list, so that an older row can't come back.
+    """
+    def keep(rows: DataFrame) -> DataFrame:
+        return keep_one_per_key(rows, ["order_id"], [*SOURCE_POSITION, F.size("lines")], largest=True)
+
+    return MergedTable(spark, f"{table_dir}/sales", ["order_id"], keep)
+
+
+def reject_table(spark: SparkSession, table_dir: str) -> MergedTable:
+    """Order rows that can't be fully loaded, once per source row."""
+    return MergedTable(spark, f"{table_dir}/rejects", SOURCE_POSITION, lambda rows: last_in_source_order(rows, SOURCE_POSITION))
+
+
+def order_candidates(prepared: DataFrame, product_ids: DataFrame) -> DataFrame:
+    """(order_id, src_file, src_row, lines) of every loadable row, and the same without lines.
+
+    Where a row has lines, the entry with them wins when the table keeps one.
+    """
+    key = ["order_id", *SOURCE_POSITION]
+    lines = known_product_filter(item_lines_from(prepared), product_ids)
+    line = F.struct("item_pos", *(c for c in FACT_COLUMNS if c not in (*key, "item_pos")))
+    with_lines = lines.groupBy(*key).agg(F.sort_array(F.collect_list(line)).alias("lines"))
+    empty = F.array().cast(with_lines.schema["lines"].dataType)
+    return with_lines.unionByName(where_computed(prepared, is_loadable(), F.struct(*key)).withColumn("lines", empty))
+
+
+def merge_orders(batch: DataFrame, product_ids: DataFrame, sales: MergedTable, rejects: MergedTable) -> None:
+    """Merge one micro-batch of order export rows: rejects first, so that no merged batch lacks them."""
+    prepared = prepared_orders(batch)
+    rejects.merge(order_rejects(prepared))
+    sales.merge(order_candidates(prepared, product_ids))
+
+
+def start_order_upsert(spark: SparkSession, source_dir: str, product_ids: DataFrame, table_dir: str, checkpoint_dir: str,
+                       files_per_trigger: int = 16, source_format: str = "parquet", available_now: bool = True) -> StreamingQuery:
+    """Keep the sales fact current: an order exported again replaces its earlier lines.
+
+    ``start_order_ingest`` instead adds the lines of every export and never replaces any.
+    """
+    sales, rejects = sales_table(spark, table_dir), reject_table(spark, table_dir)
+    return _start(spark, RAW_ORDERS, source_dir, checkpoint_dir, lambda batch: merge_orders(batch, product_ids, sales, rejects),
+                  files_per_trigger, source_format, available_now)
+
+
+def current_sales(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The sales fact now: per order, the lines of its last loadable row in source order."""
+    orders = sales_table(spark, table_dir).rows()
+    return orders.select("order_id", *SOURCE_POSITION, F.explode("lines").alias("line")).select(
+        *(F.col(c if c in ("order_id", *SOURCE_POSITION) else f"line.{c}").alias(c) for c in FACT_COLUMNS))
+
+
+def current_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
+    """All order rows received so far that can't be fully loaded, with the reason."""
+    return reject_table(spark, table_dir).rows()
