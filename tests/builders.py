@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
-from vitrine.schema import RAW_CUSTOMERS, RAW_ORDERS, RAW_PRODUCTS, raw_schema
+from vitrine.schema import FACT_SALES_SCHEMA, RAW_CUSTOMERS, RAW_ORDERS, RAW_PRODUCTS, raw_schema
 
 EXPORTED = dt.datetime(2024, 1, 1, 6, 0)
 
@@ -31,3 +32,13 @@ def customers(spark, rows):
 
 def orders(spark, rows):
     return raw_df(spark, RAW_ORDERS, rows)
+
+
+def fact_lines(spark, rows):
+    """Sales lines from dicts of fact columns; money as text. Lines stand in the order given."""
+    money = {f.name for f in FACT_SALES_SCHEMA.fields if f.dataType.typeName() == "decimal"}
+    full = []
+    for i, r in enumerate(rows):
+        r = {"src_file": "f-000.xlsx", "src_row": i + 2, "item_pos": 0, **r}
+        full.append(tuple(Decimal(r[f.name]) if f.name in money and r.get(f.name) is not None else r.get(f.name) for f in FACT_SALES_SCHEMA.fields))
+    return spark.createDataFrame(full, FACT_SALES_SCHEMA)

@@ -1,13 +1,15 @@
 """Values that exports should not hold but do: each must give a defined result (all made up for the tests)."""
 
 import datetime as dt
+import time
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from vitrine.functions import items
 from vitrine.functions.dates import with_timestamp
-from vitrine.functions.numbers import parse_whole_text
+from vitrine.functions.numbers import parse_decimal_comma, parse_whole_text
 from vitrine.operators.dedup import number_rows
 from vitrine.operators.reports import calendar_month_filter
 from vitrine.sources.processed import count_differences
@@ -67,3 +69,17 @@ def test_month_bounds_are_utc_whatever_the_local_zone(spark, monkeypatch):
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_extreme_exponents_and_lengths_are_settled_in_seconds(spark):
+    """Each text with its amount and its whole number."""
+    values = {
+        "1e-99999999": (0, None), "0e99999999": (0, 0), "1e99999999": (None, None), "1e-100": (0, None), "1e3": (1000, 1000),
+        "120e-1": (12, 12), "125e-1": ("12.5", None), "1.20e1": (12, 12), "2e0000000001": (20, 20), "0" * 3000 + "12,75": ("12.75", None),
+        "1.5" + "0" * 5000: ("1.5", None), "7." + "0" * 5000: (7, 7), "9" * 2_000_000: (None, None),
+    }
+    df = spark.createDataFrame([(t,) for t in values], "t string")
+    start = time.monotonic()
+    found = {r[0]: (r[1], r[2]) for r in df.select("t", parse_decimal_comma(F.col("t")), parse_whole_text(F.col("t"))).collect()}
+    assert time.monotonic() - start < 30
+    assert found == {t: (None if a is None else Decimal(a), n) for t, (a, n) in values.items()}

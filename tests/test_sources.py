@@ -75,6 +75,14 @@ def test_date_cells_become_iso_text_that_orders_load(spark):
     assert parsed.select(F.col("created_at").cast("string")).first()[0] == "2024-01-15 10:30:00"
 
 
+def test_number_cells_give_the_digits_that_the_sheet_shows():
+    values = {"182.69999999999999": "182.7", "0.10000000000000001": "0.1", "1.8270000000000001E2": "182.7", "12.5": "12.5", "1e300": "1e300",
+              "12345678901234567": "12345678901234567", "-3.0000000000000001E-2": "-0.03"}
+    rows = '<row r="1"><c r="A1" t="inlineStr"><is><t>a</t></is></c></row>' + "".join(
+        f'<row r="{i}"><c r="A{i}"><v>{v}</v></c></row>' for i, v in enumerate(values, 2))
+    assert next(decode_workbook("w.xlsx", _workbook(rows), ["a"]))["a"].tolist() == list(values.values())
+
+
 def test_read_workbooks_folder(spark, tmp_path):
     rows = '<row r="1"><c r="A1" t="inlineStr"><is><t>a</t></is></c></row>' + "".join(
         f'<row r="{i}"><c r="A{i}" t="inlineStr"><is><t>v{i}</t></is></c></row>' for i in range(2, 7))

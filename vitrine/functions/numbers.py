@@ -11,6 +11,10 @@ MONEY = "decimal(18,4)"
 
 # A plain decimal number: optional sign, digits with at most one point, optional exponent.
 DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# An exponent of more than three digits. Turning such a number, or one of very many digits, into an exact
+# decimal takes minutes, so its size is judged first.
+HUGE_EXPONENT_PATTERN = r"[eE][+-]?0*[1-9][0-9]{3,}$"
+LONG_NUMBER = 1000
 
 
 def parse_decimal_comma(c: Column, to_type: str = MONEY) -> Column:
@@ -22,12 +26,19 @@ def parse_decimal_comma(c: Column, to_type: str = MONEY) -> Column:
     through binary floating point.
     """
     s = F.translate(strip_ws(c), ",", ".")
-    return F.when(s.rlike(DECIMAL_TEXT_PATTERN), s.try_cast(to_type))
+    unusual = (F.length(s) > LONG_NUMBER) | s.rlike(HUGE_EXPONENT_PATTERN)
+    return F.when(s.rlike(DECIMAL_TEXT_PATTERN), F.when(unusual, _settled(s, to_type)).otherwise(s.try_cast(to_type)))
 
 
-def whole_number(d: Column, to_type: str = "bigint") -> Column:
-    """Keep a decimal value only when it is whole, cast to an integer type; otherwise null."""
-    return F.when(d == F.floor(d), d.try_cast(to_type))
+def _settled(s: Column, to_type: str) -> Column:
+    """A number with a huge exponent or very many digits: 0 when tiny, null when too large for ``to_type``.
+
+    Others lose leading zeros and all but 30 digits after the point, which no supported type holds.
+    With an exponent, such a long number is not read.
+    """
+    size = F.abs(s.cast("double"))
+    return (F.when(size < 1e-30, F.lit(0).cast(to_type))
+            .when((size < 1e38) & ~s.rlike("[eE]"), F.regexp_replace(s, r"^([+-]?)0*([0-9]*\.?[0-9]{0,30}).*$", "$1$2").try_cast(to_type)))
 
 
 PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]{1,18}$"
@@ -38,12 +49,21 @@ EXPONENT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)[eE][+-]?[0-9]+$"
 def parse_whole_text(c: Column, to_type: str = "bigint") -> Column:
     """Text such as '123' or '123.0' as a whole number; other text gives null.
 
-    Digits after a point must all be 0, however many there are. Only text with an exponent ('1.2e3')
-    goes through an exact decimal and a whole-value test.
+    Digits after a point must all be 0, however many there are. With an exponent ('1.2e3'), it must move
+    the point past the last digit that is not 0.
     """
     return (F.when(c.rlike(PLAIN_INTEGER_PATTERN), c.try_cast(to_type))
             .when(c.rlike(ZERO_FRACTION_PATTERN), F.substring_index(c, ".", 1).try_cast(to_type))
-            .when(c.rlike(EXPONENT_PATTERN), whole_number(c.try_cast("decimal(38,18)"), to_type)))
+            .when(c.rlike(EXPONENT_PATTERN), _whole_with_exponent(c, to_type)))
+
+
+def _whole_with_exponent(c: Column, to_type: str) -> Column:
+    decimals = F.length(F.regexp_extract(c, r"\.([0-9]*[1-9])0*[eE]", 1))
+    zeros = F.length(F.regexp_extract(c, r"(0*)\.?0*[eE]", 1))  # at the end, before the point
+    exponent = F.regexp_extract(c, "[eE](.+)$", 1).try_cast("int")
+    whole = exponent >= F.when(decimals > 0, decimals).otherwise(-zeros)
+    return (F.when(c.rlike(r"^[+-]?[0.]+[eE]"), F.lit(0).cast(to_type))
+            .when(whole & (exponent < LONG_NUMBER) & (F.length(c) < LONG_NUMBER), c.try_cast("decimal(38,0)").try_cast(to_type)))
 
 
 def net_revenue(total: Column, shipping_fee: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 _ROW = "__kept_row"
@@ -59,15 +59,22 @@ ROWS_PER_BLOCK = 1000
 def number_rows(df: DataFrame, order: Sequence[str], column: str = "row_id") -> DataFrame:
     """Add a 1-based position in ``order``, which must be unique: a name, a row number, then any further columns.
 
-    Rows are counted per block of row numbers, running totals over these few counts give each block's
-    first position, and rows are ranked inside their block. Both steps follow from the rows' own
-    values, so the numbering is the same for any partitioning and any further columns.
+    Rows are counted per block of row numbers. Running totals over the blocks of one name, and over one total
+    per name, give each block's first position, and rows are ranked inside their block. All steps follow from
+    the rows' own values, so the numbering is the same for any partitioning and any further columns.
     """
     name, row, block = order[0], order[1], "__block"
     placed = df.withColumn(block, F.floor(F.col(row) / ROWS_PER_BLOCK))
-    before = Window.orderBy("__name", "__of").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = placed.groupBy(F.col(name).alias("__name"), F.col(block).alias("__of")).agg(F.count("*").alias("__n")).select(
-        "__name", "__of", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"))
+    blocks = placed.groupBy(F.col(name).alias("__name"), F.col(block).alias("__of")).agg(F.count("*").alias("__n"))
+
+    def earlier(window: WindowSpec) -> Column:
+        return F.coalesce(F.sum("__n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    names = blocks.groupBy(F.col("__name").alias("__whole")).agg(F.sum("__n").alias("__n")).select(
+        "__whole", earlier(Window.orderBy("__whole")).alias("__names_before"))
+    within = blocks.select("__name", "__of", earlier(Window.partitionBy("__name").orderBy("__of")).alias("__blocks_before"))
+    firsts = within.join(names, F.col("__name").eqNullSafe(F.col("__whole"))).select(
+        "__name", "__of", (F.col("__names_before") + F.col("__blocks_before")).alias("__before"))
     rank = F.row_number().over(Window.partitionBy(name, block).orderBy(*order))
     same = F.col(name).eqNullSafe(F.col("__name")) & F.col(block).eqNullSafe(F.col("__of"))
     return placed.withColumn("__rank", rank).join(firsts, same).withColumn(

@@ -83,9 +83,9 @@ def with_net_revenue(df: DataFrame) -> DataFrame:
     return df.withColumn("net_revenue", net_revenue(F.col("total"), F.col("shipping_fee")))
 
 
-def order_base(fact: DataFrame, statuses: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
-    """Orders without the 12-month cut: first non-excluded line per order, with net revenue."""
-    cols = [c for c in REPORTING_ORDER_COLUMNS if c not in ("net_revenue", "month")]
+def order_base(fact: DataFrame, statuses: Sequence[str] = EXCLUDED_STATUSES, extra: Sequence[str] = ()) -> DataFrame:
+    """Orders without the 12-month cut: first non-excluded line per order, with net revenue and ``extra`` fact columns."""
+    cols = [*(c for c in REPORTING_ORDER_COLUMNS if c not in ("net_revenue", "month")), *extra]
     return with_net_revenue(orders_from_lines(exclude_statuses(fact, statuses).select(*cols)))
 
 

@@ -18,7 +18,8 @@ from vitrine.functions.dates import with_order_timestamp
 from vitrine.functions.items import count_leading_objects, item_map, items_array, leading_objects, map_text, parse_wrapped
 from vitrine.functions.numbers import MONEY, parse_decimal_comma, parse_whole_text
 from vitrine.functions.text import is_blank
-from vitrine.schema import FACT_SALES_SCHEMA, ITEM_KEYS, ITEM_PRICES, ORDER_AMOUNTS, ORDER_HEADERS
+from vitrine.operators.dedup import keep_one_per_key
+from vitrine.schema import FACT_SALES_SCHEMA, ITEM_KEYS, ITEM_PRICES, ORDER_AMOUNTS, ORDER_HEADERS, SOURCE_POSITION
 from vitrine.sources.exports import distinct_rows, select_mapped
 
 HEADER_TEXT_COLUMNS = [
@@ -33,9 +34,13 @@ REJECT_INVALID_DATE = "invalid_date"
 REJECT_NON_OBJECT_ITEM = "non_object_item"
 
 
-def order_header_columns(raw_orders: DataFrame) -> DataFrame:
-    """The nineteen header fields and the item array under the fact's names, values unparsed."""
-    return distinct_rows(select_mapped(raw_orders, ORDER_HEADERS))
+def order_header_columns(raw_orders: DataFrame, repeats: bool = False) -> DataFrame:
+    """The nineteen header fields and the item array under the fact's names, values unparsed.
+
+    ``repeats`` leaves source rows that were delivered again, for reports that drop them later on narrower rows.
+    """
+    headers = select_mapped(raw_orders, ORDER_HEADERS)
+    return headers if repeats else distinct_rows(headers)
 
 
 def parse_items(orders: DataFrame) -> DataFrame:
@@ -70,10 +75,10 @@ def reject_reason() -> F.Column:
     )
 
 
-def prepared_orders(raw_orders: DataFrame, keep_raw: bool = False) -> DataFrame:
+def prepared_orders(raw_orders: DataFrame, keep_raw: bool = False, repeats: bool = False) -> DataFrame:
     """Distinct order rows with parsed items, typed header and a reject reason. Parsing happens
     once per order row, before the items are exploded."""
-    orders = parse_items(type_order_header(order_header_columns(raw_orders), keep_raw))
+    orders = parse_items(type_order_header(order_header_columns(raw_orders, repeats), keep_raw))
     return orders.withColumn("reason", reject_reason())
 
 
@@ -193,3 +198,40 @@ def build_fact_sales(raw_orders: DataFrame, product_ids: DataFrame) -> tuple[Dat
     prepared = prepared_orders(raw_orders)
     fact = known_product_filter(item_lines_from(prepared), product_ids)
     return fact, order_rejects(prepared)
+
+
+def lines_with_repeats(raw_orders: DataFrame, product_ids: DataFrame) -> DataFrame:
+    """Fact lines in which a source row that was delivered again counts again.
+
+    Enough for reports on distinct or first lines, and spares shuffling the item arrays.
+    """
+    return known_product_filter(item_lines_from(prepared_orders(raw_orders, repeats=True)), product_ids)
+
+
+# --- orders exported again --------------------------------------------------------------------
+
+
+_ORDER_ROW = ("order_id", *SOURCE_POSITION)
+
+
+def order_candidates(prepared: DataFrame, product_ids: DataFrame) -> DataFrame:
+    """(order_id, src_file, src_row, lines) of every loadable row, and the same without lines.
+
+    Where a row has lines, ``last_order_rows`` keeps the entry with them.
+    """
+    lines = known_product_filter(item_lines_from(prepared), product_ids)
+    line = F.struct("item_pos", *(c for c in FACT_COLUMNS if c not in (*_ORDER_ROW, "item_pos")))
+    with_lines = lines.groupBy(*_ORDER_ROW).agg(F.sort_array(F.collect_list(line)).alias("lines"))
+    empty = F.array().cast(with_lines.schema["lines"].dataType)
+    return with_lines.unionByName(where_computed(prepared, is_loadable(), F.struct(*_ORDER_ROW)).withColumn("lines", empty))
+
+
+def last_order_rows(candidates: DataFrame) -> DataFrame:
+    """Per order, its last loadable export row in source order."""
+    return keep_one_per_key(candidates, ["order_id"], [*SOURCE_POSITION, F.size("lines")], largest=True)
+
+
+def lines_of_orders(orders: DataFrame) -> DataFrame:
+    """The fact lines that order rows hold."""
+    return orders.select(*_ORDER_ROW, F.explode("lines").alias("line")).select(
+        *(F.col(c if c in _ORDER_ROW else f"line.{c}").alias(c) for c in FACT_COLUMNS))

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +22,7 @@ from vitrine.functions.formatting import format_percent_fixed, format_percent_sh
 from vitrine.functions.numbers import net_revenue as net_revenue_of
 from vitrine.functions.numbers import parse_decimal_comma as parse_decimal_comma_of
 from vitrine.functions.text import blank_to_null as blank_to_null_of
+from vitrine.operators import analysis as A
 from vitrine.operators import customers as C
 from vitrine.operators import products as P
 from vitrine.operators import quality as Q
@@ -30,6 +30,7 @@ from vitrine.operators import reports as R
 from vitrine.operators import sales as S
 from vitrine.operators.dedup import first_in_source_order, last_in_source_order, latest_by, number_rows
 from vitrine.plans import dashboard as D
+from vitrine.plans import enforce as E
 from vitrine.plans import load as L
 from vitrine.plans import transform as T
 from vitrine.schema import (
@@ -40,6 +41,7 @@ from vitrine.sources import processed as PW
 from vitrine.sources import staging as ST
 from vitrine.sources.exports import distinct_rows, read_export
 from vitrine.sources.warehouse import LOAD_ORDER, WarehouseTarget, replace_tables
+from vitrine.sources.xlsx import read_workbooks
 
 AS_OF = R.DEFAULT_AS_OF
 
@@ -75,8 +77,13 @@ def _all_lines(spark, folder) -> DataFrame:
     return S.item_lines(_raw(spark, folder, RAW_ORDERS))
 
 
+def _lines(spark, folder, saved: DataFrame | None = None) -> DataFrame:
+    """The sales fact for reports on first or distinct lines, to which repeated source rows add nothing."""
+    return saved if saved is not None else S.lines_with_repeats(_raw(spark, folder, RAW_ORDERS), _product_ids(spark, folder))
+
+
 def _orders(spark, folder, as_of=AS_OF, fact: DataFrame | None = None) -> DataFrame:
-    return R.reporting_orders(_fact(spark, folder, fact), as_of)
+    return R.reporting_orders(_lines(spark, folder, fact), as_of)
 
 
 def _product_columns(spark, folder) -> DataFrame:
@@ -134,8 +141,8 @@ def processed_write(spark: SparkSession, folder: str) -> DataFrame:
               "fact_sales": _fact(spark, folder)}
     rows = []
     for name, df in tables.items():
-        # Kept for the comparison after the write, so the export is not parsed a second time.
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        # Saved for the comparison after the write, so the export is not parsed a second time.
+        df = materialize(df, f"{out}/_expected/{name}")
         path = f"{out}/{name}"
         if name == "fact_sales":
             PW.write_fact(df, path)
@@ -144,7 +151,6 @@ def processed_write(spark: SparkSession, folder: str) -> DataFrame:
             PW.write_table(df, path)
             back = spark.read.parquet(path)
         rows.append((name, back.count(), PW.count_differences(df, back)))
-        df.unpersist()
     return spark.createDataFrame(rows, "table string, n_rows long, n_mismatched long")
 
 
@@ -191,10 +197,10 @@ def _checked_inputs(spark, folder):
     }
 
 
-def load_warehouse(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+def load_warehouse(spark: SparkSession, folder: str, strict: bool = False, target: WarehouseTarget | None = None) -> DataFrame:
     """Write the processed tables, number the sales, run the declared checks (reports saved) and
-    replace the warehouse tables. The order export is parsed once for all of it. With ``strict`` any
-    violation raises an error and the warehouse keeps its old tables."""
+    replace the warehouse tables of ``target`` (by default Parquet in the work folder). The order export is
+    parsed once for all of it. With ``strict`` any violation raises an error and the target keeps its old tables."""
     out = work_path(spark, "load_warehouse", folder)
     t = _parsed_once(spark, folder, out)
     processed = work_path(spark, "processed", folder)
@@ -207,12 +213,32 @@ def load_warehouse(spark: SparkSession, folder: str, strict: bool = False) -> Da
     counts = L.run_checks(tables["dim_customer"], tables["dim_product"], numbered,
                           t["dim_customer_raw"], t["dim_product_raw"], t["fact_raw"],
                           report_folder=f"{out}/checks")
-    target = _warehouse(spark, folder)
+    target = target or _warehouse(spark, folder)
     L.load_warehouse(tables["dim_customer"], tables["dim_product"], numbered, target, counts, strict)
     rows = [(name, target.read(spark, name).count()) for name in LOAD_ORDER]
     return spark.createDataFrame(rows, "table string, n_rows long")
 
 
+def enforced_warehouse_load(spark: SparkSession, folder: str, target: WarehouseTarget | None = None) -> DataFrame:
+    """Load only rows that keep every declared constraint into ``target``; return the quarantine of all others."""
+    return E.enforced_load(_dim_customer(spark, folder), _dim_product(spark, folder), _fact(spark, folder),
+                           target or _warehouse(spark, folder), work_path(spark, "enforced_load", folder))
+
+
+def fact_from_workbooks(spark: SparkSession, workbooks: str, folder: str) -> DataFrame:
+    """The sales fact from a folder of order workbooks, whose dates and amounts may be date and number cells.
+
+    Products come from the export in ``folder``. The fact and the rejected order rows are saved side by side.
+    """
+    set_conventions(spark)
+    out = work_path(spark, "workbooks", workbooks)
+    cells = read_workbooks(spark, workbooks, RAW_COLUMNS[RAW_ORDERS])
+    orders = cells.withColumn("pedido_numero", F.col("pedido_numero").try_cast("long"))
+    prepared = materialize(S.prepared_orders(orders), f"{out}/_prepared")
+    PW.write_table(S.order_rejects(prepared), f"{out}/order_rejects")
+    return materialize(S.known_product_filter(S.item_lines_from(prepared), _product_ids(spark, folder)), f"{out}/fact_sales")
+
+
 # --- dimensions --------------------------------------------------------------------------------
 
 
@@ -455,7 +481,8 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Sales lines whose customer tax id or product id has no dimension row."""
-    return Q.check_foreign_keys(_fact(spark, folder), _dim_customer(spark, folder), _dim_product(spark, folder))
+    customers = _raw(spark, folder, RAW_CUSTOMERS).select(F.col("cpf").alias("tax_id"))
+    return Q.check_foreign_keys(_fact(spark, folder), customers, _product_ids(spark, folder))
 
 
 def check_types(spark: SparkSession, folder: str) -> DataFrame:
@@ -691,3 +718,44 @@ def sales_dashboard(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
     """Every panel of the dashboard for the default report date, as one long table."""
     return D.sales_dashboard(spark, _fact(spark, folder, fact), _dim_customer(spark, folder),
                              work_path(spark, "dashboard", folder), as_of)
+
+
+# --- across months, customers and products -------------------------------------------------------
+
+
+def monthly_report_archive(spark: SparkSession, folder: str, target: WarehouseTarget | None = None) -> DataFrame:
+    """Every month's payment, shipping, product and customer panels, from the sales in the warehouse ``target``.
+
+    Without a target, a warehouse is loaded first. The archive is saved by month.
+    """
+    if target is None:
+        target = _warehouse(spark, folder)
+        load_warehouse(spark, folder, target=target)
+    out = work_path(spark, "report_archive", folder)
+    orders = materialize(A.dated_orders(target.read(spark, "fact_sales")), f"{out}/_orders")
+    archive = A.monthly_archive(orders)
+    (archive.withColumn("report_month", F.translate("month", "/", "-")).hint("rebalance", "report_month")
+     .write.partitionBy("report_month").parquet(f"{out}/archive"))
+    return spark.read.parquet(f"{out}/archive").select(*archive.columns)
+
+
+def monthly_revenue_by_category(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
+                                fact: DataFrame | None = None) -> DataFrame:
+    """Net revenue per month and product category over the trailing twelve months."""
+    return A.revenue_by_category(_lines(spark, folder, fact), _dim_product(spark, folder), as_of)
+
+
+def cohort_retention(spark: SparkSession, folder: str, fact: DataFrame | None = None) -> DataFrame:
+    """How many customers of each first-purchase month buy again in later months, and what they spend."""
+    return A.cohort_retention(A.dated_orders(_lines(spark, folder, fact)))
+
+
+def products_bought_together(spark: SparkSession, folder: str, fact: DataFrame | None = None) -> DataFrame:
+    """All pairs of products bought in the same order, and how much more often than chance."""
+    return A.bought_together(materialize(A.baskets(_lines(spark, folder, fact)), work_path(spark, "baskets", folder)))
+
+
+def product_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each product earns per month after discounts and cost, from every order's latest lines."""
+    prepared = S.prepared_orders(_raw(spark, folder, RAW_ORDERS))
+    return A.product_profit(S.lines_of_orders(S.last_order_rows(S.order_candidates(prepared, _product_ids(spark, folder)))))

@@ -2,7 +2,7 @@
 order rejects, written as processed tables.
 
 The product dimension is built before the fact because the fact keeps only known products. The
-parsed order rows are persisted once and feed both the fact and the reject table, so each order's
+parsed order rows are saved once and feed both the fact and the reject table, so each order's
 JSON and dates are parsed once per run.
 """
 
@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators.customers import build_dim_customer
 from vitrine.operators.products import build_dim_product, product_ids
 from vitrine.operators.sales import item_lines_from, known_product_filter, order_rejects, prepared_orders
 from vitrine.schema import RAW_CUSTOMERS, RAW_ORDERS, RAW_PRODUCTS
+from vitrine.session import materialize
 from vitrine.sources.exports import read_export
 from vitrine.sources.processed import read_fact, write_fact, write_table
 
@@ -47,15 +47,12 @@ def transform_exports(spark: SparkSession, export_folder: str, out_folder: str,
     rp = read_export(spark, export_folder, RAW_PRODUCTS)
     rc = read_export(spark, export_folder, RAW_CUSTOMERS)
     ro = read_export(spark, export_folder, RAW_ORDERS)
-    prepared = prepared_orders(ro).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fact = known_product_filter(item_lines_from(prepared), product_ids(rp))
-        write_table(build_dim_product(rp), f"{out_folder}/dim_product")
-        write_table(build_dim_customer(rc, customer_rule), f"{out_folder}/dim_customer")
-        write_fact(fact, f"{out_folder}/fact_sales")
-        write_table(order_rejects(prepared), f"{out_folder}/order_rejects")
-    finally:
-        prepared.unpersist()
+    prepared = materialize(prepared_orders(ro), f"{out_folder}/_prepared")
+    fact = known_product_filter(item_lines_from(prepared), product_ids(rp))
+    write_table(build_dim_product(rp), f"{out_folder}/dim_product")
+    write_table(build_dim_customer(rc, customer_rule), f"{out_folder}/dim_customer")
+    write_fact(fact, f"{out_folder}/fact_sales")
+    write_table(order_rejects(prepared), f"{out_folder}/order_rejects")
     return {t: read_processed(spark, out_folder, t).count() for t in PROCESSED_TABLES}
 
 

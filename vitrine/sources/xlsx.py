@@ -8,7 +8,7 @@ delivery, saving the result as Parquet for everything downstream.
 
 Each output row records the workbook's file name (``src_file``) and the sheet row (``src_row``,
 from 2; row 1 is the header). Columns are matched to the header by name, not position; empty or
-absent cells are null. Numbers that the sheet shows as dates become ISO text.
+absent cells are null. Numbers that the sheet shows as dates become ISO text, other numbers their digits.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import re
 import zipfile
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
+from decimal import Context, InvalidOperation
 from xml.etree.ElementTree import iterparse, parse
 
 import pandas as pd
@@ -30,6 +31,8 @@ _NS_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}
 _NS_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 CHUNK_ROWS = 5000
+#: Significant digits of number cells.
+SHOWN_DIGITS = 15
 #: Built-in number formats that show a date, with or without a time.
 DATE_FORMATS = {14, 15, 16, 17, 22}
 #: What a number format shows literally or as a condition, and the codes of days and years.
@@ -100,6 +103,20 @@ def _date_text(serial: str, day_zero: datetime) -> str:
     return day.isoformat(" ", "milliseconds" if day.microsecond else "seconds")
 
 
+def _number_text(number: str) -> str:
+    """A number as its sheet shows it: binary fractions are stored with 17 digits, of which 15 count.
+
+    Whole numbers written in full stay as they are.
+    """
+    if len(number) <= SHOWN_DIGITS or number.lstrip("-").isdigit():
+        return number
+    try:
+        value = Context(prec=SHOWN_DIGITS).create_decimal(number)
+    except InvalidOperation:
+        return number
+    return format(value.normalize(), "f") if abs(value.adjusted()) < 40 else number
+
+
 def _cell_text(cell, shared: list[str], date_styles: set[str], day_zero: datetime) -> str | None:
     kind = cell.get("t")
     if kind == "inlineStr":
@@ -112,8 +129,8 @@ def _cell_text(cell, shared: list[str], date_styles: set[str], day_zero: datetim
         return shared[int(v.text)]
     if kind == "b":
         return "TRUE" if v.text == "1" else "FALSE"
-    if kind in (None, "n") and cell.get("s", "0") in date_styles:
-        return _date_text(v.text, day_zero)
+    if kind in (None, "n"):
+        return _date_text(v.text, day_zero) if cell.get("s", "0") in date_styles else _number_text(v.text)
     return v.text
 
 

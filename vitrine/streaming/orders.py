@@ -9,13 +9,13 @@ fully loaded to the reject table, exactly as the batch cleaning job builds them.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.operators.sales import FACT_COLUMNS, item_lines_from, known_product_filter, order_rejects, prepared_orders
 from vitrine.schema import RAW_ORDERS, SOURCE_POSITION, raw_schema
+from vitrine.session import materialize
 from vitrine.sources.exports import distinct_rows
 from vitrine.streaming.state import checkpoint_run, existing_table
 
@@ -36,19 +36,16 @@ def apply_order_batch(batch: DataFrame, batch_id: int, product_ids: DataFrame, o
         earlier = ledger.where(~((F.col(RUN) == run) & (F.col(BATCH) == batch_id))).join(
             rows.select("src_file").distinct(), "src_file", "left_semi").select(*SOURCE_POSITION)
         rows = rows.join(earlier, list(SOURCE_POSITION), "left_anti")
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     place = f"{RUN}={run}/{BATCH}={batch_id}"
-    try:
-        prepared = prepared_orders(rows)
-        lines = known_product_filter(item_lines_from(prepared), product_ids).select(*FACT_COLUMNS)
-        # Rebalancing gives few files for a small batch.
-        lines.hint("rebalance").write.mode("overwrite").parquet(f"{out_dir}/fact_sales/{place}")
-        order_rejects(prepared).hint("rebalance").write.mode("overwrite").parquet(f"{out_dir}/order_rejects/{place}")
-        # The ledger is written last: a crash before this point replays the batch from scratch.
-        (rows.select(*SOURCE_POSITION).hint("rebalance", "src_file").write.mode("overwrite").partitionBy("src_file")
-         .parquet(f"{out_dir}/applied/{place}"))
-    finally:
-        rows.unpersist()
+    # Parsed once and saved where all executors read it.
+    prepared = materialize(prepared_orders(rows), f"{out_dir}/parsed/{place}")
+    lines = known_product_filter(item_lines_from(prepared), product_ids).select(*FACT_COLUMNS)
+    # Rebalancing gives few files for a small batch.
+    lines.hint("rebalance").write.mode("overwrite").parquet(f"{out_dir}/fact_sales/{place}")
+    order_rejects(prepared).hint("rebalance").write.mode("overwrite").parquet(f"{out_dir}/order_rejects/{place}")
+    # The ledger is written last: a crash before this point replays the batch from scratch.
+    (prepared.select(*SOURCE_POSITION).hint("rebalance", "src_file").write.mode("overwrite").partitionBy("src_file")
+     .parquet(f"{out_dir}/applied/{place}"))
 
 
 def start_order_ingest(spark: SparkSession, source_dir: str, product_ids: DataFrame, out_dir: str,

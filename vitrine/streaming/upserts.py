@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.operators.customers import DIM_CUSTOMER_COLUMNS, customer_columns, dedup_customers_latest, parse_customer_dates
-from vitrine.operators.dedup import keep_one_per_key, last_in_source_order
+from vitrine.operators.dedup import last_in_source_order
 from vitrine.operators.products import blank_names_to_null, finish_dim_product, parent_products, product_columns
-from vitrine.operators.sales import (
-    FACT_COLUMNS, is_loadable, item_lines_from, known_product_filter, order_rejects, prepared_orders, where_computed,
-)
+from vitrine.operators.sales import last_order_rows, lines_of_orders, order_candidates, order_rejects, prepared_orders
 from vitrine.schema import DIM_PRODUCT_SCHEMA, RAW_CUSTOMERS, RAW_ORDERS, RAW_PRODUCTS, SOURCE_POSITION, raw_schema
 from vitrine.streaming.state import MergedTable
 
@@ -111,10 +109,7 @@ def sales_table(spark: SparkSession, table_dir: str) -> MergedTable:
 
     An order whose last row has no lines keeps an empty list, so that an older row can't come back.
     """
-    def keep(rows: DataFrame) -> DataFrame:
-        return keep_one_per_key(rows, ["order_id"], [*SOURCE_POSITION, F.size("lines")], largest=True)
-
-    return MergedTable(spark, f"{table_dir}/sales", ["order_id"], keep)
+    return MergedTable(spark, f"{table_dir}/sales", ["order_id"], last_order_rows)
 
 
 def reject_table(spark: SparkSession, table_dir: str) -> MergedTable:
@@ -122,19 +117,6 @@ def reject_table(spark: SparkSession, table_dir: str) -> MergedTable:
     return MergedTable(spark, f"{table_dir}/rejects", SOURCE_POSITION, lambda rows: last_in_source_order(rows, SOURCE_POSITION))
 
 
-def order_candidates(prepared: DataFrame, product_ids: DataFrame) -> DataFrame:
-    """(order_id, src_file, src_row, lines) of every loadable row, and the same without lines.
-
-    Where a row has lines, the entry with them wins when the table keeps one.
-    """
-    key = ["order_id", *SOURCE_POSITION]
-    lines = known_product_filter(item_lines_from(prepared), product_ids)
-    line = F.struct("item_pos", *(c for c in FACT_COLUMNS if c not in (*key, "item_pos")))
-    with_lines = lines.groupBy(*key).agg(F.sort_array(F.collect_list(line)).alias("lines"))
-    empty = F.array().cast(with_lines.schema["lines"].dataType)
-    return with_lines.unionByName(where_computed(prepared, is_loadable(), F.struct(*key)).withColumn("lines", empty))
-
-
 def merge_orders(batch: DataFrame, product_ids: DataFrame, sales: MergedTable, rejects: MergedTable) -> None:
     """Merge one micro-batch of order export rows: rejects first, so that no merged batch lacks them."""
     prepared = prepared_orders(batch)
@@ -155,9 +137,7 @@ def start_order_upsert(spark: SparkSession, source_dir: str, product_ids: DataFr
 
 def current_sales(spark: SparkSession, table_dir: str) -> DataFrame:
     """The sales fact now: per order, the lines of its last loadable row in source order."""
-    orders = sales_table(spark, table_dir).rows()
-    return orders.select("order_id", *SOURCE_POSITION, F.explode("lines").alias("line")).select(
-        *(F.col(c if c in ("order_id", *SOURCE_POSITION) else f"line.{c}").alias(c) for c in FACT_COLUMNS))
+    return lines_of_orders(sales_table(spark, table_dir).rows())
 
 
 def current_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
