@@ -149,3 +149,29 @@ def test_dashboard_panels(spark, fact, tmp_path):
     assert sum(r.value for r in rows if r.section == "age_band") == 2.0
     texts = {r.label: r.text for r in rows if r.section == "kpi"}
     assert texts["orders"].startswith("1 | ") and "200" in texts["orders"]
+
+
+def test_month_measures(orders, fact):
+    """January against December; cancelled lines never count, and an order without revenue still divides."""
+    assert tuple(R.month_order_count(orders, AS_OF).first()) == (3, 1)
+    assert tuple(R.month_avg_ticket(orders, AS_OF).first()) == (100.0, 150.0)
+    assert tuple(R.month_units(fact, AS_OF).first()) == (9, 3)
+
+
+def test_displayed_customers_hide_tax_id_and_phone(orders):
+    shown = R.customer_report_columns(R.customer_summary(orders))
+    assert not {"customer_tax_id", "phone", "tax_id"} & set(shown.columns)
+    rows = {r[0]: tuple(r)[1:] for r in shown.collect()}
+    assert set(rows) == {"name-c1", "name-c2", "name-c3"}
+    assert "R$ 300,00" in rows["name-c1"] and "R$ 150,00" in rows["name-c1"] and 2 in rows["name-c1"]
+
+
+def test_sold_products_missing_from_the_export_and_stored_times(spark, tmp_path):
+    items = '[{"produto_id":1},{"produto_id":9},{"produto_id":"9.0"},{"nome":"no id"},{"produto_id":8}]'
+    builders.orders(spark, [{"pedido_numero": 1, "pedido_data_criacao": "03/04/2024 10:30", "items_json": items},
+                            {"pedido_numero": 2, "pedido_data_criacao": None, "items_json": '[{"produto_id":1}]'}]).write.parquet(
+        str(tmp_path / "raw_orders.parquet"))
+    builders.products(spark, [{"id": 1, "sku": "A"}]).write.parquet(str(tmp_path / "raw_products.parquet"))
+    assert sorted(r.product_id for r in jobs.missing_product_ids(spark, str(tmp_path)).collect()) == [8, 9]
+    stored = jobs.coerce_stored_timestamps(spark, str(tmp_path)).orderBy("src_row").collect()
+    assert [r.created_at for r in stored] == [dt.datetime(2024, 4, 3, 10, 30), None]

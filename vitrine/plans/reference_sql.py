@@ -651,3 +651,90 @@ ORACLE_SQL.update({
     "check_types": CHECK_TYPES_SQL,
     "data_quality_report": DATA_QUALITY_REPORT_SQL,
 })
+
+# --- across months, customers and products -------------------------------------------------------
+
+_LATEST_ROWS = """
+latest_rows AS (
+  SELECT src_file, src_row FROM o_rows WHERE reason IS NULL OR reason = 'non_object_item'
+  QUALIFY row_number() OVER (PARTITION BY pedido_numero ORDER BY src_file DESC, src_row DESC) = 1),
+latest_fact AS (SELECT * FROM fact SEMI JOIN latest_rows USING (src_file, src_row))"""
+LATEST_FACT_SALES_SQL = _with(ORDERS_CTE, _LATEST_ROWS) + "SELECT * FROM latest_fact"
+
+_DATED_ORDERS = """
+dated AS (SELECT *, strftime(created_at, '%Y/%m') AS month, CAST(year(created_at) * 12 + month(created_at) AS INTEGER) AS m
+          FROM order_base WHERE created_at IS NOT NULL)"""
+MONTHLY_REPORT_ARCHIVE_SQL = _with(ORDERS_CTE, REPORTING_CTE, _DATED_ORDERS) + """,
+amounts AS (
+  SELECT month, 'payment' AS panel, CASE WHEN payment_method = 'MercadoPago V1' THEN 'Mercado Pago' ELSE payment_method END AS label,
+         label AS tie, coalesce(sum(net_revenue), 0) AS amount FROM dated WHERE payment_method IS NOT NULL GROUP BY ALL
+  UNION ALL SELECT month, 'shipping', shipping_method, shipping_method, count(*) FROM dated WHERE shipping_method IS NOT NULL GROUP BY ALL
+  UNION ALL SELECT month, 'product', product_name, product_name, count(*) FROM dated WHERE product_name IS NOT NULL GROUP BY ALL
+  UNION ALL SELECT t.month, 'customer', arg_min(d.ship_name, (d.src_file, d.src_row, d.item_pos)) FILTER (d.ship_name IS NOT NULL),
+         d.customer_tax_id, coalesce(sum(d.net_revenue), 0)
+  FROM (SELECT DISTINCT month, m FROM dated) t JOIN dated d ON d.m BETWEEN t.m - 11 AND t.m
+  WHERE d.customer_tax_id IS NOT NULL GROUP BY t.month, d.customer_tax_id),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY month, panel ORDER BY amount DESC, tie) AS INTEGER) AS rank FROM amounts)
+SELECT month, panel, rank, label, CAST(amount AS DECIMAL(38,4)) AS amount FROM ranked
+WHERE rank <= CASE panel WHEN 'product' THEN 5 WHEN 'customer' THEN 10 ELSE rank END"""
+
+MONTHLY_REVENUE_BY_CATEGORY_SQL = _with(ORDERS_CTE, REPORTING_CTE, PRODUCTS_CTE) + f"""
+SELECT strftime(created_at, '%Y/%m') AS month, category, CAST(coalesce(sum(net_revenue), 0) AS DECIMAL(38,4)) AS revenue
+FROM order_base JOIN (SELECT product_id, category FROM dim_product
+                      QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY src_file DESC, src_row DESC) = 1) USING (product_id)
+WHERE created_at >= {CUTOFF} GROUP BY 1, 2"""
+
+COHORT_RETENTION_SQL = _with(ORDERS_CTE, REPORTING_CTE, _DATED_ORDERS) + """,
+joined AS (SELECT *, min(m) OVER (PARTITION BY customer_tax_id) AS first_m, min(month) OVER (PARTITION BY customer_tax_id) AS cohort
+           FROM dated WHERE customer_tax_id <> ''),
+sizes AS (SELECT cohort, count(DISTINCT customer_tax_id) AS cohort_size FROM joined GROUP BY 1)
+SELECT cohort, m - first_m AS months_since, any_value(cohort_size) AS cohort_size, count(DISTINCT customer_tax_id) AS n_customers,
+       count(DISTINCT customer_tax_id) * 100.0 / any_value(cohort_size) AS retention_pct,
+       CAST(coalesce(sum(net_revenue), 0) AS DECIMAL(38,4)) AS revenue
+FROM joined JOIN sizes USING (cohort) GROUP BY 1, 2"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _with(ORDERS_CTE, REPORTING_CTE) + """,
+b AS (SELECT DISTINCT order_id, product_id FROM kept_lines),
+s AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1)
+SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS n_orders,
+       count(*)::DOUBLE * (SELECT count(DISTINCT order_id) FROM b) / (any_value(sx.n)::DOUBLE * any_value(sy.n)) AS lift
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+JOIN s sx ON sx.product_id = x.product_id JOIN s sy ON sy.product_id = y.product_id GROUP BY 1, 2"""
+
+PRODUCT_PROFIT_SQL = _with(ORDERS_CTE, _LATEST_ROWS) + """,
+l AS (SELECT *, coalesce(quantity IS NOT NULL AND sale_price > 0 AND cost_price > 0, false) AS costed,
+             CASE WHEN subtotal <> 0 THEN coalesce((total - shipping_fee)::DOUBLE / subtotal::DOUBLE, 1) ELSE 1 END AS share
+      FROM latest_fact WHERE created_at IS NOT NULL AND (status IS NULL OR status NOT IN ('Pedido Cancelado', 'Pagamento devolvido')))
+SELECT strftime(created_at, '%Y/%m') AS month, product_id, CAST(coalesce(sum(quantity) FILTER (costed), 0) AS BIGINT) AS units,
+       coalesce(sum(quantity * sale_price::DOUBLE * share) FILTER (costed), 0) AS revenue,
+       CAST(coalesce(sum(quantity * cost_price) FILTER (costed), 0) AS DECIMAL(38,4)) AS cost,
+       coalesce(sum(quantity * sale_price::DOUBLE * share) FILTER (costed), 0) - cost::DOUBLE AS profit,
+       count(*) FILTER (NOT costed) AS n_uncosted
+FROM l GROUP BY 1, 2"""
+
+# Blocked rows by the first reason that applies; products and customers are settled before sales.
+ENFORCED_WAREHOUSE_LOAD_SQL = _with(ORDERS_CTE, PRODUCTS_CTE, CUSTOMERS_CTE) + """,
+jc AS (SELECT *, tax_id IS NULL OR name IS NULL AS missing FROM dim_customer),
+p1 AS (SELECT * FROM dim_product WHERE sku IS NOT NULL AND name IS NOT NULL),
+p2 AS (SELECT a.src_file, a.src_row FROM p1 a WHERE EXISTS (
+  SELECT 1 FROM p1 b WHERE (b.product_id = a.product_id OR b.sku = a.sku) AND (b.src_file, b.src_row) > (a.src_file, a.src_row))),
+good_products AS (SELECT product_id FROM p1 ANTI JOIN p2 USING (src_file, src_row)),
+s1 AS (SELECT order_id, product_id, src_file, src_row, item_pos,
+              CASE WHEN customer_tax_id IS NULL THEN 'not_null'
+                   WHEN customer_tax_id NOT IN (SELECT tax_id FROM jc WHERE NOT missing)
+                     OR product_id NOT IN (SELECT product_id FROM good_products) THEN 'foreign_key' END AS reason FROM fact)
+SELECT 'dim_customer' AS "table", src_file, src_row, CAST(NULL AS INTEGER) AS item_pos, 'not_null' AS reason FROM jc WHERE missing
+UNION ALL SELECT 'dim_product', src_file, src_row, NULL, 'not_null' FROM dim_product WHERE sku IS NULL OR name IS NULL
+UNION ALL SELECT 'dim_product', src_file, src_row, NULL, 'unique' FROM p2
+UNION ALL SELECT 'fact_sales', src_file, src_row, item_pos, reason FROM s1 WHERE reason IS NOT NULL
+UNION ALL SELECT 'fact_sales', src_file, src_row, item_pos, 'unique' FROM (
+  SELECT * FROM s1 WHERE reason IS NULL QUALIFY row_number() OVER (PARTITION BY order_id, product_id ORDER BY src_file, src_row, item_pos) > 1)"""
+
+ORACLE_SQL.update({
+    "enforced_warehouse_load": ENFORCED_WAREHOUSE_LOAD_SQL,
+    "monthly_report_archive": MONTHLY_REPORT_ARCHIVE_SQL,
+    "monthly_revenue_by_category": MONTHLY_REVENUE_BY_CATEGORY_SQL,
+    "cohort_retention": COHORT_RETENTION_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "product_profit": PRODUCT_PROFIT_SQL,
+})

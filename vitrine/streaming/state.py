@@ -8,7 +8,8 @@ Readers follow the newest such file, so a merge that stops half-way leaves the t
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -72,11 +73,10 @@ class MergedTable:
         version, folders = self._newest() or (0, [None] * self.buckets)
         place = F.pmod(F.xxhash64(*self.keys), F.lit(len(folders))).cast("int")
         name = f"{version + 1}-{uuid.uuid4().hex}"
-        incoming = f"{self.path}/incoming/{name}"
-        new.withColumn(BUCKET, place).write.parquet(incoming)
-        rows = self.spark.read.parquet(incoming)
-        touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
-        if touched:
+        with self.saved(new.withColumn(BUCKET, place)) as rows:
+            touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
+            if not touched:
+                return
             old = self._read(folders, touched)
             rows = rows.drop(BUCKET)
             rows = self.keep(rows if old is None else old.unionByName(rows))
@@ -86,7 +86,14 @@ class MergedTable:
             self.spark.createDataFrame([(version + 1, folders)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
             self._own.append(name)
             self._clean(folders)
-        self._delete(incoming)
+
+    @contextmanager
+    def saved(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """``rows`` saved beside the table while they are read several times, so that they are computed once."""
+        path = f"{self.path}/incoming/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        yield self.spark.read.parquet(path)
+        self._delete(path)
 
     def _clean(self, folders: Sequence[str | None]) -> None:
         for name in self._replaced:

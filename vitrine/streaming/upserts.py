@@ -119,9 +119,9 @@ def reject_table(spark: SparkSession, table_dir: str) -> MergedTable:
 
 def merge_orders(batch: DataFrame, product_ids: DataFrame, sales: MergedTable, rejects: MergedTable) -> None:
     """Merge one micro-batch of order export rows: rejects first, so that no merged batch lacks them."""
-    prepared = prepared_orders(batch)
-    rejects.merge(order_rejects(prepared))
-    sales.merge(order_candidates(prepared, product_ids))
+    with sales.saved(prepared_orders(batch)) as prepared:
+        rejects.merge(order_rejects(prepared))
+        sales.merge(order_candidates(prepared, product_ids))
 
 
 def start_order_upsert(spark: SparkSession, source_dir: str, product_ids: DataFrame, table_dir: str, checkpoint_dir: str,
