@@ -4,7 +4,8 @@ Documents are described by counts (words, characters in words, symbols, repeated
 three-word windows). Those that pass the fixed limits are compared with their own language and
 source: a minimum-covariance-determinant estimate gives the group's centre and spread from the half of
 its rows that lies closest together, so bad documents don't widen it while they are the smaller part,
-and rows with a large Mahalanobis distance go.
+and rows with a large Mahalanobis distance go. The fewer rows a group has, the more its estimate is drawn
+towards that of its language.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.tables import map_texts, saved
+from vitrine.llm.tables import map_texts, saved, small_side
 from vitrine.llm.words import SPACES, Words, chunks, range_hashes, row_grams
 
 SYMBOLS = b"#*$%&|<>"
@@ -42,8 +43,8 @@ MOST_DISTANCE = 30.856
 CENTRAL, WIDEN = 0.5, 1.912
 #: A search ends when a step lowers the logarithm of the determinant by less.
 LEAST_GAIN = 0.001
-#: Groups with fewer rows are judged with their language's small groups, or with all small ones.
-LEAST_ROWS = 200
+#: Rows with which a group's own estimate weighs as much as that of its whole language.
+OWN_ROWS = 200
 
 
 def _repeats(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -148,27 +149,53 @@ def _starts(rows: DataFrame, size: int) -> DataFrame:
     return plain.withColumn("log_det", unknown).select(columns).unionByName(middle)
 
 
-def robust_distances(rows: DataFrame, features: list[str]) -> DataFrame:
-    """Add ``distance``: each row's squared Mahalanobis distance within its ``part``.
+def robust_estimates(rows: DataFrame, size: int) -> DataFrame:
+    """(part, centre, inverse): the central half of each part's rows (part, x).
 
     Each step keeps the rows of a part nearest to its current estimate (a share of ``CENTRAL``) and
     estimates anew from them, which lowers the determinant of the covariance, until it stays. Of the
     searches from both starts the estimate with the smallest determinant counts. Parts are
     aggregation keys only, so one may hold most rows.
     """
-    size = len(features)
-    rows = saved(rows.withColumn("x", F.array(*(F.expr(f).cast("double") for f in features))), "features")
     estimate, found = saved(_starts(rows, size), "starts"), []
     while not found or not estimate.isEmpty():
-        limit = rows.join(estimate, "part").groupBy("part", "start").agg(
+        limit = rows.join(small_side(estimate), "part").groupBy("part", "start").agg(
             F.percentile_approx(_distance(size), CENTRAL, 1000).alias("limit"))
-        limited = estimate.join(saved(limit, "limits"), ["part", "start"])
-        near = rows.join(limited, "part").where(_distance(size) <= F.col("limit"))
+        limited = saved(estimate.join(limit, ["part", "start"]), "limits")
+        near = rows.join(small_side(limited), "part").where(_distance(size) <= F.col("limit"))
         found.append(saved(_estimates(near, size, WIDEN), "estimates"))
         estimate = found[-1].where(F.col("log_det") < F.col("before") - LEAST_GAIN)
-    best = reduce(DataFrame.unionByName, found).groupBy("part").agg(
+    return reduce(DataFrame.unionByName, found).groupBy("part").agg(
         F.min_by(F.struct("centre", "inverse"), "log_det").alias("best")).select("part", "best.*")
-    return rows.join(saved(best, "best"), "part").withColumn("distance", _distance(size)).drop("x", "centre", "inverse")
+
+
+def _drawn_to_whole(groups: DataFrame, size: int) -> DataFrame:
+    """(part, centre, inverse) of groups, averaged with the estimates of their language.
+
+    A group's own estimate weighs n / (n + ``OWN_ROWS``), so it matters more with every row and never switches.
+    """
+    def draw(frames):
+        for frame in frames:
+            centres, inverses = [], []
+            for n, centre, inverse, whole_centre, whole_inverse in frame[["n", "centre", "inverse", "whole_centre", "whole_inverse"]].itertuples(index=False):
+                own = n / (n + OWN_ROWS)
+                spread = own * np.linalg.inv(np.reshape(inverse, (size, size))) + (1 - own) * np.linalg.inv(np.reshape(whole_inverse, (size, size)))
+                centres.append(own * np.asarray(centre) + (1 - own) * np.asarray(whole_centre))
+                inverses.append(np.linalg.inv(spread).ravel())
+            yield frame[["part"]].assign(centre=centres, inverse=inverses)
+
+    return groups.mapInPandas(draw, "part string, centre array<double>, inverse array<double>")
+
+
+def robust_distances(rows: DataFrame, features: list[str]) -> DataFrame:
+    """Add ``distance``: each row's squared Mahalanobis distance within its ``part``, a group of the larger ``whole``."""
+    size = len(features)
+    rows = saved(rows.withColumn("x", F.array(*(F.expr(f).cast("double") for f in features))), "features")
+    best = saved(robust_estimates(rows.select(F.explode(F.array("part", "whole")).alias("part"), "x"), size), "best")
+    groups = rows.groupBy("part", "whole").agg(F.count("*").alias("n")).join(best, "part").join(
+        best.toDF("whole", "whole_centre", "whole_inverse"), "whole")
+    drawn = saved(_drawn_to_whole(groups, size), "groups")
+    return rows.join(small_side(drawn), "part").withColumn("distance", _distance(size)).drop("x", "centre", "inverse")
 
 
 def quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang",
@@ -186,14 +213,8 @@ def quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words"))
     rows = saved(rows.withColumn("base_failed", failed), "statistics")
     lang, source = (F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")) for c in ("lang", "source"))
-    passed = rows.where("not base_failed").withColumn("lang", lang).withColumn("source", source)
-    sizes = passed.groupBy("lang", "source").count()
-    large = F.col("count") >= LEAST_ROWS
-    small = sizes.where(~large).groupBy("lang").agg((F.sum("count") >= LEAST_ROWS).alias("alone"))
-    parts = sizes.join(small, "lang", "left").select(
-        "lang", "source", F.when(large, F.to_json(F.array("lang", "source"))).when(
-            F.col("alone"), F.to_json(F.array("lang"))).otherwise("[]").alias("part"))
-    judged = robust_distances(passed.join(parts, ["lang", "source"]), list(FEATURES.values()))
+    passed = rows.where("not base_failed").withColumn("part", F.to_json(F.array(lang, source))).withColumn("whole", F.to_json(F.array(lang)))
+    judged = robust_distances(passed, list(FEATURES.values()))
     columns = ["id", *STATISTICS, "base_failed"]
     return judged.select(*columns, "distance", (F.col("distance") <= most_distance).alias("kept")).unionByName(
         rows.where("base_failed").select(*columns, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept")))
