@@ -10,6 +10,8 @@ spans that no strict pattern settles.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -110,8 +112,14 @@ def _code(text: str, start: int, end: int, kind: str, digits: str) -> int:
 def find_spans(text: str | None) -> list[dict]:
     """All proposed spans of a text in order, with their codes; loose ones only where no strict one lies."""
     proposed = _proposals(text or "")
-    strict = [(s, e) for s, e, kind, _ in proposed if kind in STRICT]
-    kept = [p for p in proposed if p[2] in STRICT or not any(s < p[1] and p[0] < e for s, e in strict)]
+    strict = sorted((s, e) for s, e, kind, _ in proposed if kind in STRICT)
+    starts, reach = [s for s, _ in strict], list(accumulate((e for _, e in strict), max))
+
+    def free(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return not before or reach[before - 1] <= start
+
+    kept = [p for p in proposed if p[2] in STRICT or free(p[0], p[1])]
     spans = [{"start": s, "place": KINDS.index(k), "end": e, "kind": k, "code": _code(text, s, e, k, d)} for s, e, k, d in kept]
     return sorted(spans, key=lambda s: (s["start"], s["place"]))
 
