@@ -25,6 +25,21 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 MEMORY_CHARS = 4_000_000
 
 
+class UnknownCharacter(Exception):
+    """A piece holds a character that the tokenizer may split elsewhere."""
+
+
+def disputed_characters(tokenizer: Tokenizer) -> frozenset[str]:
+    """Characters that ``PIECES`` and the tokenizer sort differently, as they know different versions of Unicode.
+
+    Each is tried after a letter. Private characters and those beyond the assigned planes are no letters to either.
+    """
+    characters = [chr(c) for c in range(0x80, 0x33480) if not 0xD800 <= c < 0xF900]
+    text = "".join(f"a{c}\n" for c in characters)
+    found = {m.span() for m in PIECES.finditer(text)} ^ {span for _, span in tokenizer.pre_tokenizer.pre_tokenize_str(text)}
+    return frozenset(characters[start // 3] for start, _ in found)
+
+
 def whole_tokens(tokenizer: Tokenizer) -> list[str]:
     """The vocabulary strings that are one piece and encode alone as one token."""
     texts = [tokenizer.decode([i], skip_special_tokens=False) for i in range(tokenizer.get_vocab_size())]
@@ -45,7 +60,8 @@ BYTE_ALPHABET = _byte_alphabet()
 class TokenCounter(dict):
     """The number of tokens of every piece known so far; asking for another piece merges it."""
 
-    def __init__(self, definition: str, whole: Iterable[str]):
+    def __init__(self, definition: str, whole: Iterable[str], disputed: frozenset[str] = frozenset()):
+        self.disputed = disputed
         self.whole = dict.fromkeys(whole, 1)
         super().__init__(self.whole)
         self.tokenizer = Tokenizer.from_str(definition)
@@ -56,6 +72,8 @@ class TokenCounter(dict):
         self.room = MEMORY_CHARS
 
     def __missing__(self, piece: str) -> int:
+        if not self.disputed.isdisjoint(piece):
+            raise UnknownCharacter
         count = len(self.merge(piece.encode().decode("latin-1").translate(BYTE_ALPHABET)))
         self.room -= len(piece)
         if self.room < 0:
@@ -66,12 +84,15 @@ class TokenCounter(dict):
         return count
 
     def count(self, text: str | None) -> int:
-        """Tokens of a text; null has none. A text that holds a special string is encoded whole."""
+        """Tokens of a text; null has none. A text that holds a special string or disputed character is encoded whole."""
         if not text:
             return 0
-        if any(s in text for s in self.special):
-            return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        return sum(map(self.__getitem__, PIECES.findall(text)))
+        if not any(s in text for s in self.special):
+            try:
+                return sum(map(self.__getitem__, PIECES.findall(text)))
+            except UnknownCharacter:
+                pass
+        return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 def token_counts(docs: DataFrame, tokenizer_file: str, keep: dict[str, Column], text: Column) -> DataFrame:
@@ -83,7 +104,10 @@ def token_counts(docs: DataFrame, tokenizer_file: str, keep: dict[str, Column],
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
-    known = docs.sparkSession.sparkContext.broadcast((definition, whole_tokens(Tokenizer.from_str(definition))))
+    tokenizer = Tokenizer.from_str(definition)
+    disputed = disputed_characters(tokenizer)
+    whole = [t for t in whole_tokens(tokenizer) if disputed.isdisjoint(t)]
+    known = docs.sparkSession.sparkContext.broadcast((definition, whole, disputed))
     text = F.coalesce(text.cast("string"), F.lit(""))
 
     def count(texts: pa.Array) -> list[pa.Array]:
@@ -96,9 +120,9 @@ def token_counts(docs: DataFrame, tokenizer_file: str, keep: dict[str, Column],
 def _counter(known) -> TokenCounter:
     """The counter of this Python worker, kept from task to task."""
     global _COUNTER
-    definition, whole = known.value
+    definition, whole, disputed = known.value
     if _COUNTER is None or _COUNTER[0] != definition:
-        _COUNTER = definition, TokenCounter(definition, whole)
+        _COUNTER = definition, TokenCounter(definition, whole, disputed)
     return _COUNTER[1]
 
 
