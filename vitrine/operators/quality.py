@@ -68,6 +68,33 @@ def check_not_null(dim_customer: DataFrame, dim_product: DataFrame, fact: DataFr
     return out
 
 
+def order_amount_audit(orders: DataFrame, lines: DataFrame, tolerance: str = "0.01") -> DataFrame:
+    """(src_file, src_row, order_id, check, expected, found): orders whose amounts are unreadable or don't add up.
+
+    ``orders`` are typed order rows, ``lines`` all their typed items. ``unreadable``: no total or shipping fee, so the
+    order has no revenue. ``total``: it isn't subtotal plus shipping less discount. ``items``: the subtotal isn't
+    the sum of the items' prices. The last two are skipped where an amount is missing.
+    """
+    position = ["src_file", "src_row"]
+    price = F.col("quantity").cast("decimal(10,0)") * F.col("sale_price")
+    sums = lines.groupBy(*position).agg(F.sum(price).alias("priced"), F.count_if(price.isNull()).alias("unpriced"))
+    amounts = orders.select(*position, "order_id", "subtotal", "shipping_fee", "discount", "total").join(sums, position, "left")
+
+    def failed(check: str, condition: Column, expected: Column, found: Column) -> Column:
+        money = "decimal(38,4)"
+        return F.when(condition, F.struct(F.lit(check).alias("check"), expected.cast(money).alias("expected"), found.cast(money).alias("found")))
+
+    def differs(expected: Column, found: Column) -> Column:
+        return F.abs(expected - found) > F.lit(tolerance).cast("decimal(18,4)")
+
+    owed, nothing = F.col("subtotal") + F.col("shipping_fee") - F.col("discount"), F.lit(None)
+    checks = F.array_compact(F.array(
+        failed("unreadable", F.col("total").isNull() | F.col("shipping_fee").isNull(), nothing, nothing),
+        failed("total", differs(owed, F.col("total")), owed, F.col("total")),
+        failed("items", (F.col("unpriced") == 0) & differs(F.col("priced"), F.col("subtotal")), F.col("priced"), F.col("subtotal"))))
+    return amounts.select(*position, "order_id", F.explode(checks).alias("c")).select(*position, "order_id", "c.*")
+
+
 def check_foreign_keys(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Sales lines whose customer tax id or product id has no row in its dimension (null keys are
     not checked); such lines stay in the fact.

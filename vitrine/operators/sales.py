@@ -86,14 +86,16 @@ def is_loadable() -> F.Column:
     return F.col("is_array") & F.col("date_ok")
 
 
-def explode_items(orders: DataFrame) -> DataFrame:
+def explode_items(orders: DataFrame, any_date: bool = False) -> DataFrame:
     """One row per leading object element of each loadable order row, with ``item_pos`` and ``item``.
 
+    With ``any_date``, also of rows that don't load because of their date alone.
+
     Rows that do not load get a null array, which explodes to nothing. This keeps the test out of a
     ``Filter``: the optimizer would move a filter on ``is_array``/``date_ok`` below the projection
     that computes them and parse every order twice.
     """
-    items = F.when(is_loadable(), leading_objects(F.col("items"), F.col("n_objects")))
+    items = F.when(F.col("is_array") if any_date else is_loadable(), leading_objects(F.col("items"), F.col("n_objects")))
     return orders.select(
         *[c for c in orders.columns if c not in ("items",)],
         F.posexplode(items).alias("item_pos", "item"),
@@ -139,8 +141,8 @@ def item_lines(raw_orders: DataFrame) -> DataFrame:
     return item_lines_from(prepared_orders(raw_orders))
 
 
-def item_lines_from(prepared: DataFrame) -> DataFrame:
-    return item_fields(explode_items(prepared)).select(*FACT_COLUMNS)
+def item_lines_from(prepared: DataFrame, any_date: bool = False) -> DataFrame:
+    return item_fields(explode_items(prepared, any_date)).select(*FACT_COLUMNS)
 
 
 def known_product_filter(lines: DataFrame, product_ids: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from vitrine.functions.numbers import parse_decimal_comma as parse_decimal_comma
 from vitrine.functions.text import blank_to_null as blank_to_null_of
 from vitrine.operators import analysis as A
 from vitrine.operators import customers as C
+from vitrine.operators import history as H
 from vitrine.operators import products as P
 from vitrine.operators import quality as Q
 from vitrine.operators import reports as R
@@ -384,8 +385,8 @@ def explode_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def item_fields(spark: SparkSession, folder: str) -> DataFrame:
-    """The seven typed item fields of every item line, defaults applied to absent keys."""
-    return _all_lines(spark, folder).select(
+    """The seven typed item fields of every item, whatever its order's date; defaults applied to absent keys."""
+    return S.item_lines_from(S.prepared_orders(_raw(spark, folder, RAW_ORDERS)), any_date=True).select(
         "src_file", "src_row", "item_pos", "product_id", "product_name", "product_sku", "quantity",
         "sale_price", "promo_price", "cost_price")
 
@@ -759,3 +760,19 @@ def product_profit(spark: SparkSession, folder: str) -> DataFrame:
     """What each product earns per month after discounts and cost, from every order's latest lines."""
     prepared = S.prepared_orders(_raw(spark, folder, RAW_ORDERS))
     return A.product_profit(S.lines_of_orders(S.last_order_rows(S.order_candidates(prepared, _product_ids(spark, folder)))))
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each customer's details with the time it was valid."""
+    return H.customer_history(_raw(spark, folder, RAW_CUSTOMERS))
+
+
+def customer_scores(spark: SparkSession, folder: str, as_of: datetime = AS_OF, fact: DataFrame | None = None) -> DataFrame:
+    """Each customer scored by how recently, how often and for how much they bought in twelve months."""
+    return H.customer_scores(_orders(spark, folder, as_of, fact), work_path(spark, "customer_scores", folder))
+
+
+def order_amount_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Exported orders whose amounts are unreadable or don't add up."""
+    prepared = materialize(S.prepared_orders(_raw(spark, folder, RAW_ORDERS)), work_path(spark, "amount_audit", folder, "_prepared"))
+    return Q.order_amount_audit(prepared, S.item_lines_from(prepared, any_date=True))

@@ -377,7 +377,9 @@ SELECT age_band, n AS n_customers,
 EXPLODE_ITEMS_SQL = _with(ORDERS_CTE) + """
 SELECT pedido_numero AS order_id, src_file, src_row, CAST(unnest(range(n_objects)) AS INTEGER) AS item_pos
 FROM o_rows WHERE is_array"""
-ITEM_FIELDS_SQL = _with(ORDERS_CTE) + (
+# Items count whatever their order's date.
+_ANY_DATE_CTE = ORDERS_CTE.replace("WHERE is_array AND date_ok)", "WHERE is_array)")
+ITEM_FIELDS_SQL = _with(_ANY_DATE_CTE) + (
     "SELECT src_file, src_row, item_pos, product_id, product_name, product_sku, quantity, sale_price, "
     "promo_price, cost_price FROM all_lines")
 KNOWN_PRODUCT_FILTER_SQL = _with(ORDERS_CTE) + "SELECT order_id, product_id, src_file, src_row, item_pos FROM fact"
@@ -738,3 +740,32 @@ ORACLE_SQL.update({
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
     "product_profit": PRODUCT_PROFIT_SQL,
 })
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (src_file, src_row) * FROM raw_customers WHERE cpf <> ''),
+x AS (SELECT *, (email, nome, CAST({timestamp_sql("data_nascimento", True)} AS DATE), telefone_celular, endereco, bairro, cidade, estado, cep) AS d
+      FROM r QUALIFY row_number() OVER (PARTITION BY cpf, exported_at ORDER BY src_file DESC, src_row DESC) = 1),
+v AS (SELECT * FROM x QUALIFY coalesce(lag(CAST(d AS VARCHAR)) OVER (PARTITION BY cpf ORDER BY exported_at) <> CAST(d AS VARCHAR), true))
+SELECT cpf AS tax_id, CAST(row_number() OVER w AS INTEGER) AS version, exported_at AS valid_from, lead(exported_at) OVER w AS valid_to,
+       email, nome AS name, CAST({timestamp_sql("data_nascimento", True)} AS DATE) AS birth_date, telefone_celular AS phone, endereco AS street,
+       bairro AS district, cidade AS city, estado AS state, cep AS postal_code, src_file, src_row
+FROM v WINDOW w AS (PARTITION BY cpf ORDER BY exported_at)"""
+
+CUSTOMER_SCORES_SQL = _with(ORDERS_CTE, REPORTING_CTE) + """,
+c AS (SELECT customer_tax_id, max(created_at) AS last_order, count(*) AS n_orders, CAST(coalesce(sum(net_revenue), 0) AS DECIMAL(38,4)) AS total_spent
+      FROM rep WHERE customer_tax_id <> '' GROUP BY 1)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_order) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY n_orders) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY total_spent) - 1) // count(*) OVER () AS INTEGER) AS spending_score
+FROM c"""
+
+ORDER_AMOUNT_AUDIT_SQL = _with(_ANY_DATE_CTE) + f""",
+a AS (SELECT src_file, src_row, pedido_numero AS order_id, {", ".join(f"{decimal_sql(source)} AS {name}" for name, source in _AMOUNTS.items())}
+      FROM (SELECT DISTINCT ON (src_file, src_row) * FROM raw_orders)),
+i AS (SELECT src_file, src_row, sum(quantity * sale_price) AS priced, count(*) = count(quantity * sale_price) AS complete FROM all_lines GROUP BY 1, 2)
+SELECT src_file, src_row, order_id, 'unreadable' AS "check", CAST(NULL AS DECIMAL(38,4)) AS expected, CAST(NULL AS DECIMAL(38,4)) AS found
+FROM a WHERE total IS NULL OR shipping_fee IS NULL
+UNION ALL SELECT src_file, src_row, order_id, 'total', subtotal + shipping_fee - discount, total FROM a WHERE abs(subtotal + shipping_fee - discount - total) > 0.01
+UNION ALL SELECT src_file, src_row, order_id, 'items', priced, subtotal FROM a JOIN i USING (src_file, src_row) WHERE complete AND abs(priced - subtotal) > 0.01"""
+
+ORACLE_SQL.update({"customer_history": CUSTOMER_HISTORY_SQL, "customer_scores": CUSTOMER_SCORES_SQL, "order_amount_audit": ORDER_AMOUNT_AUDIT_SQL})
