@@ -5,6 +5,8 @@ from decimal import Decimal as D
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tests import builders as B
 from vitrine.operators import analysis as A
 from vitrine.operators import reports as R
@@ -100,11 +102,13 @@ def test_profit_spreads_discounts_over_priced_lines(spark):
     assert found == {1: (3, 64.0, D("32.5"), 31.5, 1), 2: (0, 0.0, D(0), 0.0, 1)}
 
 
-def test_repeated_deliveries_change_no_order_report(spark, tmp_path):
+@pytest.mark.parametrize("files", [1, 8])
+def test_repeated_deliveries_change_no_order_report(spark, tmp_path, files):
+    """Few files and many take different plans."""
     rows = [{"pedido_numero": 1, "pedido_data_criacao": "03/11/2024", "pedido_valor_total": "10,5", "pedido_valor_envio": "0",
              "endereco_entrega_cpf": "1", "items_json": '[{"produto_id":1},{"produto_id":2}]', "src_row": 2}]
     for name, copies in (("once", 1), ("twice", 2)):
-        B.orders(spark, rows * copies).write.parquet(str(tmp_path / name / "raw_orders.parquet"))
+        B.orders(spark, rows * copies * files).repartition(files, F.rand(1)).write.parquet(str(tmp_path / name / "raw_orders.parquet"))
         B.products(spark, [{"id": 1, "sku": "A"}, {"id": 2, "sku": "B"}]).write.parquet(str(tmp_path / name / "raw_products.parquet"))
     for job in (jobs.reporting_orders, jobs.products_bought_together, jobs.cohort_retention, jobs.monthly_revenue_by_category, jobs.product_profit):
         once, twice = (job(spark, str(tmp_path / name)).collect() for name in ("once", "twice"))

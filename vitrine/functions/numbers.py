@@ -11,9 +11,9 @@ MONEY = "decimal(18,4)"
 
 # A plain decimal number: optional sign, digits with at most one point, optional exponent.
 DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# An exponent of more than three digits. Turning such a number, or one of very many digits, into an exact
-# decimal takes minutes, so its size is judged first.
-HUGE_EXPONENT_PATTERN = r"[eE][+-]?0*[1-9][0-9]{3,}$"
+# Numbers as exports write them. Others may have a huge exponent or very many digits; turning those into an
+# exact decimal takes minutes, so their size is judged first.
+USUAL_DECIMAL_PATTERN = r"^[+-]?([0-9]{1,30}\.?[0-9]{0,30}|\.[0-9]{1,30})([eE][+-]?[0-9]{1,3})?$"
 LONG_NUMBER = 1000
 
 
@@ -26,19 +26,19 @@ def parse_decimal_comma(c: Column, to_type: str = MONEY) -> Column:
     through binary floating point.
     """
     s = F.translate(strip_ws(c), ",", ".")
-    unusual = (F.length(s) > LONG_NUMBER) | s.rlike(HUGE_EXPONENT_PATTERN)
-    return F.when(s.rlike(DECIMAL_TEXT_PATTERN), F.when(unusual, _settled(s, to_type)).otherwise(s.try_cast(to_type)))
+    return F.when(s.rlike(USUAL_DECIMAL_PATTERN), s.try_cast(to_type)).when(s.rlike(DECIMAL_TEXT_PATTERN), _settled(s, to_type))
 
 
 def _settled(s: Column, to_type: str) -> Column:
-    """A number with a huge exponent or very many digits: 0 when tiny, null when too large for ``to_type``.
+    """An unusual number: 0 when tiny, null when too large for ``to_type``.
 
-    Others lose leading zeros and all but 30 digits after the point, which no supported type holds.
-    With an exponent, such a long number is not read.
+    Others lose leading zeros and all but 30 digits after the point, which no supported type holds. With an
+    exponent they are read up to ``LONG_NUMBER`` characters.
     """
     size = F.abs(s.cast("double"))
     return (F.when(size < 1e-30, F.lit(0).cast(to_type))
-            .when((size < 1e38) & ~s.rlike("[eE]"), F.regexp_replace(s, r"^([+-]?)0*([0-9]*\.?[0-9]{0,30}).*$", "$1$2").try_cast(to_type)))
+            .when((size < 1e38) & ~s.rlike("[eE]"), F.regexp_replace(s, r"^([+-]?)0*([0-9]*\.?[0-9]{0,30}).*$", "$1$2").try_cast(to_type))
+            .when((size < 1e38) & (F.length(s) <= LONG_NUMBER), s.try_cast(to_type)))
 
 
 PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]{1,18}$"

@@ -79,8 +79,17 @@ def _all_lines(spark, folder) -> DataFrame:
 
 
 def _lines(spark, folder, saved: DataFrame | None = None) -> DataFrame:
-    """The sales fact for reports on first or distinct lines, to which repeated source rows add nothing."""
-    return saved if saved is not None else S.lines_with_repeats(_raw(spark, folder, RAW_ORDERS), _product_ids(spark, folder))
+    """The sales fact for reports on first or distinct lines, to which repeated source rows add nothing.
+
+    They stay in, which spares shuffling the item arrays, unless the export has too few files to parse it on all
+    cores: dropping them deals the rows out as well.
+    """
+    if saved is not None:
+        return saved
+    raw = _raw(spark, folder, RAW_ORDERS)
+    if raw.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        return _fact(spark, folder)
+    return S.lines_with_repeats(raw, _product_ids(spark, folder))
 
 
 def _orders(spark, folder, as_of=AS_OF, fact: DataFrame | None = None) -> DataFrame:
