@@ -53,12 +53,14 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace live-looking credentials in texts; widely copied examples stay."""
+    """Replace live-looking credentials in texts; widely copied examples stay. ``n_chars``, where there is one, follows the text."""
     found = find_secrets(docs, F.col("doc_id"), F.col("source")).where(F.size("live") > 0)
     found = saved(found.select("id", "text_id", "live").dropDuplicates(["id", "text_id"]), "live")
     text = F.when(found["live"].isNull(), docs["text"]).otherwise(mask(docs["text"], found["live"]))
     masked = docs.join(found, _same_document(docs, found), "left")
-    changed = {"text": text, "n_chars": F.when(found["live"].isNull(), docs["n_chars"]).otherwise(F.length(text).cast("long"))}
+    changed = {"text": text}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(found["live"].isNull(), docs["n_chars"]).otherwise(F.length(text).cast("long"))
     return masked.select(*(changed.get(c, docs[f"`{c}`"]).alias(c) for c in docs.columns))
 
 
