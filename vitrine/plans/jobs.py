@@ -24,7 +24,9 @@ from vitrine.functions.numbers import parse_decimal_comma as parse_decimal_comma
 from vitrine.functions.text import blank_to_null as blank_to_null_of
 from vitrine.operators import analysis as A
 from vitrine.operators import customers as C
+from vitrine.operators import forecast as FC
 from vitrine.operators import history as H
+from vitrine.operators import identities as I
 from vitrine.operators import products as P
 from vitrine.operators import quality as Q
 from vitrine.operators import reports as R
@@ -92,6 +94,12 @@ def _lines(spark, folder, saved: DataFrame | None = None) -> DataFrame:
     return S.lines_with_repeats(raw, _product_ids(spark, folder))
 
 
+def _latest_lines(spark, folder) -> DataFrame:
+    """The sales lines of every order's last loadable export row."""
+    prepared = S.prepared_orders(_raw(spark, folder, RAW_ORDERS))
+    return S.lines_of_orders(S.last_order_rows(S.order_candidates(prepared, _product_ids(spark, folder))))
+
+
 def _orders(spark, folder, as_of=AS_OF, fact: DataFrame | None = None) -> DataFrame:
     return R.reporting_orders(_lines(spark, folder, fact), as_of)
 
@@ -767,8 +775,22 @@ def products_bought_together(spark: SparkSession, folder: str, fact: DataFrame |
 
 def product_profit(spark: SparkSession, folder: str) -> DataFrame:
     """What each product earns per month after discounts and cost, from every order's latest lines."""
-    prepared = S.prepared_orders(_raw(spark, folder, RAW_ORDERS))
-    return A.product_profit(S.lines_of_orders(S.last_order_rows(S.order_candidates(prepared, _product_ids(spark, folder)))))
+    return A.product_profit(_latest_lines(spark, folder))
+
+
+def demand_forecast(spark: SparkSession, folder: str, as_of: datetime = AS_OF, fact: DataFrame | None = None) -> DataFrame:
+    """Units each product should sell this month, and how such forecasts did in the twelve months before.
+
+    ``fact`` should hold an order's latest lines only, as the merged sales table does.
+    """
+    lines = _latest_lines(spark, folder) if fact is None else fact
+    return FC.demand_forecast(lines, work_path(spark, "demand_forecast", folder), as_of)
+
+
+def customer_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """Which customer records and orders belong to the same person, by tax id and e-mail address."""
+    return I.customer_identities(_raw(spark, folder, RAW_CUSTOMERS), _raw(spark, folder, RAW_ORDERS),
+                                 work_path(spark, "customer_identities", folder))
 
 
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -769,3 +769,18 @@ UNION ALL SELECT src_file, src_row, order_id, 'total', subtotal + shipping_fee -
 UNION ALL SELECT src_file, src_row, order_id, 'items', priced, subtotal FROM a JOIN i USING (src_file, src_row) WHERE complete AND abs(priced - subtotal) > 0.01"""
 
 ORACLE_SQL.update({"customer_history": CUSTOMER_HISTORY_SQL, "customer_scores": CUSTOMER_SCORES_SQL, "order_amount_audit": ORDER_AMOUNT_AUDIT_SQL})
+
+CUSTOMER_IDENTITIES_SQL = f"""
+WITH RECURSIVE r AS (
+  SELECT DISTINCT ON (src_file, src_row) 'customer' AS kind, src_file, src_row, cpf AS tax_id, email FROM raw_customers
+  UNION ALL SELECT DISTINCT ON (src_file, src_row) 'order', src_file, src_row, endereco_entrega_cpf, cliente_email FROM raw_orders),
+k AS (SELECT kind, src_file, src_row, CASE WHEN length(d) <= 11 AND ltrim(d, '0') <> '' THEN 'cpf:' || lpad(d, 11, '0') END AS t,
+             CASE WHEN contains(e, '@') THEN 'email:' || e END AS m
+      FROM (SELECT *, regexp_replace(tax_id, '[^0-9]', '', 'g') AS d, {strip_sql("lower(email)")} AS e FROM r)),
+link AS (SELECT DISTINCT t AS a, m AS b FROM k WHERE t IS NOT NULL AND m IS NOT NULL),
+near AS (SELECT a, b FROM link UNION SELECT b, a FROM link),
+reach AS (SELECT a, a AS b FROM near UNION SELECT reach.a, near.b FROM reach JOIN near ON reach.b = near.a),
+person AS (SELECT a, min(b) AS id FROM reach GROUP BY a)
+SELECT kind, src_file, src_row, coalesce(id, t, m) AS person_id FROM k LEFT JOIN person ON a = coalesce(t, m)"""
+
+ORACLE_SQL["customer_identities"] = CUSTOMER_IDENTITIES_SQL
