@@ -112,6 +112,15 @@ def _same_run(a: str, b: str) -> Column:
     return F.when(first > 0, first - 1).otherwise(F.size(equal)).cast("int")
 
 
+def _passages(items: DataFrame) -> DataFrame:
+    """(item, print, gram, item_before, item_after) of the benchmark's fingerprints, once for each surrounding.
+
+    Where an item repeats a word or passage, most of its places look alike, and one of them finds the same hits as all.
+    """
+    return items.select(F.col("id").cast("string").alias("item"), F.explode("prints").alias("p")).select(
+        "item", "p.print", "p.gram", F.col("p.before").alias("item_before"), F.col("p.after").alias("item_after")).distinct()
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    item_column: str = "item_id", item_text_column: str = "text", window: int = 13) -> DataFrame:
     """(id, text_id, n_words, n_hit, items) for every row of ``docs``.
@@ -126,8 +135,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_
     lengths = list(range(1, window))  # at most window - 1 numbers, narrowed to those that occur
     items = saved(_fingerprints(kept, "item", "text", window, lengths, None), "benchmark")
     lengths = [r[0] for r in items.where(f"n_words between 1 and {window - 1}").select("n_words").distinct().collect()]
-    items = items.select(F.col("id").cast("string").alias("item"), F.explode("prints").alias("p")).select(
-        "item", "p.print", "p.gram", F.col("p.before").alias("item_before"), F.col("p.after").alias("item_after"))
+    items = saved(_passages(items), "passages")
     taken = items.select(F.expr(f"cast(print & {SLOTS - 1} as int)").alias("slot")).distinct().toPandas()["slot"]
     slots = np.zeros(SLOTS, np.bool_)
     slots[taken.to_numpy()] = True

@@ -11,6 +11,7 @@ import base64
 import gzip
 import hashlib
 import io
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,8 +21,11 @@ from pyspark.sql import functions as F
 from vitrine.llm.tables import saved
 
 END = "\r\n"
-#: Records between which an archive may start a new file, so that each file can be read by one task.
-RECORDS_PER_FILE = 20_000
+#: Bytes of payload that one archive file holds at most, before compression, as one task reads a whole file.
+#: Only a single larger payload may pass it.
+BYTES_PER_FILE = 1 << 29
+#: Pages are written in classes of similar size: below these bytes, and above. Each class has its own number of pages a file.
+SIZE_CLASSES = (1 << 15, 1 << 19, 1 << 23, 1 << 27)
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 RECORDS = ("record_id string, concurrent_to string, type string, url string, payload_digest string, payload_bytes long, "
@@ -47,21 +51,45 @@ def _record(kind: Column, block: Column, content_type: str, **headers: Column) -
                     _header("Content-Type", F.lit(content_type)), _header("Content-Length", F.octet_length(block)), F.lit(END), block)
 
 
+def _named_uuid(name: Column) -> Column:
+    """A UUID that follows from ``name``."""
+    return F.regexp_replace(F.md5(name.cast("binary")), "^(.{8})(.{4}).(.{3}).(.{3})(.{12})$", "$1-$2-3$3-8$4-$5")
+
+
 def write_warc(pages: DataFrame, path: str, id_column: str = "page_id", url_column: str = "url",
                payload_column: str = "html", least_revisit_bytes: int = 0) -> None:
     """Write a request, a response or revisit, and a metadata record for every row of ``pages``.
 
     Among rows with equal payloads of at least ``least_revisit_bytes`` bytes those with the smallest id
-    are responses, and the others revisits of it, without a payload of their own. A null payload is
-    empty; a null id comes after all others and a null URL leaves its header out.
+    are responses, and the others revisits of it, without a payload of their own. Revisits name the response
+    in ``WARC-Refers-To``, unless several rows have that smallest id. A null payload is empty; a null id
+    comes after all others and a null URL leaves its header out. Without rows there is an empty archive.
     """
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"),
                         F.coalesce(F.col(payload_column).cast("string"), F.lit("")).alias("payload"))
-    rows = rows.withColumn("digest", base32_sha1(F.col("payload"))).withColumn("size", F.octet_length("payload"))
-    repeated = saved(rows.where(F.col("size") >= least_revisit_bytes).groupBy("digest").agg(
-        F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1 and first is not null").select(
-        F.col("digest").alias("of"), "first"), "repeated")
-    rows = rows.join(repeated, F.col("digest") == F.col("of"), "left").withColumn("capture", F.expr("uuid()"))
+    rows = rows.withColumn("size", F.octet_length("payload")).withColumn("digest", base32_sha1(F.col("payload")))
+    digests = saved(rows.select("id", "size", "digest"), "digests")
+    smallest = F.min(F.when(F.col("id").isNotNull(), F.struct("id", "rows")))
+    repeated = saved(digests.where(F.col("size") >= least_revisit_bytes).groupBy("digest", "id").agg(F.count("*").alias("rows"))
+                     .groupBy("digest").agg(smallest.alias("smallest"), F.sum("rows").alias("n"))
+                     .where("n > 1 and smallest is not null").select(
+                         F.col("digest").alias("of"), F.col("smallest.id").alias("first"), (F.col("smallest.rows") == 1).alias("single")), "repeated")
+    rows = rows.join(repeated, F.col("digest") == F.col("of"), "left")
+    size_class = sum((F.col("size") >= least).cast("int") for least in SIZE_CLASSES)
+    classes = [r[0] for r in digests.select(size_class.alias("class")).distinct().collect()]  # at most five
+    archive = uuid.uuid4().hex
+    for k in sorted(classes) or [0]:
+        per_file = max(1, BYTES_PER_FILE // SIZE_CLASSES[k]) if k < len(SIZE_CLASSES) else 1
+        # A record ends with two line breaks, which the text writer puts after every row.
+        (_captures(rows.where(size_class == k), archive).write.mode("append").option("lineSep", END + END)
+         .option("maxRecordsPerFile", per_file).option("compression", "gzip").text(path))
+
+
+def _captures(rows: DataFrame, archive: str) -> DataFrame:
+    """The three records of every row as one text; ``archive`` tells this archive's record ids from others'."""
+    original = _named_uuid(F.concat(F.lit(archive), F.col("digest")))
+    is_original = F.col("single") & F.col("id").eqNullSafe(F.col("first"))
+    rows = rows.withColumn("capture", F.when(is_original, original).otherwise(F.expr("uuid()")))
     again = F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first"))
     this, url = F.concat(F.lit("<urn:uuid:"), F.col("capture"), F.lit(">")), F.col("url")
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}"),
@@ -76,13 +104,12 @@ def write_warc(pages: DataFrame, path: str, id_column: str = "page_id", url_colu
                 "application/http;msgtype=request", WARC_Target_URI=url, **beside("request")),
         _record(F.when(again, "revisit").otherwise("response"), http, "application/http;msgtype=response", WARC_Record_ID=this,
                 WARC_Target_URI=url, WARC_Payload_Digest=F.concat(F.lit("sha1:"), F.col("digest")),
-                WARC_Profile=F.when(again, REVISIT_PROFILE)),
+                WARC_Profile=F.when(again, REVISIT_PROFILE),
+                WARC_Refers_To=F.when(again & F.col("single"), F.concat(F.lit("<urn:uuid:"), original, F.lit(">")))),
         _record(F.lit("metadata"), F.concat(_header("page-id", F.col("id")), _header("revisit-of", F.when(again, F.col("first")))),
                 "application/warc-fields", WARC_Target_URI=url, **beside("metadata")),
     ]
-    # A record ends with two line breaks, which the text writer puts after every row.
-    (rows.select(F.concat_ws(END + END, *records).alias("value")).write.option("lineSep", END + END)
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "gzip").text(path))
+    return rows.select(F.concat_ws(END + END, *records).alias("value"))
 
 
 def _fields(stream: io.BufferedIOBase) -> dict[str, str]:
