@@ -2,7 +2,7 @@
 
 Two documents are linked when the Jaccard similarity of their shingle sets reaches a threshold. In
 any global order of shingles, similar sets must share shingles near their beginning, so each order
-gives a filter, and a pair has to pass all of them before its sets are compared:
+gives a filter, and a pair has to pass several of them before its sets are compared:
 
 1. *Two hash orders.* Of a set of n shingles at most d = n - ceil(t n) are missing from a similar
    set, so of its first d + l shingles at least l also begin another document's set. Sets that fail
@@ -10,6 +10,10 @@ gives a filter, and a pair has to pass all of them before its sets are compared:
    these beginnings are shuffled.
 2. *Rare-first order, surviving sets.* Sets that share a shingle among their first d + 1, rarest
    first, meet in one candidate group. Common passages come last in this order and join nothing.
+3. *Ascending and descending hashes, groups.* A group falls apart into the sets that shingles at their
+   beginnings connect in these orders too. Chains of unlike sets rarely hold in all three.
+4. *Pairs.* Two sets of a group are compared only if they share a shingle at their beginnings in the
+   ascending, the descending and a rare-first order.
 
 Equal sets count as one node throughout. Candidate groups are cut into blocks of bounded size, and
 each pair of blocks is verified exactly in one task, which returns at most one edge per set.
@@ -93,20 +97,29 @@ def _sharing(sets: DataFrame) -> DataFrame:
     return found.join(sets.select("set_id", "need", "id"), "set_id").where("count >= need").select("set_id", "id")
 
 
+def _connected(begin: DataFrame) -> DataFrame:
+    """(node, root): sets ``a`` of one ``part`` that shingles at their beginnings connect."""
+    hubs = begin.groupBy("part", "shingle").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1")
+    return connected_components(begin.join(hubs, ["part", "shingle"]).select("a", "b"))
+
+
 def _groups(sets: DataFrame, percent: int) -> DataFrame:
-    """(node, root): sets connected by shared shingles at their beginning, rarest first.
+    """(node, root): sets connected by shared shingles at their beginning, in each of three orders.
 
-    Shingles that no other set has come first and join nothing, so only shared ones are ordered.
+    In the first order, rarest first, shingles that no other set has join nothing, so only shared ones
+    are ordered. The hashes' ascending and descending order then part these groups further.
     """
+    length = F.expr(f"cast(n_shingles - ceil(n_shingles * {percent} / 100) + 1 as int)")
     each = sets.select("set_id", "n_shingles", F.explode("shingles").alias("shingle"))
     shared = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     whole, rarest = Window.partitionBy("set_id"), Window.partitionBy("set_id").orderBy("n", "shingle")
     place = F.col("n_shingles") - F.count("*").over(whole) + F.row_number().over(rarest)
-    begin = saved(each.join(shared, "shingle").withColumn("place", place)
-                  .where(F.expr(f"place <= n_shingles - ceil(n_shingles * {percent} / 100) + 1"))
-                  .select(F.col("set_id").alias("a"), "shingle"), "rarest")
-    hubs = begin.groupBy("shingle").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1")
-    return connected_components(begin.join(hubs, "shingle").select("a", "b"))
+    groups = _connected(saved(each.join(shared, "shingle").withColumn("place", place).where(F.col("place") <= length)
+                              .select(F.lit(0).alias("part"), F.col("set_id").alias("a"), "shingle"), "rarest"))
+    for start in F.lit(1), -length:
+        begin = sets.select(F.col("set_id").alias("node"), F.slice("shingles", start, length).alias("begin")).join(groups, "node")
+        groups = _connected(begin.select(F.col("root").alias("part"), F.col("node").alias("a"), F.explode("begin").alias("shingle")))
+    return groups
 
 
 def _blocks(sets: DataFrame, groups: DataFrame, copies: DataFrame) -> DataFrame:
@@ -154,28 +167,52 @@ def _overlaps(doc: np.ndarray, shingle: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def _verify(percent: int, frame: pd.DataFrame) -> pd.DataFrame:
-    """Links of one unit: per set the smallest set reachable inside the unit, and its number of links."""
-    n = len(frame)
-    size = frame["n_shingles"].to_numpy()
-    shared = _overlaps(np.repeat(np.arange(n), size), np.concatenate(frame["shingles"].to_numpy()), n).astype(np.int64)
-    linked = 100 * shared >= percent * (size[:, None] + size[None, :] - shared)
-    if frame["crossing"].iloc[0]:
-        part = frame["part"].to_numpy()
-        linked &= part[:, None] != part[None, :]
-    np.fill_diagonal(linked, False)
+def _candidates(doc: np.ndarray, shingle: np.ndarray, size: np.ndarray, percent: int) -> np.ndarray:
+    """Which two sets share a shingle at their beginnings in each of three orders, as an n x n matrix.
+
+    ``shingle`` numbers the shingles of all sets, set by set, in the order of their hashes.
+    """
+    place = np.arange(len(doc)) - (np.cumsum(size) - size)[doc]
+    rare_first = np.empty_like(place)
+    rare_first[np.lexsort((shingle, np.bincount(shingle)[shingle], doc))] = place
+    passed = np.ones((len(size), len(size)), np.bool_)
+    for at in place, size[doc] - 1 - place, rare_first:
+        begin = at <= _missing(size, percent)[doc]
+        passed &= _overlaps(doc[begin], shingle[begin], len(size)) > 0
+    return passed
+
+
+def _reachable(linked: np.ndarray) -> np.ndarray:
+    """Per node of an n x n matrix of links the smallest node reachable by them."""
     a, b = np.nonzero(linked)
-    ids = frame["set_id"].to_numpy()
-    label = np.argsort(np.argsort(ids))
+    label = np.arange(len(linked))
     while len(a):
         new = label.copy()
         np.minimum.at(new, a, label[b])
         if (new == label).all():
             break
         label = new
+    return label
+
+
+def _verify(percent: int, frame: pd.DataFrame) -> pd.DataFrame:
+    """Links of one unit: per set the smallest set reachable inside the unit, and its number of links."""
+    frame = frame.sort_values("set_id")
+    size, ids = frame["n_shingles"].to_numpy(), frame["set_id"].to_numpy()
+    doc = np.repeat(np.arange(len(size)), size)
+    values, shingle = np.unique(np.concatenate(frame["shingles"].to_numpy()).view(np.uint64), return_inverse=True)
+    linked = _candidates(doc, shingle, size, percent)
+    if frame["crossing"].iloc[0]:
+        part = frame["part"].to_numpy()
+        linked &= part[:, None] != part[None, :]
+    np.fill_diagonal(linked, False)
+    compared = linked.any(axis=1)[doc]  # only sets that candidate pairs connect meet in a comparison
+    doc, shingle = doc[compared], (shingle + _reachable(linked)[doc] * len(values))[compared]
+    shared = _overlaps(doc, shingle, len(size)).astype(np.int64)
+    linked &= 100 * shared >= percent * (size[:, None] + size[None, :] - shared)
     links = linked @ frame["copies"].to_numpy()
     found = links > 0
-    return pd.DataFrame({"node": ids[found], "root": np.sort(ids)[label[found]], "links": links[found]})
+    return pd.DataFrame({"node": ids[found], "root": ids[_reachable(linked)[found]], "links": links[found]})
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5,
@@ -185,10 +222,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Rows link when the Jaccard similarity of their sets of ``shingle_words``-word shingles (ASCII
     letters in lower case, words between white space) is at least ``min_percent`` / 100.
     ``component_id`` is the smallest id reachable by links, ``n_links`` the number of rows linked
-    directly. ``group`` names the component also where ids are null. A text with fewer words is one
-    shingle; a null or empty text, or one of white space only, has none, links with nothing and keeps
-    its own id. Repeated rows link with each other. A null id never names a component unless all its
-    ids are null. Other columns are not read.
+    directly. ``group`` names the component also where ids are null. Ids are whole numbers, also as
+    text; other text is an error. A text with fewer words is one shingle; a null or empty text, or one
+    of white space only, has none, links with nothing and keeps its own id. Repeated rows link with
+    each other. A null id never names a component unless all its ids are null. Other columns are not read.
     """
     how = id_column, text_column, shingle_words, min_percent
     beginnings, delete_beginnings = saved_for_now(shingle_table(docs, *how, order=0), "beginnings")
