@@ -10,8 +10,8 @@ gives a filter, and a pair has to pass several of them before its sets are compa
    these beginnings are shuffled.
 2. *Rare-first order, surviving sets.* Sets that share a shingle among their first d + 1, rarest
    first, meet in one candidate group. Common passages come last in this order and join nothing.
-3. *Ascending and descending hashes, groups.* A group falls apart into the sets that shingles at their
-   beginnings connect in these orders too. Chains of unlike sets rarely hold in all three.
+3. *Ascending hashes, groups.* A group falls apart into the sets that shingles at their beginnings
+   connect in this order too. Chains of unlike sets rarely hold in both.
 4. *Pairs.* Two sets of a group are compared only if they share a shingle at their beginnings in the
    ascending, the descending and a rare-first order.
 
@@ -104,10 +104,10 @@ def _connected(begin: DataFrame) -> DataFrame:
 
 
 def _groups(sets: DataFrame, percent: int) -> DataFrame:
-    """(node, root): sets connected by shared shingles at their beginning, in each of three orders.
+    """(node, root): sets connected by shared shingles at their beginning, in each of two orders.
 
     In the first order, rarest first, shingles that no other set has join nothing, so only shared ones
-    are ordered. The hashes' ascending and descending order then part these groups further.
+    are ordered. The order of the hashes then parts these groups further.
     """
     length = F.expr(f"cast(n_shingles - ceil(n_shingles * {percent} / 100) + 1 as int)")
     each = sets.select("set_id", "n_shingles", F.explode("shingles").alias("shingle"))
@@ -116,10 +116,8 @@ def _groups(sets: DataFrame, percent: int) -> DataFrame:
     place = F.col("n_shingles") - F.count("*").over(whole) + F.row_number().over(rarest)
     groups = _connected(saved(each.join(shared, "shingle").withColumn("place", place).where(F.col("place") <= length)
                               .select(F.lit(0).alias("part"), F.col("set_id").alias("a"), "shingle"), "rarest"))
-    for start in F.lit(1), -length:
-        begin = sets.select(F.col("set_id").alias("node"), F.slice("shingles", start, length).alias("begin")).join(groups, "node")
-        groups = _connected(begin.select(F.col("root").alias("part"), F.col("node").alias("a"), F.explode("begin").alias("shingle")))
-    return groups
+    begin = sets.select(F.col("set_id").alias("node"), F.slice("shingles", 1, length).alias("begin")).join(groups, "node")
+    return _connected(begin.select(F.col("root").alias("part"), F.col("node").alias("a"), F.explode("begin").alias("shingle")))
 
 
 def _blocks(sets: DataFrame, groups: DataFrame, copies: DataFrame) -> DataFrame:
