@@ -142,3 +142,15 @@ def test_order_upsert_survives_a_stop(spark, tmp_path):
             1).write.mode("append").parquet(incoming)
         start_order_upsert(spark, incoming, ids, path, str(tmp_path / checkpoint), files_per_trigger=1).awaitTermination()
     assert [(r.status, r.src_file) for r in current_sales(spark, path).collect()] == [("Entregue", "c.xlsx")]
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark, tmp_path):
+    """Forty files of one made-up order each: merging them one by one or in small groups would rewrite the table again and again."""
+    ids = product_ids(B.products(spark, [{"id": 1, "sku": "A"}]))
+    path, incoming = str(tmp_path / "out"), str(tmp_path / "in")
+    rows = [{"pedido_numero": i % 30, "items_json": '[{"produto_id":1},{"produto_id":1}]', "src_file": f"{i:02}.xlsx"} for i in range(40)]
+    _orders(spark, rows).repartition(40, "src_file").write.partitionBy("src_file").parquet(incoming)
+    start_order_upsert(spark, incoming, ids, path, str(tmp_path / "checkpoint")).awaitTermination()
+    assert sales_table(spark, path)._newest()[0] == 1
+    found = sorted((r.order_id, r.src_file, r.item_pos) for r in current_sales(spark, path).collect())
+    assert found == sorted((o, f"{o + 30 if o < 10 else o:02}.xlsx", i) for o in range(30) for i in (0, 1))

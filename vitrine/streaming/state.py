@@ -1,4 +1,4 @@
-"""What streaming jobs keep between runs: the identity of a checkpoint, and tables merged by key.
+"""How streaming jobs read export files, and what they keep between runs: the identity of a checkpoint, and tables merged by key.
 
 A merged table is split into buckets by a hash of its key. A merge writes the buckets that its rows
 touch to a new folder and then, as its last step, one small file that names the folder of every bucket.
@@ -15,10 +15,27 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "__bucket"
+from vitrine.schema import raw_schema
+
+#: Bytes of waiting files that one micro-batch takes, unless a number of files is given.
+BATCH_BYTES = 4 * 1024**3
+BUCKET, PART = "__bucket", "__part"
+#: Parts of a bucket that different tasks merge.
+BUCKET_PARTS = 8
 COMMIT_SCHEMA = "version long, folders array<string>"
 
 
+def arriving_files(spark: SparkSession, table: str, source_dir: str, source_format: str = "parquet",
+                   files_per_trigger: int | None = None) -> DataFrame:
+    """The export files of ``table`` in ``source_dir`` as a stream, in order of arrival.
+
+    A batch has fixed costs, and a merge also rewrites what the table holds. Batches are therefore cut by size:
+    a backlog of many small files takes few of them.
+    """
+    limit = {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {"maxBytesPerTrigger": BATCH_BYTES}
+    return spark.readStream.schema(raw_schema(table)).format(source_format).options(**limit).load(source_dir)
+
+
 def existing_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing was written there yet."""
     try:
@@ -40,15 +57,15 @@ def checkpoint_run(spark: SparkSession, checkpoint_dir: str) -> str:
 
 
 class MergedTable:
-    """A table with one winning row per key, merged batch by batch by a single writer.
+    """A table with the winning rows of each key, merged batch by batch by a single writer.
 
-    ``keep`` picks the winners among rows of any age by their own values, so merging rows again, or in
-    another order, changes nothing. ``buckets`` is settled by the first merge. The writer deletes folders
+    ``keep`` is given rows and the columns to group them by, the key among them. It picks the winners among rows of
+    any age by their own values, so merging rows again, or in another order, changes nothing. ``buckets`` is settled by the first merge. The writer deletes folders
     that it replaced itself, once the version after them is replaced too, so that readers can finish;
     what stopped or earlier runs left behind is listed by ``unused_folders``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], keep: Callable[[DataFrame], DataFrame], buckets: int = 32):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], keep: Callable[[DataFrame, list[str]], DataFrame], buckets: int = 32):
         self.spark, self.path, self.keys, self.keep, self.buckets = spark, path, list(keys), keep, buckets
         self._own: list[str] = []
         self._replaced: list[str] = []
@@ -71,16 +88,19 @@ class MergedTable:
     def merge(self, new: DataFrame) -> None:
         """Merge rows into the table, rewriting only the buckets of their keys."""
         version, folders = self._newest() or (0, [None] * self.buckets)
-        place = F.pmod(F.xxhash64(*self.keys), F.lit(len(folders))).cast("int")
+        part = F.pmod(F.xxhash64(*self.keys), F.lit(len(folders) * BUCKET_PARTS)).cast("int")
+        bucket = F.pmod(part, F.lit(len(folders)))
         name = f"{version + 1}-{uuid.uuid4().hex}"
-        with self.saved(new.withColumn(BUCKET, place)) as rows:
+        with self.saved(new.withColumn(BUCKET, bucket)) as rows:
             touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
             if not touched:
                 return
             old = self._read(folders, touched)
             rows = rows.drop(BUCKET)
-            rows = self.keep(rows if old is None else old.unionByName(rows))
-            (rows.withColumn(BUCKET, place).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{self.path}/data/{name}"))
+            rows = rows if old is None else old.unionByName(rows)
+            # One shuffle serves both picking the winners and writing them by bucket.
+            placed = rows.withColumn(PART, part).withColumn(BUCKET, bucket).repartition(BUCKET, PART)
+            self.keep(placed, [BUCKET, PART, *self.keys]).drop(PART).write.partitionBy(BUCKET).parquet(f"{self.path}/data/{name}")
             folders = [name if b in touched else f for b, f in enumerate(folders)]
             # One row is one file, which appears whole or not at all.
             self.spark.createDataFrame([(version + 1, folders)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/commits")

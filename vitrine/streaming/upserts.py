@@ -14,17 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.operators.customers import DIM_CUSTOMER_COLUMNS, customer_columns, dedup_customers_latest, parse_customer_dates
-from vitrine.operators.dedup import last_in_source_order
+from vitrine.operators.dedup import last_in_source_order, latest_by
 from vitrine.operators.products import blank_names_to_null, finish_dim_product, parent_products, product_columns
 from vitrine.operators.sales import last_order_rows, lines_of_orders, order_candidates, order_rejects, prepared_orders
-from vitrine.schema import DIM_PRODUCT_SCHEMA, RAW_CUSTOMERS, RAW_ORDERS, RAW_PRODUCTS, SOURCE_POSITION, raw_schema
-from vitrine.streaming.state import MergedTable
+from vitrine.schema import DIM_PRODUCT_SCHEMA, RAW_CUSTOMERS, RAW_ORDERS, RAW_PRODUCTS, SOURCE_POSITION
+from vitrine.streaming.state import MergedTable, arriving_files
 
 
 def _start(spark: SparkSession, table: str, source_dir: str, checkpoint_dir: str, apply: Callable[[DataFrame], None],
-           files_per_trigger: int, source_format: str, available_now: bool) -> StreamingQuery:
-    stream = (spark.readStream.schema(raw_schema(table)).format(source_format)
-              .option("maxFilesPerTrigger", files_per_trigger).load(source_dir))
+           files_per_trigger: int | None, source_format: str, available_now: bool) -> StreamingQuery:
+    stream = arriving_files(spark, table, source_dir, source_format, files_per_trigger)
     writer = stream.writeStream.foreachBatch(lambda batch, _: apply(batch)).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -35,7 +34,7 @@ def _start(spark: SparkSession, table: str, source_dir: str, checkpoint_dir: str
 
 def customer_table(spark: SparkSession, table_dir: str) -> MergedTable:
     """The merged customer table at ``table_dir``."""
-    return MergedTable(spark, table_dir, ["tax_id"], lambda rows: dedup_customers_latest(rows).select(*DIM_CUSTOMER_COLUMNS))
+    return MergedTable(spark, table_dir, ["tax_id"], lambda rows, keys: latest_by(rows, keys, "created_at"))
 
 
 def customer_candidates(batch: DataFrame) -> DataFrame:
@@ -49,7 +48,7 @@ def merge_customers(batch: DataFrame, table: MergedTable) -> None:
 
 
 def start_customer_upsert(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                          files_per_trigger: int = 16, source_format: str = "parquet",
+                          files_per_trigger: int | None = None, source_format: str = "parquet",
                           available_now: bool = True) -> StreamingQuery:
     table = customer_table(spark, table_dir)
     return _start(spark, RAW_CUSTOMERS, source_dir, checkpoint_dir, lambda batch: merge_customers(batch, table),
@@ -67,7 +66,7 @@ def current_customers(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def product_table(spark: SparkSession, table_dir: str) -> MergedTable:
     """The merged product table at ``table_dir``."""
-    return MergedTable(spark, table_dir, ["role", "sku"], lambda rows: last_in_source_order(rows, ["role", "sku"]))
+    return MergedTable(spark, table_dir, ["role", "sku"], last_in_source_order)
 
 
 def product_candidates(batch: DataFrame) -> DataFrame:
@@ -85,7 +84,7 @@ def merge_products(batch: DataFrame, table: MergedTable) -> None:
 
 
 def start_product_upsert(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                         files_per_trigger: int = 16, source_format: str = "parquet",
+                         files_per_trigger: int | None = None, source_format: str = "parquet",
                          available_now: bool = True) -> StreamingQuery:
     table = product_table(spark, table_dir)
     return _start(spark, RAW_PRODUCTS, source_dir, checkpoint_dir, lambda batch: merge_products(batch, table),
@@ -105,27 +104,28 @@ def current_products(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def sales_table(spark: SparkSession, table_dir: str) -> MergedTable:
-    """One row per order: where its last loadable export row stands, and that row's sales lines.
+    """The sales lines of every order's last loadable export row, and one row that only says where that row stands.
 
-    An order whose last row has no lines keeps an empty list, so that an older row can't come back.
+    It stays where there are no lines, so that an older row can't come back.
     """
     return MergedTable(spark, f"{table_dir}/sales", ["order_id"], last_order_rows)
 
 
 def reject_table(spark: SparkSession, table_dir: str) -> MergedTable:
     """Order rows that can't be fully loaded, once per source row."""
-    return MergedTable(spark, f"{table_dir}/rejects", SOURCE_POSITION, lambda rows: last_in_source_order(rows, SOURCE_POSITION))
+    return MergedTable(spark, f"{table_dir}/rejects", SOURCE_POSITION, last_in_source_order)
 
 
 def merge_orders(batch: DataFrame, product_ids: DataFrame, sales: MergedTable, rejects: MergedTable) -> None:
     """Merge one micro-batch of order export rows: rejects first, so that no merged batch lacks them."""
-    with sales.saved(prepared_orders(batch)) as prepared:
+    # Source rows that were delivered again stay in here, as merging drops them.
+    with sales.saved(prepared_orders(batch, repeats=True)) as prepared:
         rejects.merge(order_rejects(prepared))
         sales.merge(order_candidates(prepared, product_ids))
 
 
 def start_order_upsert(spark: SparkSession, source_dir: str, product_ids: DataFrame, table_dir: str, checkpoint_dir: str,
-                       files_per_trigger: int = 16, source_format: str = "parquet", available_now: bool = True) -> StreamingQuery:
+                       files_per_trigger: int | None = None, source_format: str = "parquet", available_now: bool = True) -> StreamingQuery:
     """Keep the sales fact current: an order exported again replaces its earlier lines.
 
     ``start_order_ingest`` instead adds the lines of every export and never replaces any.
