@@ -154,3 +154,12 @@ def test_a_backlog_of_small_files_is_one_batch(spark, tmp_path):
     assert sales_table(spark, path)._newest()[0] == 1
     found = sorted((r.order_id, r.src_file, r.item_pos) for r in current_sales(spark, path).collect())
     assert found == sorted((o, f"{o + 30 if o < 10 else o:02}.xlsx", i) for o in range(30) for i in (0, 1))
+
+
+def test_ledger_has_few_folders_however_many_files(spark, tmp_path):
+    ids = product_ids(B.products(spark, [{"id": 1, "sku": "A"}]))
+    batch = _orders(spark, [{"pedido_numero": i, "items_json": '[{"produto_id":1}]', "src_file": f"{i:03}.xlsx"} for i in range(150)])
+    for number in (0, 1):  # the second delivery adds nothing
+        apply_order_batch(batch, number, ids, str(tmp_path))
+    assert len(list(tmp_path.glob("applied/*/batch_id=0/*=*"))) <= 64
+    assert ingested_fact(spark, str(tmp_path)).count() == 150
