@@ -113,3 +113,15 @@ def test_repeated_deliveries_change_no_order_report(spark, tmp_path, files):
     for job in (jobs.reporting_orders, jobs.products_bought_together, jobs.cohort_retention, jobs.monthly_revenue_by_category, jobs.product_profit):
         once, twice = (job(spark, str(tmp_path / name)).collect() for name in ("once", "twice"))
         assert once and sorted(once) == sorted(twice)
+
+
+def test_customers_are_ranked_where_their_months_are_repeated(spark):
+    from vitrine.operators.analysis import leading_customers
+    rows = [("a", "2023/01", 5, "Ana"), ("a", "2023/12", 1, "Ann"), ("b", "2023/12", 3, None), ("c", "2024/01", 2, "Cy")]
+    orders = spark.createDataFrame([("f", i, 0, *r) for i, r in enumerate(rows)],
+                                   "src_file string, src_row int, item_pos int, customer_tax_id string, month string, net_revenue int, ship_name string")
+    found = leading_customers(orders, most=2)
+    assert sorted((r.month, r["rank"], r.label, int(r.amount)) for r in found.collect()) == [
+        ("2023/01", 1, "Ana", 5), ("2023/12", 1, "Ana", 6), ("2023/12", 2, None, 3), ("2024/01", 1, None, 3), ("2024/01", 2, "Cy", 2)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan.split("WindowGroupLimit")[-1].split("Generate")[0]
