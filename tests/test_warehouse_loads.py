@@ -67,3 +67,12 @@ def test_strict_load_stops_before_writing(spark, tmp_path):
     assert target.read(spark, "fact_sales").count() == 1
     jobs.load_warehouse(spark, bad, target=target)  # by default violations are only reported
     assert target.read(spark, "fact_sales").count() == 10
+
+
+def test_sales_are_judged_by_their_keys_alone(spark, tmp_path, monkeypatch):
+    judge, seen = enforce.judge_sales, []
+    monkeypatch.setattr(enforce, "judge_sales", lambda fact, *known: seen.append(fact.columns) or judge(fact, *known))
+    target = WarehouseTarget(root=str(tmp_path / "out"))
+    jobs.enforced_warehouse_load(spark, save(spark, tmp_path / "in", CUSTOMERS[:1], PRODUCTS[2:3], [order(1, "1", 2)]), target)
+    assert seen == [["src_file", "src_row", "item_pos", "order_id", "customer_tax_id", "product_id"]]
+    assert "ship_name" in target.read(spark, "fact_sales").columns

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators import quality as Q
-from vitrine.plans.load import ConstraintViolation, number_sales
+from vitrine.plans.load import SALE_ORDER, ConstraintViolation, number_sales
 from vitrine.session import materialize
-from vitrine.sources.warehouse import LOAD_ORDER, WarehouseTarget, replace_tables
+from vitrine.sources.warehouse import WarehouseTarget, replace_tables
 
 NOT_NULL, FOREIGN_KEY, UNIQUE = "not_null", "foreign_key", "unique"
 
@@ -69,15 +69,19 @@ def enforced_load(dim_customer: DataFrame, dim_product: DataFrame, fact: DataFra
     """Replace the warehouse tables with the rows that keep every constraint; return the saved quarantine.
 
     Judged rows are saved under ``out``. Before anything is replaced, the declared checks run on what would
-    load; should one find a violation, the load stops and the target keeps its tables.
+    load; should one find a violation, the load stops and the target keeps its tables. Sales are judged,
+    numbered and checked by their keys alone, and whole lines meet the outcome only once, as they load.
     """
     customers = materialize(judge_customers(dim_customer), f"{out}/dim_customer")
     products = materialize(judge_products(dim_product), f"{out}/dim_product")
     kept = {name: rows.where(F.col("reason").isNull()).drop("reason") for name, rows in (("dim_customer", customers), ("dim_product", products))}
-    sales = materialize(judge_sales(fact, kept["dim_customer"], kept["dim_product"]), f"{out}/fact_sales")
-    kept["fact_sales"] = materialize(number_sales(sales.where(F.col("reason").isNull()).drop("reason")), f"{out}/numbered_sales")
+    lines = materialize(fact, f"{out}/fact_sales")
+    keys = lines.select(*SALE_ORDER, "order_id", "customer_tax_id", "product_id")
+    sales = materialize(judge_sales(keys, kept["dim_customer"], kept["dim_product"]), f"{out}/judged_sales")
+    numbered = materialize(number_sales(sales.where(F.col("reason").isNull()).drop("reason")), f"{out}/numbered_sales")
     blocked = materialize(quarantine({"dim_customer": customers, "dim_product": products, "fact_sales": sales}), f"{out}/quarantine")
-    require_constraints(*(kept[name] for name in LOAD_ORDER))
+    require_constraints(kept["dim_customer"], kept["dim_product"], numbered)
+    kept["fact_sales"] = lines.join(numbered.select(*SALE_ORDER, "sale_id"), list(SALE_ORDER)).select(*lines.columns, "sale_id")
     replace_tables(kept, target)
     return blocked
 
