@@ -123,3 +123,10 @@ def test_create_star_schema(spark, tmp_path):
     cust = target.read(spark, "dim_customer")
     assert cust.count() == 0 and [f.dataType for f in cust.schema] == [f.dataType for f in DIM_CUSTOMER_SCHEMA]
     assert target.read(spark, "fact_sales").columns[0] == "sale_id"
+
+
+def test_copies_are_compared_by_keys_and_hashes(spark):
+    columns = "src_file string, src_row int, a string, b string"
+    source = spark.createDataFrame([("f", 1, "x", None), ("f", 2, "x", ""), ("f", 2, "x", ""), ("f", 3, None, "x"), ("f", 4, "x", "y")], columns)
+    copy = spark.createDataFrame([("f", 1, "x", None), ("f", 2, "x", None), ("f", 3, "x", None)], columns)
+    assert sorted(tuple(r) for r in ST.mismatched_rows(source, copy, ["src_file", "src_row"]).collect()) == [("f", 2), ("f", 3), ("f", 4)]

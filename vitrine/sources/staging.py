@@ -9,12 +9,13 @@ survive; such a file cannot be split, so CSV scales by the number of files writt
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vitrine.schema import SOURCE_POSITION
 from vitrine.sources.exports import distinct_rows
 
 CSV_WRITE_OPTIONS = {
@@ -78,15 +79,22 @@ def stage_export(raw: DataFrame, path: str, columns: list[str], fmt: str = "parq
         rows.write.mode("overwrite").format(fmt).save(path)
 
 
-def mismatched_rows(source: DataFrame, copy: DataFrame, key: list[str]) -> DataFrame:
-    """Source rows whose copy (joined on ``key``) is missing or differs in any column (null-safe)."""
-    cols = [c for c in source.columns if c not in key]
-    right = copy.select(*key, *[F.col(c).alias(f"__copy_{c}") for c in cols], F.lit(True).alias("__found"))
-    joined = source.join(right, key, "left")
-    same = F.lit(True)
-    for c in cols:
-        same = same & F.col(c).eqNullSafe(F.col(f"__copy_{c}"))
-    return joined.where(~(F.coalesce(F.col("__found"), F.lit(False)) & same)).select(*source.columns)
+def row_digests(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The columns ``key`` and 96 bits of hashes over all others and over which of them are null."""
+    values = [F.col(c) for c in df.columns if c not in key]
+    nulls = [F.isnull(c) for c in values]
+    return df.select(*key, F.xxhash64(*values, *nulls).alias("h1"), F.hash(*values, *nulls).alias("h2"))
+
+
+def mismatched_rows(source: DataFrame, copy: DataFrame, key: Sequence[str] = SOURCE_POSITION) -> DataFrame:
+    """The ``key`` of source rows whose copy is missing or differs in any column (null-safe).
+
+    Every value is hashed where it is read, so only keys and hashes are shuffled. Source rows that
+    were delivered again count once.
+    """
+    rows = distinct_rows(row_digests(source, key))
+    copies = row_digests(copy.select(*source.columns), key)
+    return rows.join(copies, [*key, "h1", "h2"], "left_anti").select(*key)
 
 
 def staged_counts(counts: Mapping[str, tuple[int, int]], spark: SparkSession) -> DataFrame:
