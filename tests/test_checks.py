@@ -50,3 +50,14 @@ def test_types(spark):
     assert got == {("dim_customer", "tax_id", "123456789012"), ("dim_customer", "state", "SPX"),
                    ("dim_customer", "birth_date", "31/02/1990"), ("fact_sales", "ship_postal_code", "123456789"),
                    ("fact_sales", "total", "1.234,56"), ("dim_product", "stock_qty", "abc")}
+
+
+def test_one_parse_gives_lines_and_rejects(spark):
+    """Made-up orders: whole, broken, empty, and cut short after one or no item."""
+    from tests import builders as B
+    from vitrine.operators.sales import lines_and_rejects
+    items = ['[{"produto_id":1},{"produto_id":2}]', "junk", "[]", '[{"produto_id":3},4]', "[5]"]
+    parsed = lines_and_rejects(B.orders(spark, [{"pedido_numero": i, "pedido_data_criacao": "03/04/2024", "items_json": j} for i, j in enumerate(items)])).collect()
+    assert sorted((r.order_id, r.item_pos, r.product_id) for r in parsed if r.item_pos is not None) == [(0, 0, 1), (0, 1, 2), (3, 0, 3)]
+    assert sorted((r.order_id, r.reason, r.payload) for r in parsed if r.rejected) == [
+        (1, "invalid_json", "junk"), (3, "non_object_item", items[3]), (4, "non_object_item", "[5]")]

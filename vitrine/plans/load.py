@@ -17,6 +17,8 @@ from vitrine.operators.quality import (
 from vitrine.sources.warehouse import WarehouseTarget, replace_tables
 
 SALE_ORDER = ("src_file", "src_row", "item_pos")
+#: What numbering and the key checks need of a sale.
+SALE_KEYS = (*SALE_ORDER, "order_id", "customer_tax_id", "product_id")
 
 
 class ConstraintViolation(RuntimeError):
@@ -28,6 +30,11 @@ def number_sales(fact: DataFrame) -> DataFrame:
     return number_rows(fact, list(SALE_ORDER), "sale_id")
 
 
+def with_sale_ids(fact: DataFrame, numbered: DataFrame) -> DataFrame:
+    """The lines of ``fact`` that ``numbered`` has, with their ``sale_id``."""
+    return fact.join(numbered.select(*SALE_ORDER, "sale_id"), list(SALE_ORDER)).select(*fact.columns, "sale_id")
+
+
 def run_checks(dim_customer: DataFrame, dim_product: DataFrame, fact_with_ids: DataFrame,
                dim_customer_raw: DataFrame, dim_product_raw: DataFrame, fact_raw: DataFrame,
                report_folder: str) -> dict[str, int]:
